@@ -78,12 +78,13 @@ def bin_index(value: Column, lo: Column, hi: Column, nbins: int = NBINS) -> Colu
     return b2.cast("int")
 
 
-def histogram(vc: DataFrame, keys: list[str], nbins: int = NBINS) -> DataFrame:
+def histogram(vc: DataFrame, keys: list[str], nbins: int = NBINS, ranges: DataFrame | None = None) -> DataFrame:
     """(keys, bin, left_edge, right_edge, center, n) with every bin present.
 
-    Groups without a finite value give no rows.
+    Groups without a finite value give no rows.  ``ranges`` (keys, lo, hi)
+    overrides the range taken from the values.
     """
-    rng = histogram_ranges(vc, keys)
+    rng = ranges if ranges is not None else histogram_ranges(vc, keys)
     fin = vc.where(is_finite(F.col("value")))
     binned = (fin.join(rng, keys)
               .select(*keys, bin_index(F.col("value"), F.col("lo"), F.col("hi"), nbins).alias("bin"), "n")

@@ -21,6 +21,9 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Local runs: the driver is the only JVM.
+    "spark.driver.memory": "8g",
 }
 
 

@@ -68,12 +68,15 @@ def _product(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(1).cast("bigint"), lambda acc, x: acc * x.cast("bigint"))
 
 
-def annotate_chunk_rows(chunks: DataFrame, arrays: DataFrame, how: str = "left") -> DataFrame:
+def annotate_chunk_rows(chunks: DataFrame, arrays: DataFrame, how: str = "left",
+                        cell_filter: Column | None = None) -> DataFrame:
     """Every chunk row with its array layout, parsed cell index and a ``reason``
     (null for usable rows, else no_array, bad_key, out_of_grid or undecodable).
 
     ``arrays`` holds current array layouts (see ``metadata.usable_arrays``) plus
     any extra columns to carry; ``how="inner"`` restricts to those arrays.
+    ``cell_filter`` (over ``idx`` and the array columns) drops rows before
+    they are decoded.
     """
     extra = [c for c in arrays.columns if c not in ("image_id", "array_path")]
     a = arrays.select("image_id", "array_path", *extra).withColumn("_has_array", F.lit(True))
@@ -89,6 +92,8 @@ def annotate_chunk_rows(chunks: DataFrame, arrays: DataFrame, how: str = "left")
         .otherwise(F.array().cast("array<string>"))
     idx = F.transform(parts, lambda p: p.cast("bigint"))
     j = j.withColumn("idx", F.when(shaped, idx))
+    if cell_filter is not None:
+        j = j.where(cell_filter)
     bad_key = ~F.coalesce(shaped & (F.size("idx") == F.size("shape")), F.lit(False))
     grid = _grid(F.col("shape"), F.col("chunks"))
     out_of_grid = F.exists(F.zip_with(F.col("idx"), grid, lambda i, g: i >= g), lambda b: b)
@@ -104,18 +109,22 @@ def annotate_chunk_rows(chunks: DataFrame, arrays: DataFrame, how: str = "left")
     return j.withColumn("reason", reason).drop("_pre", "_ok", "_has_array")
 
 
-def current_chunks(chunks: DataFrame, arrays: DataFrame) -> DataFrame:
+def current_chunks(chunks: DataFrame, arrays: DataFrame, cell_filter: Column | None = None,
+                   group_keys: list[str] | None = None) -> DataFrame:
     """One row per (image_id, array_path, idx) holding the current payload.
 
     Only chunks of the given arrays are considered.  Columns: image_id,
     array_path, idx, chunk_key, written_at, payload, plus the array columns.
+    ``group_keys`` are further array columns that tell apart several readers
+    of the same array (for example two label jobs on one level).
     """
-    rows = annotate_chunk_rows(chunks, arrays, "inner").where(F.col("reason").isNull())
-    extra = [c for c in arrays.columns if c not in ("image_id", "array_path")]
-    cur = (rows.groupBy("image_id", "array_path", "idx")
+    rows = annotate_chunk_rows(chunks, arrays, "inner", cell_filter).where(F.col("reason").isNull())
+    gk = list(group_keys or [])
+    extra = [c for c in arrays.columns if c not in ("image_id", "array_path", *gk)]
+    cur = (rows.groupBy("image_id", "array_path", *gk, "idx")
            .agg(F.max(F.struct("written_at", "payload", "chunk_key")).alias("cur"),
                 F.first(F.struct(*extra)).alias("lay")))
-    return cur.select("image_id", "array_path", "idx",
+    return cur.select("image_id", "array_path", *gk, "idx",
                       F.col("cur.chunk_key").alias("chunk_key"),
                       F.col("cur.written_at").alias("written_at"),
                       F.col("cur.payload").alias("payload"),
@@ -129,6 +138,7 @@ def grid_cells(arrays: DataFrame) -> DataFrame:
     blocks = a.withColumn("_blk", F.explode(F.sequence(F.lit(0).cast("bigint"),
                                                        F.floor((F.col("_n") - 1) / CELL_BLOCK).cast("bigint"))))
     blocks = blocks.where(F.col("_n") > 0).repartition("image_id", "array_path", "_blk")
+
     cells = blocks.withColumn(
         "_cell", F.explode(F.sequence(F.col("_blk") * CELL_BLOCK,
                                       F.least(F.col("_n"), (F.col("_blk") + 1) * CELL_BLOCK) - 1)))
@@ -149,7 +159,8 @@ def _origin_size(df: DataFrame) -> DataFrame:
     return df.withColumn("size", size)
 
 
-def tiles(chunks: DataFrame, arrays: DataFrame, include_unstored: bool = True) -> DataFrame:
+def tiles(chunks: DataFrame, arrays: DataFrame, include_unstored: bool = True,
+          cell_filter: Column | None = None, group_keys: list[str] | None = None) -> DataFrame:
     """Decoded tiles of the given arrays.
 
     One row per grid cell (or per stored cell with ``include_unstored=False``):
@@ -157,14 +168,23 @@ def tiles(chunks: DataFrame, arrays: DataFrame, include_unstored: bool = True) -
     (cropped extent per axis), ``stored`` and ``data`` (cropped values in C
     order, as doubles; unstored cells hold the fill value).
     """
-    cur = current_chunks(chunks, arrays)
+    gk = list(group_keys or [])
+    cur = current_chunks(chunks, arrays, cell_filter, gk)
     if include_unstored:
         cells = grid_cells(arrays)
-        cur_small = cur.select("image_id", "array_path", "idx", "payload")
-        t = cells.join(cur_small, ["image_id", "array_path", "idx"], "left")
+        if cell_filter is not None:
+            cells = cells.where(cell_filter)
+        cur_small = cur.select("image_id", "array_path", *gk, "idx", "payload")
+        t = cells.join(cur_small, ["image_id", "array_path", *gk, "idx"], "left")
     else:
         t = cur.drop("chunk_key", "written_at")
-    t = _origin_size(t).withColumn("stored", F.col("payload").isNotNull())
+    return decode_rows(t)
+
+
+def decode_rows(rows: DataFrame) -> DataFrame:
+    """Decode rows holding ``idx``, ``payload`` (null for an unstored cell) and
+    the array layout into tiles with ``origin``, ``size``, ``stored`` and ``data``."""
+    t = _origin_size(rows).withColumn("stored", F.col("payload").isNotNull())
     data = _decode_tile(F.col("payload"), F.col("gzip"), F.col("data_type"), F.col("endian"),
                         F.col("chunks"), F.col("size"), F.col("fill_value"))
     return t.withColumn("data", data).drop("payload")
@@ -173,6 +193,15 @@ def tiles(chunks: DataFrame, arrays: DataFrame, include_unstored: bool = True) -
 AXES = ("t", "c", "z", "y", "x")
 
 
+def axis_cell_filter(axis: str, index) -> Column:
+    """Cells whose extent along the named axis contains ``index`` (an int or a
+    per-row column)."""
+    pos = F.array_position(F.col("dims"), axis).cast("int")
+    ix = index if isinstance(index, Column) else F.lit(int(index))
+    return (pos > 0) & (F.element_at("idx", F.greatest(pos, F.lit(1)))
+                        == F.floor(ix / F.element_at("chunks", F.greatest(pos, F.lit(1)))))
+
+
 def with_axis_frames(tiles_df: DataFrame) -> DataFrame:
     """Per named axis a (t, c, z, y, x): origin ``_o_a``, extent ``_s_a`` and
     flat stride ``_st_a`` of the tile; absent axes get 0, 1, 1."""

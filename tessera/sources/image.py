@@ -32,6 +32,23 @@ class Store:
     def run_requests(self) -> DataFrame:
         return tables.run_requests(self.spark, self.root)
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, group_nodes: DataFrame, array_nodes: DataFrame,
+                    chunks: DataFrame, root: str | None = None) -> "Store":
+        """A store collection from DataFrames with the raw table columns."""
+        obj = cls.__new__(cls)
+        obj.spark, obj.root = spark, root
+        ship_package(spark)
+        obj.group_nodes, obj.array_nodes, obj.chunks = group_nodes, array_nodes, chunks
+        return obj
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str) -> "Store":
+        """A store collection read from a folder of Zarr v3 stores."""
+        from tessera.sources.zarr_files import read_collection
+        g, a, c = read_collection(spark, folder)
+        return cls.from_frames(spark, g, a, c)
+
 
 def _layout(arrays: DataFrame) -> list[str]:
     return ["image_id", "array_path", *ch.LAYOUT_COLS]
@@ -78,15 +95,38 @@ def label_voxels(store: Store, label_name: str | None = None, level: int | None
     return ch.to_voxels(label_tiles(store, label_name, level), ["image_id", "label_name", "level"])
 
 
-def channel_voxels(store: Store, channel: int = 1, level: int = 0) -> DataFrame:
+def channel_arrays(store: Store, channel: int = 1, level: int | None = 0) -> DataFrame:
+    """Image levels that have an axis named c with more than ``channel`` entries."""
+    if channel < 0:
+        raise ValueError("channel must be non-negative")
+    a = image_arrays(store, level).drop("axis_names")
+    pos = F.array_position(F.col("dims"), "c").cast("int")
+    return a.where((pos > 0) & (F.element_at("shape", pos) > channel))
+
+
+def channel_tiles(store: Store, channel: int = 1, level: int | None = 0) -> DataFrame:
+    """Tiles holding one channel; chunk rows of other channels are never decoded."""
+    return ch.tiles(store.chunks, channel_arrays(store, channel, level),
+                    cell_filter=ch.axis_cell_filter("c", channel))
+
+
+def channel_voxels(store: Store, channel: int = 1, level: int | None = 0,
+                   keep: list[str] | None = None) -> DataFrame:
     """Voxels of one channel (selected by the axis named c) of one level.
 
     Stores without a c axis, or with too few channels, give no rows.
     """
-    if channel < 0:
-        raise ValueError("channel must be non-negative")
+    v = ch.to_voxels(channel_tiles(store, channel, level), keep or ["image_id", "level"])
+    return v.where(F.col("c") == channel)
+
+
+def rejected_channel_stores(store: Store, channel: int = 1, level: int = 0) -> DataFrame:
+    """(image_id, reason) of stores that cannot supply the channel."""
     a = image_arrays(store, level).drop("axis_names")
     pos = F.array_position(F.col("dims"), "c").cast("int")
-    a = a.where((pos > 0) & (F.element_at("shape", pos) > channel))
-    v = ch.to_voxels(ch.tiles(store.chunks, a), ["image_id", "level"])
-    return v.where(F.col("c") == channel)
+    ok = a.where((pos > 0) & (F.element_at("shape", F.greatest(pos, F.lit(1))) > channel)).select("image_id")
+    reason = F.when(pos == 0, F.lit("no_channel_axis")).otherwise(F.lit("channel_out_of_range"))
+    stores = md.image_groups(store.group_nodes).select("image_id")
+    j = (stores.join(a.select("image_id", reason.alias("reason")), "image_id", "left")
+         .join(ok, "image_id", "left_anti"))
+    return j.select("image_id", F.coalesce("reason", F.lit("level_unreadable")).alias("reason"))
