@@ -31,13 +31,20 @@ def is_finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def value_counts(voxels: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
+def value_counts(voxels: DataFrame, keys: list[str], value: str = "value", keep: bool = True) -> DataFrame:
     """(keys, value, n): voxel count per distinct value per group.
 
-    -0.0 is folded into 0.0 and every NaN into one NaN.
+    -0.0 is folded into 0.0 and every NaN into one NaN.  The table is small
+    (bounded by the distinct values per group) and feeds several branches
+    (range, histogram, foreground counts), so by default it is computed once
+    and checkpointed.
     """
     v = F.col(value) + F.lit(0.0)
-    return voxels.groupBy(*keys, v.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    vc = voxels.groupBy(*keys, v.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    if keep:
+        from tessera.session import materialize
+        vc = materialize(vc)
+    return vc
 
 
 def value_range(vc: DataFrame, keys: list[str]) -> DataFrame:

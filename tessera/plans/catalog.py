@@ -84,7 +84,7 @@ def stale_labels(spark: SparkSession, root: str) -> DataFrame:
     lg = md.label_groups(g).select("image_id", "label_name")
     unwritten = reg.join(lg, ["image_id", "label_name"], "left_anti").withColumn("problem", F.lit("unwritten"))
     unregistered = lg.join(reg, ["image_id", "label_name"], "left_anti").withColumn("problem", F.lit("unregistered"))
-    arrays = md.array_docs(store.array_nodes).select("image_id", "array_path")
+    arrays = md.array_docs(store.layouts).select("image_id", "array_path")
     ll = md.label_levels(g).select("image_id", "label_name", "array_path")
     with_arrays = ll.join(arrays, ["image_id", "array_path"], "left_semi").select("image_id", "label_name").distinct()
     no_arrays = lg.join(with_arrays, ["image_id", "label_name"], "left_anti").withColumn("problem", F.lit("no_arrays"))
@@ -209,10 +209,10 @@ def pyramid_geometry(spark: SparkSession, root: str, scale_path: str | None = No
 def base_levels(store: Store, scale_path: str | None = None) -> DataFrame:
     """Per store: the level read (first dataset by default) with its layout and
     scale, plus the source level count ``n_src``."""
-    lv = md.levels(store.group_nodes)
+    lv = md.levels(store.docs)
     n_src = lv.groupBy("image_id").agg(F.count(F.lit(1)).cast("int").alias("n_src"))
     pick = lv.where(F.col("level") == 0) if scale_path is None else lv.where(F.col("path") == scale_path)
-    arr = md.usable_arrays(store.array_nodes)
+    arr = md.usable_arrays(store.layouts)
     return (pick.join(arr.select("image_id", F.col("array_path").alias("path"), "shape", "chunks", "dims",
                                  "data_type"), ["image_id", "path"])
             .join(n_src, "image_id"))
@@ -226,8 +226,8 @@ def mirror_layout(spark: SparkSession, root: str, clamp: bool = False, depth: in
     n = F.lit(depth) if depth is not None else F.col("n_src")
     lv = (base.select("image_id", "shape", "dims", "n_src", F.explode(F.sequence(F.lit(0), n - 1)).alias("level"))
           .withColumn("source_level", F.least(F.col("level"), F.col("n_src") - 1)))
-    src = md.levels(store.group_nodes).join(
-        md.usable_arrays(store.array_nodes).select("image_id", F.col("array_path").alias("path"),
+    src = md.levels(store.docs).join(
+        md.usable_arrays(store.layouts).select("image_id", F.col("array_path").alias("path"),
                                                    F.col("chunks").alias("src_chunks")), ["image_id", "path"])
     j = lv.join(src.select("image_id", F.col("level").alias("source_level"), "src_chunks"),
                 ["image_id", "source_level"])
@@ -245,11 +245,11 @@ def label_geometry_check(spark: SparkSession, root: str) -> DataFrame:
     """Existing label level shapes against source level shapes and the expected
     round-up pyramid."""
     store = Store(spark, root)
-    arr = md.usable_arrays(store.array_nodes).select("image_id", "array_path", "shape", "dims")
-    ll = md.label_levels(store.group_nodes).join(arr, ["image_id", "array_path"])
+    arr = md.usable_arrays(store.layouts).select("image_id", "array_path", "shape", "dims")
+    ll = md.label_levels(store.docs).join(arr, ["image_id", "array_path"])
     l0 = ll.where(F.col("level") == 0).select("image_id", "label_name", F.col("shape").alias("shape0"),
                                                F.col("dims").alias("dims0"))
-    src = (md.levels(store.group_nodes)
+    src = (md.levels(store.docs)
            .join(arr.withColumnRenamed("array_path", "path"), ["image_id", "path"])
            .select("image_id", "level", F.col("shape").alias("source_shape"), F.col("dims").alias("sdims")))
     j = ll.join(l0, ["image_id", "label_name"], "left").join(src, ["image_id", "level"], "left")
@@ -274,7 +274,7 @@ def label_metadata_docs(store: Store, label_name: str = "threshold", depth: int
     """(image_id, doc): the group document of a new binary label per store."""
     from tessera.sinks.zarr_store import label_group_doc, level_path_expr
     base = base_levels(store)
-    ax = md.image_groups(store.group_nodes).select("image_id", "axes")
+    ax = md.image_groups(store.docs).select("image_id", "axes")
     n = F.lit(depth) if depth is not None else F.col("n_src")
     lv = (base.join(ax, "image_id")
           .select("image_id", "axes", "scale", "dims", F.explode(F.sequence(F.lit(0), n - 1)).alias("level")))
@@ -296,7 +296,7 @@ def assign_shards(spark: SparkSession, root: str, factors: dict[str, int] | None
     """Shard index of every current stored chunk: chunk index div factor per axis."""
     from tessera.sources import chunks as ch
     store = Store(spark, root)
-    arr = md.usable_arrays(store.array_nodes).select("image_id", "array_path", *ch.LAYOUT_COLS)
+    arr = md.usable_arrays(store.layouts).select("image_id", "array_path", *ch.LAYOUT_COLS)
     cur = ch.current_chunks(store.chunks, arr)
     f = geo.factors_for(F.col("dims"), factors)
     return cur.select("image_id", "array_path", F.col("idx").alias("chunk"),

@@ -99,8 +99,8 @@ def write_sharded(spark: SparkSession, root: str, factors: dict[str, int] | None
 def written_levels(spark: SparkSession, out: str, label_name: str) -> DataFrame:
     """(image_id, level, path, shape, scale) of a label as written under ``out``."""
     st = Store.from_folder(spark, out)
-    ll = md.label_levels(st.group_nodes).where(F.col("label_name") == label_name)
-    arr = md.array_docs(st.array_nodes).select("image_id", "array_path", "shape")
+    ll = md.label_levels(st.docs).where(F.col("label_name") == label_name)
+    arr = md.array_docs(st.layouts).select("image_id", "array_path", "shape")
     return ll.join(arr, ["image_id", "array_path"], "left").select(
         "image_id", "level", "path", "shape", "scale")
 
@@ -123,7 +123,7 @@ def replace_label(spark: SparkSession, root: str, label_name: str = "threshold",
     new = written_levels(spark, res["out"], label_name).select(
         "image_id", F.lit(label_name).alias("label_name"), "level", F.lit("new").alias("origin"))
     store = Store(spark, root)
-    kept = (md.label_levels(store.group_nodes).where(F.col("label_name") != label_name)
+    kept = (md.label_levels(store.docs).where(F.col("label_name") != label_name)
             .select("image_id", "label_name", "level", F.lit("kept").alias("origin")))
     return new.unionByName(kept).select("image_id", "label_name", F.col("level").cast("int").alias("level"),
                                         "origin")
@@ -183,10 +183,10 @@ def convert_to_sharded(spark: SparkSession, root: str, out: str | None = None,
     """
     store = Store(spark, root)
     out = out or new_work_dir(spark, "sharded")
-    lv = md.levels(store.group_nodes).select("image_id", "level", F.col("path").alias("array_path"))
+    lv = md.levels(store.docs).select("image_id", "level", F.col("path").alias("array_path"))
     docs = md.current_rows(store.array_nodes.select("image_id", "array_path", "node_json", "modified_at"),
                            ["image_id", "array_path"], "modified_at", "node_json")
-    arr = (md.usable_arrays(store.array_nodes).where(F.col("shards").isNull())
+    arr = (md.usable_arrays(store.layouts).where(F.col("shards").isNull())
            .select("image_id", "array_path", *ch.LAYOUT_COLS)
            .join(lv, ["image_id", "array_path"]).join(docs.select("image_id", "array_path", "node_json"),
                                                        ["image_id", "array_path"]))
@@ -244,8 +244,8 @@ def convert_to_sharded(spark: SparkSession, root: str, out: str | None = None,
         .parquet(f"{base}/_runs/convert/gdocs")
 
     def checksums(st: Store) -> DataFrame:
-        a = (md.levels(st.group_nodes).select("image_id", "level", F.col("path").alias("array_path"))
-             .join(md.usable_arrays(st.array_nodes).select("image_id", "array_path", *ch.LAYOUT_COLS),
+        a = (md.levels(st.docs).select("image_id", "level", F.col("path").alias("array_path"))
+             .join(md.usable_arrays(st.layouts).select("image_id", "array_path", *ch.LAYOUT_COLS),
                    ["image_id", "array_path"]))
         t = ch.tiles(st.chunks, a, include_unstored=False)
         h = F.xxhash64(F.col("idx"), F.col("data")).cast("decimal(38,0)")
@@ -277,8 +277,8 @@ def label_variant_agreement(spark: SparkSession, root: str, cutoff: float = 300.
     for name, opts in VARIANTS.items():
         res = label_store(spark, root, threshold=cutoff, **opts)
         st = Store.from_folder(spark, res["out"])
-        la = (md.label_levels(st.group_nodes).where(F.col("label_name") == "threshold")
-              .join(md.usable_arrays(st.array_nodes).select("image_id", "array_path", *ch.LAYOUT_COLS),
+        la = (md.label_levels(st.docs).where(F.col("label_name") == "threshold")
+              .join(md.usable_arrays(st.layouts).select("image_id", "array_path", *ch.LAYOUT_COLS),
                     ["image_id", "array_path"]))
         vox = ch.to_voxels(ch.tiles(st.chunks, la), ["image_id", "level"])
         geo_df = la.select("image_id", "level", "shape", "scale")

@@ -63,7 +63,7 @@ def select_level(spark: SparkSession, root: str, path: str = "0") -> DataFrame:
 def stores_lacking_path(spark: SparkSession, root: str, path: str = "0") -> DataFrame:
     """Stores whose first multiscales has no dataset with the given path."""
     store = Store(spark, root)
-    lv = md.levels(store.group_nodes)
+    lv = md.levels(store.docs)
     have = lv.where(F.col("path") == path).select("image_id")
     return lv.select("image_id").distinct().join(have, "image_id", "left_anti")
 
@@ -104,7 +104,7 @@ def pyramid_class(y: Column, x: Column, n_levels: Column) -> Column:
 
 
 def source_level_counts(store: Store) -> DataFrame:
-    return md.levels(store.group_nodes).groupBy("image_id").agg(F.count(F.lit(1)).cast("int").alias("n_src"))
+    return md.levels(store.docs).groupBy("image_id").agg(F.count(F.lit(1)).cast("int").alias("n_src"))
 
 
 def _channel_voxels_with_depth(store: Store, channel: int, depth: int | None) -> DataFrame:

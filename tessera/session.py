@@ -24,6 +24,8 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
     # Local runs: the driver is the only JVM.
     "spark.driver.memory": "8g",
+    # Remove checkpoint files once their DataFrames are garbage collected.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -109,3 +111,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("tessera", os.path.relpath(full, pkg_dir)))
     sc.addPyFile(zpath)
     _SHIPPED.add(app)
+
+
+def materialize(df):
+    """Cut the lineage of a small, reused intermediate table.
+
+    Writes it once to the shared checkpoint folder (``checkpoint``, which
+    survives the loss of executors), so every later use reads the stored rows
+    instead of recomputing and re-planning the whole subtree.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd")
+    return df.checkpoint(eager=True)

@@ -79,7 +79,7 @@ def annotate_chunk_rows(chunks: DataFrame, arrays: DataFrame, how: str = "left",
     they are decoded.
     """
     extra = [c for c in arrays.columns if c not in ("image_id", "array_path")]
-    a = arrays.select("image_id", "array_path", *extra).withColumn("_has_array", F.lit(True))
+    a = arrays.select("image_id", "array_path", *extra, F.lit(True).alias("_has_array"))
     c = chunks.select("image_id", "array_path", "chunk_key", "payload", "written_at")
     j = c.join(a, ["image_id", "array_path"], how)
     key = F.col("chunk_key")
@@ -91,7 +91,7 @@ def annotate_chunk_rows(chunks: DataFrame, arrays: DataFrame, how: str = "left",
                    F.split(F.substring(F.translate(key, ".", "/"), 3, 1 << 20), "/")) \
         .otherwise(F.array().cast("array<string>"))
     idx = F.transform(parts, lambda p: p.cast("bigint"))
-    j = j.withColumn("idx", F.when(shaped, idx))
+    j = j.select("*", F.when(shaped, idx).alias("idx"))
     if cell_filter is not None:
         j = j.where(cell_filter)
     bad_key = ~F.coalesce(shaped & (F.size("idx") == F.size("shape")), F.lit(False))
@@ -101,12 +101,12 @@ def annotate_chunk_rows(chunks: DataFrame, arrays: DataFrame, how: str = "left",
     pre = (F.when(F.col("_has_array").isNull(), F.lit("no_array"))
            .when(bad_key, F.lit("bad_key"))
            .when(out_of_grid, F.lit("out_of_grid")))
-    j = j.withColumn("_pre", pre)
+    base = [c for c in j.columns if c != "_has_array"]
+    j = j.select(*base, pre.alias("_pre"))
     ok = _decodes(F.col("payload"), F.col("gzip"), F.col("data_type"), F.col("endian"),
                   n_vox, F.col("_pre").isNull())
-    j = j.withColumn("_ok", ok)
-    reason = F.coalesce(F.col("_pre"), F.when(~F.col("_ok"), F.lit("undecodable")))
-    return j.withColumn("reason", reason).drop("_pre", "_ok", "_has_array")
+    reason = F.coalesce(F.col("_pre"), F.when(~ok, F.lit("undecodable")))
+    return j.select(*base, reason.alias("reason"))
 
 
 def current_chunks(chunks: DataFrame, arrays: DataFrame, cell_filter: Column | None = None,
@@ -134,29 +134,26 @@ def current_chunks(chunks: DataFrame, arrays: DataFrame, cell_filter: Column | N
 def grid_cells(arrays: DataFrame) -> DataFrame:
     """Every chunk-grid cell of the given arrays: the array columns plus ``idx``."""
     grid = _grid(F.col("shape"), F.col("chunks"))
-    a = arrays.withColumn("_grid", grid).withColumn("_n", _product(F.col("_grid")))
-    blocks = a.withColumn("_blk", F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                                       F.floor((F.col("_n") - 1) / CELL_BLOCK).cast("bigint"))))
-    blocks = blocks.where(F.col("_n") > 0).repartition("image_id", "array_path", "_blk")
-
-    cells = blocks.withColumn(
-        "_cell", F.explode(F.sequence(F.col("_blk") * CELL_BLOCK,
-                                      F.least(F.col("_n"), (F.col("_blk") + 1) * CELL_BLOCK) - 1)))
+    a = arrays.select("*", grid.alias("_grid")).select("*", _product(F.col("_grid")).alias("_n"))
+    blocks = a.where(F.col("_n") > 0).select("*", F.explode(F.sequence(
+        F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / CELL_BLOCK).cast("bigint"))).alias("_blk"))
+    blocks = blocks.repartition("image_id", "array_path", "_blk")
+    cells = blocks.select("*", F.explode(F.sequence(
+        F.col("_blk") * CELL_BLOCK, F.least(F.col("_n"), (F.col("_blk") + 1) * CELL_BLOCK) - 1)).alias("_cell"))
     ndim = F.size("_grid")
     # C-order unravel of the linear cell number over the grid.
     idx = F.transform(F.sequence(F.lit(0), ndim - 1),
                       lambda k: (F.col("_cell") / _product(F.slice(F.col("_grid"), k + 2, 64))).cast("bigint")
                       % F.get(F.col("_grid"), k))
     idx = F.when(ndim > 0, idx).otherwise(F.array().cast("array<bigint>"))
-    return cells.withColumn("idx", idx).drop("_grid", "_n", "_blk", "_cell")
+    return cells.select(*arrays.columns, idx.alias("idx"))
 
 
 def _origin_size(df: DataFrame) -> DataFrame:
     origin = F.zip_with(F.col("idx"), F.col("chunks"), lambda i, c: i * c)
-    df = df.withColumn("origin", origin)
-    size = F.zip_with(F.zip_with(F.col("shape"), F.col("origin"), lambda s, o: s - o),
+    size = F.zip_with(F.zip_with(F.col("shape"), origin, lambda s, o: s - o),
                       F.col("chunks"), lambda r, c: F.least(r, c).cast("int"))
-    return df.withColumn("size", size)
+    return df.select("*", origin.alias("origin"), size.alias("size"))
 
 
 def tiles(chunks: DataFrame, arrays: DataFrame, include_unstored: bool = True,
@@ -184,10 +181,11 @@ def tiles(chunks: DataFrame, arrays: DataFrame, include_unstored: bool = True,
 def decode_rows(rows: DataFrame) -> DataFrame:
     """Decode rows holding ``idx``, ``payload`` (null for an unstored cell) and
     the array layout into tiles with ``origin``, ``size``, ``stored`` and ``data``."""
-    t = _origin_size(rows).withColumn("stored", F.col("payload").isNotNull())
+    t = _origin_size(rows)
     data = _decode_tile(F.col("payload"), F.col("gzip"), F.col("data_type"), F.col("endian"),
                         F.col("chunks"), F.col("size"), F.col("fill_value"))
-    return t.withColumn("data", data).drop("payload")
+    keep = [c for c in t.columns if c != "payload"]
+    return t.select(*keep, F.col("payload").isNotNull().alias("stored"), data.alias("data"))
 
 
 AXES = ("t", "c", "z", "y", "x")
@@ -206,15 +204,17 @@ def with_axis_frames(tiles_df: DataFrame) -> DataFrame:
     """Per named axis a (t, c, z, y, x): origin ``_o_a``, extent ``_s_a`` and
     flat stride ``_st_a`` of the tile; absent axes get 0, 1, 1."""
     ndim = F.size("size")
-    df = tiles_df.withColumn("_strides", F.transform(
+    df = tiles_df.select("*", F.transform(
         F.sequence(F.lit(0), F.greatest(ndim - 1, F.lit(0))),
-        lambda k: _product(F.slice(F.col("size"), k + 2, 64))))
+        lambda k: _product(F.slice(F.col("size"), k + 2, 64))).alias("_strides"))
+    cols = []
     for a in AXES:
         pos = F.array_position(F.col("dims"), a).cast("int")
-        df = (df.withColumn(f"_o_{a}", F.when(pos > 0, F.element_at("origin", pos)).otherwise(F.lit(0).cast("bigint")))
-                .withColumn(f"_s_{a}", F.when(pos > 0, F.element_at("size", pos).cast("bigint")).otherwise(F.lit(1).cast("bigint")))
-                .withColumn(f"_st_{a}", F.when(pos > 0, F.element_at("_strides", pos)).otherwise(F.lit(1).cast("bigint"))))
-    return df.drop("_strides")
+        cols += [F.when(pos > 0, F.element_at("origin", pos)).otherwise(F.lit(0).cast("bigint")).alias(f"_o_{a}"),
+                 F.when(pos > 0, F.element_at("size", pos).cast("bigint")).otherwise(F.lit(1).cast("bigint"))
+                 .alias(f"_s_{a}"),
+                 F.when(pos > 0, F.element_at("_strides", pos)).otherwise(F.lit(1).cast("bigint")).alias(f"_st_{a}")]
+    return df.select(*[c for c in tiles_df.columns], *cols)
 
 
 def to_voxels(tiles_df: DataFrame, keep: list[str] | None = None) -> DataFrame:

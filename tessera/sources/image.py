@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.sources import chunks as ch
 from tessera.sources import metadata as md
-from tessera.session import ship_package
+from tessera.session import materialize, ship_package
 from tessera.sources import tables
 
 
@@ -27,6 +27,23 @@ class Store:
         self.group_nodes = tables.group_nodes(spark, root)
         self.array_nodes = tables.array_nodes(spark, root)
         self.chunks = tables.chunks(spark, root)
+        self._docs = self._layouts = None
+
+    @property
+    def docs(self) -> DataFrame:
+        """Current group documents, parsed once and checkpointed (see
+        ``metadata.group_docs``); every catalog helper accepts them."""
+        if self._docs is None:
+            self._docs = materialize(md.group_docs(self.group_nodes))
+        return self._docs
+
+    @property
+    def layouts(self) -> DataFrame:
+        """Current array documents, parsed once and checkpointed (see
+        ``metadata.array_docs``)."""
+        if self._layouts is None:
+            self._layouts = materialize(md.array_docs(self.array_nodes))
+        return self._layouts
 
     @property
     def run_requests(self) -> DataFrame:
@@ -40,6 +57,7 @@ class Store:
         obj.spark, obj.root = spark, root
         ship_package(spark)
         obj.group_nodes, obj.array_nodes, obj.chunks = group_nodes, array_nodes, chunks
+        obj._docs = obj._layouts = None
         return obj
 
     @classmethod
@@ -56,10 +74,10 @@ def _layout(arrays: DataFrame) -> list[str]:
 
 def image_arrays(store: Store, level: int | None = None) -> DataFrame:
     """(image_id, level, path, scale, axis_names, array_path, layout...) per image level."""
-    lv = md.levels(store.group_nodes)
+    lv = md.levels(store.docs)
     if level is not None:
         lv = lv.where(F.col("level") == level)
-    arr = md.usable_arrays(store.array_nodes).select(*_layout(None))
+    arr = md.usable_arrays(store.layouts).select(*_layout(None))
     return (lv.withColumnRenamed("path", "array_path")
             .join(arr, ["image_id", "array_path"], "inner")
             .withColumn("path", F.col("array_path")))
@@ -67,12 +85,12 @@ def image_arrays(store: Store, level: int | None = None) -> DataFrame:
 
 def label_arrays(store: Store, label_name: str | None = None, level: int | None = None) -> DataFrame:
     """(image_id, label_name, level, path, array_path, scale, layout...) per label level."""
-    ll = md.label_levels(store.group_nodes)
+    ll = md.label_levels(store.docs)
     if label_name is not None:
         ll = ll.where(F.col("label_name") == label_name)
     if level is not None:
         ll = ll.where(F.col("level") == level)
-    arr = md.usable_arrays(store.array_nodes).select(*_layout(None))
+    arr = md.usable_arrays(store.layouts).select(*_layout(None))
     return ll.join(arr, ["image_id", "array_path"], "inner")
 
 
@@ -126,7 +144,7 @@ def rejected_channel_stores(store: Store, channel: int = 1, level: int = 0) -> D
     pos = F.array_position(F.col("dims"), "c").cast("int")
     ok = a.where((pos > 0) & (F.element_at("shape", F.greatest(pos, F.lit(1))) > channel)).select("image_id")
     reason = F.when(pos == 0, F.lit("no_channel_axis")).otherwise(F.lit("channel_out_of_range"))
-    stores = md.image_groups(store.group_nodes).select("image_id")
+    stores = md.image_groups(store.docs).select("image_id")
     j = (stores.join(a.select("image_id", reason.alias("reason")), "image_id", "left")
          .join(ok, "image_id", "left_anti"))
     return j.select("image_id", F.coalesce("reason", F.lit("level_unreadable")).alias("reason"))

@@ -63,7 +63,12 @@ def current_rows(df: DataFrame, keys: list[str], time_col: str, text_col: str) -
 # --------------------------------------------------------------------------- groups
 
 def group_docs(group_nodes: DataFrame) -> DataFrame:
-    """Current group documents with their parsed ``ome`` attributes and kind."""
+    """Current group documents with their parsed ``ome`` attributes and kind.
+
+    Accepts raw group rows, or rows already parsed by this function.
+    """
+    if "ome" in group_nodes.columns:
+        return group_nodes
     cur = current_rows(group_nodes.select("image_id", "node_path", "attrs_json", "modified_at"),
                        ["image_id", "node_path"], "modified_at", "attrs_json")
     doc = F.from_json("attrs_json", GROUP_DOC_SCHEMA)
@@ -169,8 +174,11 @@ def array_docs(array_nodes: DataFrame) -> DataFrame:
 
     Columns: image_id, array_path, modified_at, node_type, shape, data_type,
     chunks (inner chunk shape), shards (grid shape when sharded), fill_value,
-    codecs (names), key_separator, dims, gzip, endian, valid.
+    codecs (names), key_separator, dimension_names, dims, gzip, endian, valid.
+    Accepts raw array rows, or rows already parsed by this function.
     """
+    if "valid" in array_nodes.columns:
+        return array_nodes
     cur = current_rows(array_nodes.select("image_id", "array_path", "node_json", "modified_at"),
                        ["image_id", "array_path"], "modified_at", "node_json")
     d = F.from_json("node_json", ARRAY_DOC_SCHEMA)
@@ -207,15 +215,14 @@ def array_docs(array_nodes: DataFrame) -> DataFrame:
     valid = ((F.col("node_type") == "array") & F.col("shape").isNotNull() & F.col("data_type").isNotNull()
              & F.col("chunks").isNotNull() & F.col("codecs").isNotNull()
              & (F.size("chunks") == F.size("shape")))
-    return out.withColumn("valid", F.coalesce(valid, F.lit(False)))
-
-
-def usable_arrays(array_nodes: DataFrame) -> DataFrame:
-    """Current, valid, unsharded-or-sharded array layouts with resolved axis names."""
-    a = array_docs(array_nodes).where(F.col("valid"))
     dims = F.coalesce(
         F.col("dimension_names"),
         F.when(F.size("shape") == 3, F.array(*[F.lit(x) for x in DEFAULT_DIMS[3]]))
          .when(F.size("shape") == 4, F.array(*[F.lit(x) for x in DEFAULT_DIMS[4]]))
          .when(F.size("shape") == 5, F.array(*[F.lit(x) for x in DEFAULT_DIMS[5]])))
-    return a.withColumn("dims", dims)
+    return out.select("*", F.coalesce(valid, F.lit(False)).alias("valid"), dims.alias("dims"))
+
+
+def usable_arrays(array_nodes: DataFrame) -> DataFrame:
+    """Current, valid array layouts with resolved axis names."""
+    return array_docs(array_nodes).where(F.col("valid"))
