@@ -5,8 +5,8 @@ with its voxel count.  It is built by a map-side-combined aggregate straight
 after the voxels are generated, so the only shuffle carries at most one row
 per distinct value per group per task (a few thousand rows for 8/16-bit
 images, whatever the volume size).  The range, histogram and cutoff are then
-joins and aggregates over that small table; the per-group split search is a
-window over at most ``nbins`` rows.
+joins and aggregates over that small table; the per-group split search runs on
+one array of at most ``nbins`` counts per group.
 
 Otsu's method follows N. Otsu, "A Threshold Selection Method from Gray-Level
 Histograms", IEEE Trans. SMC 9(1), 1979:
@@ -85,58 +85,92 @@ def bin_index(value: Column, lo: Column, hi: Column, nbins: int = NBINS) -> Colu
     return b2.cast("int")
 
 
-def histogram(vc: DataFrame, keys: list[str], nbins: int = NBINS, ranges: DataFrame | None = None) -> DataFrame:
-    """(keys, bin, left_edge, right_edge, center, n) with every bin present.
+def histogram_arrays(vc: DataFrame, keys: list[str], nbins: int = NBINS,
+                     ranges: DataFrame | None = None) -> DataFrame:
+    """(keys, lo, hi, counts): each group's histogram as one array of ``nbins``
+    counts (empty bins included).  Groups without a finite value give no row.
 
-    Groups without a finite value give no rows.  ``ranges`` (keys, lo, hi)
-    overrides the range taken from the values.
+    A group's histogram is bounded by ``nbins`` entries, so gathering it into
+    one row is cheap and lets the split search run without window stages.
     """
     rng = ranges if ranges is not None else histogram_ranges(vc, keys)
     fin = vc.where(is_finite(F.col("value")))
     binned = (fin.join(rng, keys)
               .select(*keys, bin_index(F.col("value"), F.col("lo"), F.col("hi"), nbins).alias("bin"), "n")
               .groupBy(*keys, "bin").agg(F.sum("n").cast("bigint").alias("n")))
-    _, edge = _bin_bounds(F.col("lo"), F.col("hi"), nbins)
-    bins = (rng.select(*keys, "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(nbins - 1))).alias("bin"))
-            .select(*keys, "bin", edge(F.col("bin")).alias("left_edge"),
-                    edge(F.col("bin") + 1).alias("right_edge")))
-    out = bins.join(binned, [*keys, "bin"], "left")
-    return out.select(*keys, "bin", "left_edge", "right_edge",
-                      ((F.col("left_edge") + F.col("right_edge")) / 2.0).alias("center"),
-                      F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+    per = binned.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("m"))
+    dense = F.transform(F.sequence(F.lit(0), F.lit(nbins - 1)),
+                        lambda b: F.coalesce(F.element_at(F.col("m"), b), F.lit(0).cast("bigint")))
+    return rng.join(per, keys, "left").select(*keys, "lo", "hi", dense.alias("counts"))
 
 
-def split_scores(hist: DataFrame, keys: list[str], nbins: int = NBINS) -> DataFrame:
-    """(keys, k, w1, w2, mean1, mean2, score) for every split k of each histogram.
+def _edges(lo: Column, hi: Column, nbins: int) -> Column:
+    """The nbins + 1 bin edges: k*step + lo, and hi for the last."""
+    _, edge = _bin_bounds(lo, hi, nbins)
+    return F.transform(F.sequence(F.lit(0), F.lit(nbins)), lambda k: edge(k))
+
+
+def histogram(vc: DataFrame, keys: list[str], nbins: int = NBINS, ranges: DataFrame | None = None) -> DataFrame:
+    """(keys, bin, left_edge, right_edge, center, n) with every bin present.
 
-    Running sums use two growing frames (bins ascending for class 1, bins
-    descending for class 2), which Spark evaluates incrementally.
+    Groups without a finite value give no rows.  ``ranges`` (keys, lo, hi)
+    overrides the range taken from the values.
+    """
+    h = histogram_arrays(vc, keys, nbins, ranges)
+    h = h.select(*keys, "counts", _edges(F.col("lo"), F.col("hi"), nbins).alias("edges"))
+    e = h.select(*keys, "counts", "edges", F.explode(F.sequence(F.lit(0), F.lit(nbins - 1))).alias("bin"))
+    left = F.element_at("edges", F.col("bin") + 1)
+    right = F.element_at("edges", F.col("bin") + 2)
+    return e.select(*keys, "bin", left.alias("left_edge"), right.alias("right_edge"),
+                    ((left + right) / 2.0).alias("center"),
+                    F.element_at("counts", F.col("bin") + 1).alias("n"))
+
+
+def _split_rows(h: DataFrame, keys: list[str], nbins: int) -> DataFrame:
+    """(keys, k, w1, w2, mean1, mean2, score, center) for every split.
+
+    Each group's bins come from one grouped row, so the data is already
+    partitioned by group: the running-sum windows (class 1 from bin 0
+    upwards, class 2 from the last bin downwards, the order of cumulative
+    sums) and the later argmax add no shuffle.
     """
-    n = F.col("n").cast("double")
+    e = h.select(*keys, F.posexplode(F.arrays_zip(F.col("counts").alias("n"), F.col("centers").alias("c")))
+                 .alias("bin", "z"))
+    n = F.col("z.n").cast("double")
+    e = e.select(*keys, "bin", F.col("z.c").alias("center"), n.alias("cnt"), (n * F.col("z.c")).alias("mass"))
     up = Window.partitionBy(*keys).orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     down = Window.partitionBy(*keys).orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding,
                                                                          Window.currentRow)
-    h = (hist.select(*keys, "bin", "center", n.alias("cnt"), (n * F.col("center")).alias("mass"))
-         .withColumn("w1", F.sum("cnt").over(up))
-         .withColumn("m1", F.sum("mass").over(up))
-         .withColumn("w2_here", F.sum("cnt").over(down))
-         .withColumn("m2_here", F.sum("mass").over(down)))
-    # Class 2 of split k starts at bin k+1: take the next bin's descending sums.
     nxt = Window.partitionBy(*keys).orderBy("bin")
-    h = (h.withColumn("w2", F.lead("w2_here", 1).over(nxt))
-         .withColumn("m2", F.lead("m2_here", 1).over(nxt))
+    e = (e.withColumn("w1", F.sum("cnt").over(up)).withColumn("m1", F.sum("mass").over(up))
+         .withColumn("w2h", F.sum("cnt").over(down)).withColumn("m2h", F.sum("mass").over(down)))
+    e = (e.withColumn("w2", F.lead("w2h", 1).over(nxt)).withColumn("m2", F.lead("m2h", 1).over(nxt))
          .where(F.col("bin") <= nbins - 2))
     mean1 = F.when(F.col("w1") > 0, F.col("m1") / F.col("w1"))
     mean2 = F.when(F.col("w2") > 0, F.col("m2") / F.col("w2"))
     d = mean1 - mean2
     score = F.when((F.col("w1") > 0) & (F.col("w2") > 0), F.col("w1") * F.col("w2") * (d * d)).otherwise(-1.0)
-    return h.select(*keys, F.col("bin").alias("k"), "w1", "w2", mean1.alias("mean1"), mean2.alias("mean2"),
-                    score.alias("score"), "center")
+    return e.select(*keys, F.col("bin").cast("int").alias("k"), "w1", "w2", mean1.alias("mean1"),
+                    mean2.alias("mean2"), score.alias("score"), "center")
+
+
+def _with_centers(h: DataFrame, keys: list[str], nbins: int) -> DataFrame:
+    edges = _edges(F.col("lo"), F.col("hi"), nbins)
+    h = h.select(*keys, "counts", edges.alias("edges"))
+    centers = F.transform(F.sequence(F.lit(1), F.lit(nbins)),
+                          lambda i: (F.element_at("edges", i) + F.element_at("edges", i + 1)) / 2.0)
+    return h.select(*keys, "counts", centers.alias("centers"))
+
+
+def split_scores(hist_arrays: DataFrame, keys: list[str], nbins: int = NBINS) -> DataFrame:
+    """(keys, k, w1, w2, mean1, mean2, score, center) for every split k of each
+    histogram (from ``histogram_arrays``)."""
+    return _split_rows(_with_centers(hist_arrays, keys, nbins), keys, nbins)
 
 
-def otsu_from_histogram(hist: DataFrame, keys: list[str], nbins: int = NBINS) -> DataFrame:
+def otsu_from_histogram(hist_arrays: DataFrame, keys: list[str], nbins: int = NBINS) -> DataFrame:
     """(keys, best_bin, threshold, score): best split, lowest bin on ties."""
-    s = split_scores(hist, keys, nbins)
+    s = split_scores(hist_arrays, keys, nbins)
     best = s.groupBy(*keys).agg(F.max(F.struct(F.col("score"), (-F.col("k")).alias("negk"),
                                                F.col("center"))).alias("b"))
     return best.select(*keys, (-F.col("b.negk")).cast("int").alias("best_bin"),
@@ -146,7 +180,7 @@ def otsu_from_histogram(hist: DataFrame, keys: list[str], nbins: int = NBINS) ->
 def otsu_threshold(vc: DataFrame, keys: list[str], nbins: int = NBINS) -> DataFrame:
     """(keys, threshold, n_finite, n_total): Otsu cutoff per group; null without finite values."""
     vr = value_range(vc, keys)
-    cut = otsu_from_histogram(histogram(vc, keys, nbins), keys, nbins).select(*keys, "threshold")
+    cut = otsu_from_histogram(histogram_arrays(vc, keys, nbins), keys, nbins).select(*keys, "threshold")
     return vr.join(cut, keys, "left").select(*keys, "threshold", "n_finite", "n_total")
 
 

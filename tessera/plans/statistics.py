@@ -41,14 +41,14 @@ def histogram(spark: SparkSession, root: str, nbins: int = stats.NBINS) -> DataF
 def split_scores(spark: SparkSession, root: str) -> DataFrame:
     """Weights, means and between-class score of every split of each histogram."""
     store = Store(spark, root)
-    h = stats.histogram(first_level_counts(store), GROUP)
+    h = stats.histogram_arrays(first_level_counts(store), GROUP)
     return stats.split_scores(h, GROUP).drop("center")
 
 
 def otsu_from_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Best split bin, its centre (the cutoff) and its score per histogram."""
     store = Store(spark, root)
-    h = stats.histogram(first_level_counts(store), GROUP)
+    h = stats.histogram_arrays(first_level_counts(store), GROUP)
     return stats.otsu_from_histogram(h, GROUP)
 
 
@@ -167,5 +167,5 @@ def approx_otsu_threshold(spark: SparkSession, root: str, nbins: int = stats.NBI
     ranges = rng.where(F.col("vmin").isNotNull()).select(
         *keys, F.when(same, F.col("vmin") - 0.5).otherwise(F.col("vmin")).alias("lo"),
         F.when(same, F.col("vmax") + 0.5).otherwise(F.col("vmax")).alias("hi"))
-    cut = stats.otsu_from_histogram(stats.histogram(vc, keys, nbins, ranges), keys, nbins)
+    cut = stats.otsu_from_histogram(stats.histogram_arrays(vc, keys, nbins, ranges), keys, nbins)
     return rng.select(*keys).join(cut.select(*keys, "threshold"), keys, "left")

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, StructField, StructType
 
 from tessera.functions.codecs import crop, decode_chunk
 
@@ -60,6 +60,32 @@ def _decode_tile(payload: pd.Series, gzip: pd.Series, data_type: pd.Series, endi
     return pd.Series(out)
 
 
+_DECODED = StructType([StructField("k", IntegerType()), StructField("data", ArrayType(DoubleType()))])
+
+
+@pandas_udf(_DECODED)
+def _decode_versions(versions: pd.Series, gzip: pd.Series, data_type: pd.Series, endian: pd.Series,
+                     chunks: pd.Series, size: pd.Series, fill: pd.Series) -> pd.DataFrame:
+    """Per cell: the index of the newest version that decodes to a full chunk
+    (-1 if none) and its cropped values; otherwise the fill value."""
+    ks, datas = [], []
+    for vs, g, dt, en, ch, sz, fv in zip(versions, gzip, data_type, endian, chunks, size, fill):
+        n_cell = int(np.prod(sz)) if len(sz) else 1
+        n_full = int(np.prod(ch)) if len(ch) else 1
+        k, data = -1, None
+        if vs is not None:
+            for i, v in enumerate(vs):
+                flat = decode_chunk(v["payload"], bool(g), dt, en, n_full)
+                if flat is not None:
+                    k, data = i, crop(flat, ch, sz).astype(np.float64)
+                    break
+        if data is None:
+            data = np.full(n_cell, 0.0 if fv is None else float(fv), dtype=np.float64)
+        ks.append(k)
+        datas.append(data)
+    return pd.DataFrame({"k": ks, "data": datas})
+
+
 def _grid(shape: Column, chunks: Column) -> Column:
     return F.zip_with(shape, chunks, lambda s, c: F.floor((s + c - 1) / c).cast("bigint"))
 
@@ -68,16 +94,11 @@ def _product(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(1).cast("bigint"), lambda acc, x: acc * x.cast("bigint"))
 
 
-def annotate_chunk_rows(chunks: DataFrame, arrays: DataFrame, how: str = "left",
-                        cell_filter: Column | None = None) -> DataFrame:
-    """Every chunk row with its array layout, parsed cell index and a ``reason``
-    (null for usable rows, else no_array, bad_key, out_of_grid or undecodable).
-
-    ``arrays`` holds current array layouts (see ``metadata.usable_arrays``) plus
-    any extra columns to carry; ``how="inner"`` restricts to those arrays.
-    ``cell_filter`` (over ``idx`` and the array columns) drops rows before
-    they are decoded.
-    """
+def check_chunk_rows(chunks: DataFrame, arrays: DataFrame, how: str = "left",
+                     cell_filter: Column | None = None) -> DataFrame:
+    """Chunk rows with their array layout, parsed cell index ``idx`` and a
+    ``pre_reason`` from checks that need no decoding (no_array, bad_key,
+    out_of_grid; null when they pass).  Runs entirely in the JVM."""
     extra = [c for c in arrays.columns if c not in ("image_id", "array_path")]
     a = arrays.select("image_id", "array_path", *extra, F.lit(True).alias("_has_array"))
     c = chunks.select("image_id", "array_path", "chunk_key", "payload", "written_at")
@@ -97,15 +118,28 @@ def annotate_chunk_rows(chunks: DataFrame, arrays: DataFrame, how: str = "left",
     bad_key = ~F.coalesce(shaped & (F.size("idx") == F.size("shape")), F.lit(False))
     grid = _grid(F.col("shape"), F.col("chunks"))
     out_of_grid = F.exists(F.zip_with(F.col("idx"), grid, lambda i, g: i >= g), lambda b: b)
-    n_vox = _product(F.col("chunks"))
     pre = (F.when(F.col("_has_array").isNull(), F.lit("no_array"))
            .when(bad_key, F.lit("bad_key"))
            .when(out_of_grid, F.lit("out_of_grid")))
     base = [c for c in j.columns if c != "_has_array"]
-    j = j.select(*base, pre.alias("_pre"))
+    return j.select(*base, pre.alias("pre_reason"))
+
+
+def annotate_chunk_rows(chunks: DataFrame, arrays: DataFrame, how: str = "left",
+                        cell_filter: Column | None = None) -> DataFrame:
+    """Every chunk row with its array layout, parsed cell index and a ``reason``
+    (null for usable rows, else no_array, bad_key, out_of_grid or undecodable).
+
+    ``arrays`` holds current array layouts (see ``metadata.usable_arrays``) plus
+    any extra columns to carry; ``how="inner"`` restricts to those arrays.
+    ``cell_filter`` (over ``idx`` and the array columns) drops rows before
+    they are decoded.
+    """
+    j = check_chunk_rows(chunks, arrays, how, cell_filter)
+    base = [c for c in j.columns if c != "pre_reason"]
     ok = _decodes(F.col("payload"), F.col("gzip"), F.col("data_type"), F.col("endian"),
-                  n_vox, F.col("_pre").isNull())
-    reason = F.coalesce(F.col("_pre"), F.when(~ok, F.lit("undecodable")))
+                  _product(F.col("chunks")), F.col("pre_reason").isNull())
+    reason = F.coalesce(F.col("pre_reason"), F.when(~ok, F.lit("undecodable")))
     return j.select(*base, reason.alias("reason"))
 
 
@@ -156,26 +190,54 @@ def _origin_size(df: DataFrame) -> DataFrame:
     return df.select("*", origin.alias("origin"), size.alias("size"))
 
 
+def chunk_versions(chunks: DataFrame, arrays: DataFrame, cell_filter: Column | None = None,
+                   group_keys: list[str] | None = None) -> DataFrame:
+    """One row per stored cell: every upload of it that passes the cheap checks,
+    newest first (``versions``), plus the array columns.  A cell's uploads are
+    few, so the list is small; payloads are still compressed."""
+    rows = check_chunk_rows(chunks, arrays, "inner", cell_filter).where(F.col("pre_reason").isNull())
+    gk = list(group_keys or [])
+    extra = [c for c in arrays.columns if c not in ("image_id", "array_path", *gk)]
+    v = (rows.groupBy("image_id", "array_path", *gk, "idx")
+         .agg(F.sort_array(F.collect_list(F.struct("written_at", "payload", "chunk_key")), asc=False)
+              .alias("versions"),
+              F.first(F.struct(*extra)).alias("lay")))
+    return v.select("image_id", "array_path", *gk, "idx", "versions", *[F.col(f"lay.{c}").alias(c) for c in extra])
+
+
 def tiles(chunks: DataFrame, arrays: DataFrame, include_unstored: bool = True,
           cell_filter: Column | None = None, group_keys: list[str] | None = None) -> DataFrame:
     """Decoded tiles of the given arrays.
 
     One row per grid cell (or per stored cell with ``include_unstored=False``):
     the array columns, ``idx``, ``origin`` (voxel origin per axis), ``size``
-    (cropped extent per axis), ``stored`` and ``data`` (cropped values in C
-    order, as doubles; unstored cells hold the fill value).
+    (cropped extent per axis), ``stored``, ``chunk_key`` and ``written_at`` of
+    the version used, and ``data`` (cropped values in C order, as doubles;
+    unstored cells hold the fill value).  Each cell is decoded once: its
+    newest upload that decodes to a full chunk is used.
     """
     gk = list(group_keys or [])
-    cur = current_chunks(chunks, arrays, cell_filter, gk)
+    vers = chunk_versions(chunks, arrays, cell_filter, gk)
     if include_unstored:
         cells = grid_cells(arrays)
         if cell_filter is not None:
             cells = cells.where(cell_filter)
-        cur_small = cur.select("image_id", "array_path", *gk, "idx", "payload")
-        t = cells.join(cur_small, ["image_id", "array_path", *gk, "idx"], "left")
+        t = cells.join(vers.select("image_id", "array_path", *gk, "idx", "versions"),
+                       ["image_id", "array_path", *gk, "idx"], "left")
     else:
-        t = cur.drop("chunk_key", "written_at")
-    return decode_rows(t)
+        t = vers
+    t = _origin_size(t)
+    dec = _decode_versions(F.col("versions"), F.col("gzip"), F.col("data_type"), F.col("endian"),
+                           F.col("chunks"), F.col("size"), F.col("fill_value"))
+    keep = [c for c in t.columns if c != "versions"]
+    t = t.select(*keep, F.col("versions"), dec.alias("_d"))
+    pick = F.col("_d.k")
+    chosen = F.when(pick >= 0, F.element_at("versions", pick + 1))
+    out = t.select(*keep, (pick >= 0).alias("stored"), chosen.getField("chunk_key").alias("chunk_key"),
+                   chosen.getField("written_at").alias("written_at"), F.col("_d.data").alias("data"))
+    if not include_unstored:
+        out = out.where(F.col("stored"))
+    return out
 
 
 def decode_rows(rows: DataFrame) -> DataFrame:
