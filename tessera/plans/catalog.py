@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tessera.operators import geometry as geo
 from tessera.sources import metadata as md
 from tessera.sources import tables
-from tessera.sources.image import Store
+from tessera.sources.image import Store, open_store
 
 
 def scan_levels(spark: SparkSession, root: str) -> DataFrame:
@@ -77,7 +77,7 @@ def verify_registration(spark: SparkSession, root: str) -> DataFrame:
 def stale_labels(spark: SparkSession, root: str) -> DataFrame:
     """Registry entries without groups, groups without registration, groups
     whose datasets have no array document, and names listed twice."""
-    store = Store(spark, root)
+    store = open_store(spark, root)
     g = store.group_nodes
     entries = md.registry_entries(g)
     reg = entries.select("image_id", "label_name").distinct()
@@ -197,7 +197,7 @@ def write_store_catalog(spark: SparkSession, root: str, out: str) -> dict[str, s
 def pyramid_geometry(spark: SparkSession, root: str, scale_path: str | None = None,
                      depth: int | None = None) -> DataFrame:
     """Shape and physical scale of each label level, from the level that was read."""
-    store = Store(spark, root)
+    store = open_store(spark, root)
     base = base_levels(store, scale_path)
     n = F.lit(depth) if depth is not None else F.col("n_src")
     lv = base.withColumn("level", F.explode(F.sequence(F.lit(0), n - 1)))
@@ -221,7 +221,7 @@ def base_levels(store: Store, scale_path: str | None = None) -> DataFrame:
 def mirror_layout(spark: SparkSession, root: str, clamp: bool = False, depth: int | None = None) -> DataFrame:
     """Chunk grid of every label level: the declared chunk shape of source level
     min(i, n_src - 1); optionally capped by the label shape."""
-    store = Store(spark, root)
+    store = open_store(spark, root)
     base = base_levels(store)
     n = F.lit(depth) if depth is not None else F.col("n_src")
     lv = (base.select("image_id", "shape", "dims", "n_src", F.explode(F.sequence(F.lit(0), n - 1)).alias("level"))
@@ -244,7 +244,7 @@ def mirror_layout(spark: SparkSession, root: str, clamp: bool = False, depth: in
 def label_geometry_check(spark: SparkSession, root: str) -> DataFrame:
     """Existing label level shapes against source level shapes and the expected
     round-up pyramid."""
-    store = Store(spark, root)
+    store = open_store(spark, root)
     arr = md.usable_arrays(store.layouts).select("image_id", "array_path", "shape", "dims")
     ll = md.label_levels(store.docs).join(arr, ["image_id", "array_path"])
     l0 = ll.where(F.col("level") == 0).select("image_id", "label_name", F.col("shape").alias("shape0"),
@@ -289,13 +289,13 @@ def label_metadata_docs(store: Store, label_name: str = "threshold", depth: int
 
 def label_metadata(spark: SparkSession, root: str) -> DataFrame:
     """Group document of a new binary label named threshold for every store."""
-    return label_metadata_docs(Store(spark, root))
+    return label_metadata_docs(open_store(spark, root))
 
 
 def assign_shards(spark: SparkSession, root: str, factors: dict[str, int] | None = None) -> DataFrame:
     """Shard index of every current stored chunk: chunk index div factor per axis."""
     from tessera.sources import chunks as ch
-    store = Store(spark, root)
+    store = open_store(spark, root)
     arr = md.usable_arrays(store.layouts).select("image_id", "array_path", *ch.LAYOUT_COLS)
     cur = ch.current_chunks(store.chunks, arr)
     f = geo.factors_for(F.col("dims"), factors)

@@ -20,7 +20,7 @@ from tessera.session import new_work_dir
 from tessera.sinks import zarr_store as zs
 from tessera.sources import chunks as ch
 from tessera.sources import metadata as md
-from tessera.sources.image import Store
+from tessera.sources.image import Store, open_store
 
 SHARD_FACTORS = dict(geo.DEFAULT_SHARD_FACTORS)
 REPORT_COLS = ["image_id", "label_name", "level", "t", "threshold", "foreground", "total"]
@@ -36,7 +36,7 @@ def label_store(spark: SparkSession, root: str, out: str | None = None, label_na
     """
     if not label_name or label_name in (".", "..") or "/" in label_name or label_name.strip() != label_name:
         raise ValueError(f"invalid label name {label_name!r}")
-    store = Store(spark, root)
+    store = open_store(spark, root)
     out = out or new_work_dir(spark, "labels")
     plan = lab.default_plan(store, label_name, channel, threshold, scale_path, depth, factors, method, layout)
     res = lab.run_labelling(store, plan, out, gzip=gzip, need_otsu=threshold is None, run_id=run_id)
@@ -122,7 +122,7 @@ def replace_label(spark: SparkSession, root: str, label_name: str = "threshold",
     res = label_store(spark, root, label_name=label_name, depth=depth)
     new = written_levels(spark, res["out"], label_name).select(
         "image_id", F.lit(label_name).alias("label_name"), "level", F.lit("new").alias("origin"))
-    store = Store(spark, root)
+    store = open_store(spark, root)
     kept = (md.label_levels(store.docs).where(F.col("label_name") != label_name)
             .select("image_id", "label_name", "level", F.lit("kept").alias("origin")))
     return new.unionByName(kept).select("image_id", "label_name", F.col("level").cast("int").alias("level"),
@@ -149,7 +149,7 @@ def request_plan(store: Store) -> tuple[DataFrame, DataFrame]:
 def run_threshold_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validate the request log, run the latest valid request per store and
     label name as one labelling job, and report each request's fate."""
-    store = Store(spark, root)
+    store = open_store(spark, root)
     out = out or new_work_dir(spark, "requests")
     plan, v = request_plan(store)
     res = lab.run_labelling(store, plan, out)
@@ -181,7 +181,7 @@ def convert_to_sharded(spark: SparkSession, root: str, out: str | None = None,
     are written beside them.  The input is left untouched.  Pixels are then
     read back from the new files and compared by a per-level checksum.
     """
-    store = Store(spark, root)
+    store = open_store(spark, root)
     out = out or new_work_dir(spark, "sharded")
     lv = md.levels(store.docs).select("image_id", "level", F.col("path").alias("array_path"))
     docs = md.current_rows(store.array_nodes.select("image_id", "array_path", "node_json", "modified_at"),

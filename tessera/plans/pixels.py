@@ -15,7 +15,7 @@ from tessera.operators import stats
 from tessera.sources import chunks as ch
 from tessera.sources import metadata as md
 from tessera.sources import tables
-from tessera.sources.image import (Store, channel_arrays, channel_voxels, image_arrays, image_tiles,
+from tessera.sources.image import (open_store, Store, channel_arrays, channel_voxels, image_arrays, image_tiles,
                                    image_voxels, label_arrays, label_voxels)
 
 DEFAULT_CUTOFF = 300.0
@@ -23,38 +23,38 @@ DEFAULT_CUTOFF = 300.0
 
 def scan_image(spark: SparkSession, root: str) -> DataFrame:
     """Every image level read into tiles (stored or not): origin, size and data."""
-    t = image_tiles(Store(spark, root), level=None)
+    t = image_tiles(open_store(spark, root), level=None)
     return t.select("image_id", F.col("level").cast("int").alias("level"), "origin", "size", "data")
 
 
 def scan_label(spark: SparkSession, root: str, label_name: str = "threshold") -> DataFrame:
     """All levels of one named label image, read through its own dataset paths."""
-    v = label_voxels(Store(spark, root), label_name)
+    v = label_voxels(open_store(spark, root), label_name)
     return v.select("image_id", F.col("level").cast("int").alias("level"), "t", "z", "y", "x",
                     F.col("value").cast("int").alias("value"))
 
 
 def tiles_to_voxels(spark: SparkSession, root: str) -> DataFrame:
     """One row per voxel of every image level."""
-    v = image_voxels(Store(spark, root), None)
+    v = image_voxels(open_store(spark, root), None)
     return v.select("image_id", F.col("level").cast("int").alias("level"), "t", "c", "z", "y", "x", "value")
 
 
 def select_channel(spark: SparkSession, root: str, channel: int = 1) -> DataFrame:
     """Voxels of one channel (by the axis named c) of each store's first level."""
-    v = channel_voxels(Store(spark, root), channel, 0)
+    v = channel_voxels(open_store(spark, root), channel, 0)
     return v.select("image_id", "t", "c", "z", "y", "x", "value")
 
 
 def rejected_for_channel(spark: SparkSession, root: str, channel: int = 1) -> DataFrame:
     """Stores that cannot supply the channel, with the reason."""
     from tessera.sources.image import rejected_channel_stores
-    return rejected_channel_stores(Store(spark, root), channel, 0)
+    return rejected_channel_stores(open_store(spark, root), channel, 0)
 
 
 def select_level(spark: SparkSession, root: str, path: str = "0") -> DataFrame:
     """Voxels of the level whose dataset path equals ``path`` exactly."""
-    store = Store(spark, root)
+    store = open_store(spark, root)
     a = image_arrays(store, None).where(F.col("path") == path).drop("axis_names")
     v = ch.to_voxels(ch.tiles(store.chunks, a), ["image_id"])
     return v.select("image_id", "t", "c", "z", "y", "x", "value")
@@ -62,7 +62,7 @@ def select_level(spark: SparkSession, root: str, path: str = "0") -> DataFrame:
 
 def stores_lacking_path(spark: SparkSession, root: str, path: str = "0") -> DataFrame:
     """Stores whose first multiscales has no dataset with the given path."""
-    store = Store(spark, root)
+    store = open_store(spark, root)
     lv = md.levels(store.docs)
     have = lv.where(F.col("path") == path).select("image_id")
     return lv.select("image_id").distinct().join(have, "image_id", "left_anti")
@@ -75,7 +75,7 @@ def mask_value(value: Column, cutoff: Column) -> Column:
 
 def threshold_mask(spark: SparkSession, root: str, cutoff: float = DEFAULT_CUTOFF, channel: int = 1) -> DataFrame:
     """Binary mask of one channel at a fixed cutoff, on output channel 0."""
-    v = channel_voxels(Store(spark, root), channel, 0)
+    v = channel_voxels(open_store(spark, root), channel, 0)
     return v.select("image_id", "t", F.lit(0).alias("c"), "z", "y", "x",
                     mask_value(F.col("value"), F.lit(float(cutoff))).alias("value"))
 
@@ -123,7 +123,7 @@ def build_pyramid(spark: SparkSession, root: str, cutoff: float = DEFAULT_CUTOFF
     """The cutoff-300 mask and all its coarser nearest-neighbour levels in one
     table, derived in one scan: each voxel is emitted once per level that
     keeps it."""
-    store = Store(spark, root)
+    store = open_store(spark, root)
     v = _channel_voxels_with_depth(store, 1, depth)
     v = v.withColumn("m", pyramid_class(F.col("y"), F.col("x"), F.greatest(F.col("n_src"), F.lit(1))))
     e = v.select("image_id", "t", "z", "y", "x", "value", F.explode(F.sequence(F.lit(0), F.col("m"))).alias("level"))
@@ -134,7 +134,7 @@ def build_pyramid(spark: SparkSession, root: str, cutoff: float = DEFAULT_CUTOFF
 
 def foreground_stats(spark: SparkSession, root: str, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
     """Foreground and total voxels of the cutoff-300 mask per store and time point."""
-    store = Store(spark, root)
+    store = open_store(spark, root)
     vc = stats.value_counts(channel_voxels(store, 1, 0), ["image_id", "t"])
     fg = F.when(~F.isnan("value") & (F.col("value") > float(cutoff)), F.col("n")).otherwise(0)
     out = vc.groupBy("image_id", "t").agg(F.sum(fg).cast("bigint").alias("foreground"),
@@ -144,7 +144,7 @@ def foreground_stats(spark: SparkSession, root: str, cutoff: float = DEFAULT_CUT
 
 def plane_foreground(spark: SparkSession, root: str) -> DataFrame:
     """Foreground voxels of the channel-1 Otsu mask per z plane."""
-    store = Store(spark, root)
+    store = open_store(spark, root)
     keys = ["image_id", "t"]
     vc = stats.value_counts(channel_voxels(store, 1, 0), keys + ["z"])
     base = vc.groupBy(*keys, "value").agg(F.sum("n").alias("n"))
@@ -181,7 +181,7 @@ def otsu_pyramid_counts(store: Store, channel: int = 1, depth: int | None = None
 def collection_otsu_report(spark: SparkSession, root: str) -> DataFrame:
     """Per store and time point: channel-1 Otsu cutoff and foreground counts at
     each label level of a pyramid as deep as the source's."""
-    r = otsu_pyramid_counts(Store(spark, root))
+    r = otsu_pyramid_counts(open_store(spark, root))
     return r.select("image_id", "t", "level", "threshold", "foreground", "total")
 
 
@@ -196,7 +196,7 @@ def latest_fixed_cutoffs(requests: DataFrame) -> DataFrame:
 def apply_thresholds(spark: SparkSession, root: str) -> DataFrame:
     """Mask each (store, time point) of channel 1 with the store's fixed cutoff
     when its request log gives one, else with its Otsu cutoff; counts."""
-    store = Store(spark, root)
+    store = open_store(spark, root)
     keys = ["image_id", "t"]
     vc = stats.value_counts(channel_voxels(store, 1, 0), keys)
     otsu = stats.otsu_threshold(vc, keys).select(*keys, F.col("threshold").alias("otsu"))
@@ -211,7 +211,7 @@ def apply_thresholds(spark: SparkSession, root: str) -> DataFrame:
 def downsample_label_aware(spark: SparkSession, root: str, factor: int = 2) -> DataFrame:
     """Majority vote over factor x factor blocks of every label's level 0 (ties
     to the smallest value; partial edge blocks kept)."""
-    v = label_voxels(Store(spark, root), None, 0)
+    v = label_voxels(open_store(spark, root), None, 0)
     f = int(factor)
     g = v.groupBy("image_id", "label_name", "t", "z",
                   F.expr(f"y div {f}").alias("y"), F.expr(f"x div {f}").alias("x"))
@@ -227,7 +227,7 @@ def retile(spark: SparkSession, root: str, tile: dict[str, int] | None = None) -
     """Regroup each store's first level onto a new chunk grid (default 1 along
     t, c, z and 64 along y, x); each cell's values in C order."""
     tile = tile or {"t": 1, "c": 1, "z": 1, "y": 64, "x": 64}
-    store = Store(spark, root)
+    store = open_store(spark, root)
     v = ch.to_voxels(image_tiles(store, 0), ["image_id", "dims", "shape"])
     coords = F.transform("dims", lambda d: F.when(d == "t", F.col("t").cast("bigint"))
                          .when(d == "c", F.col("c").cast("bigint")).when(d == "z", F.col("z"))

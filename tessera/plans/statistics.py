@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import stats
-from tessera.sources.image import Store, channel_voxels, image_voxels
+from tessera.sources.image import Store, channel_voxels, image_voxels, open_store
 
 GROUP = ["image_id", "t", "c"]
 CUTOFFS = (100.0, 200.0, 300.0, 500.0, 1000.0, 2000.0, 5000.0)
@@ -25,7 +25,7 @@ def first_level_counts(store: Store, keys=GROUP) -> DataFrame:
 def value_range(spark: SparkSession, root: str) -> DataFrame:
     """Min and max of finite values, finite and total voxel counts, for every
     channel of every level of every store."""
-    store = Store(spark, root)
+    store = open_store(spark, root)
     keys = ["image_id", "level", "t", "c"]
     vc = stats.value_counts(image_voxels(store, None), keys)
     return stats.value_range(vc, keys).select(
@@ -34,27 +34,27 @@ def value_range(spark: SparkSession, root: str) -> DataFrame:
 
 def histogram(spark: SparkSession, root: str, nbins: int = stats.NBINS) -> DataFrame:
     """256-bin equal-width histogram per channel of each store's first level."""
-    store = Store(spark, root)
+    store = open_store(spark, root)
     return stats.histogram(first_level_counts(store), GROUP, nbins)
 
 
 def split_scores(spark: SparkSession, root: str) -> DataFrame:
     """Weights, means and between-class score of every split of each histogram."""
-    store = Store(spark, root)
+    store = open_store(spark, root)
     h = stats.histogram_arrays(first_level_counts(store), GROUP)
     return stats.split_scores(h, GROUP).drop("center")
 
 
 def otsu_from_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Best split bin, its centre (the cutoff) and its score per histogram."""
-    store = Store(spark, root)
+    store = open_store(spark, root)
     h = stats.histogram_arrays(first_level_counts(store), GROUP)
     return stats.otsu_from_histogram(h, GROUP)
 
 
 def otsu_threshold(spark: SparkSession, root: str) -> DataFrame:
     """Otsu cutoff per channel of each store's first level (null without finite values)."""
-    store = Store(spark, root)
+    store = open_store(spark, root)
     return stats.otsu_threshold(first_level_counts(store), GROUP).select(*GROUP, "threshold")
 
 
@@ -74,7 +74,7 @@ def channel_cutoffs(store: Store, channel: int = 1, level: int = 0, extra: list[
 def cutoff_by_level(spark: SparkSession, root: str) -> DataFrame:
     """Otsu cutoff of channel 1 at every resolution level, with its difference
     from the level-0 cutoff of the same store and time point."""
-    store = Store(spark, root)
+    store = open_store(spark, root)
     keys = ["image_id", "level", "t"]
     vc = stats.value_counts(channel_voxels(store, 1, None), keys)
     cut = stats.otsu_threshold(vc, keys)
@@ -86,7 +86,7 @@ def cutoff_by_level(spark: SparkSession, root: str) -> DataFrame:
 
 def time_point_cutoff_spread(spark: SparkSession, root: str) -> DataFrame:
     """How much each channel's Otsu cutoff varies across time points."""
-    store = Store(spark, root)
+    store = open_store(spark, root)
     cut = stats.otsu_threshold(first_level_counts(store), GROUP)
     return (cut.groupBy("image_id", "c").agg(
         F.count("threshold").cast("int").alias("n_t"),
@@ -97,7 +97,7 @@ def time_point_cutoff_spread(spark: SparkSession, root: str) -> DataFrame:
 
 def cutoff_sweep(spark: SparkSession, root: str, cutoffs=CUTOFFS) -> DataFrame:
     """Foreground voxels of channel 1 at each of several fixed cutoffs."""
-    store = Store(spark, root)
+    store = open_store(spark, root)
     keys = ["image_id", "t"]
     vc = stats.value_counts(channel_voxels(store, 1, 0), keys)
     cuts = F.array(*[F.lit(float(c)) for c in cutoffs])
@@ -114,7 +114,7 @@ def approx_value_quantiles(spark: SparkSession, root: str, probs=QUANTILES,
     Uses Spark's mergeable quantile sketch (partial aggregation per task), so
     no task sees a whole volume; ranks are within n/accuracy of exact.
     """
-    store = Store(spark, root)
+    store = open_store(spark, root)
     v = image_voxels(store, 0)
     fin = v.where(stats.is_finite(F.col("value")))
     q = fin.groupBy(*GROUP).agg(
@@ -128,7 +128,7 @@ def approx_value_quantiles(spark: SparkSession, root: str, probs=QUANTILES,
 def approx_distinct_values(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct values per channel of the first level (HyperLogLog++,
     mergeable per task); NaN counts as one value."""
-    store = Store(spark, root)
+    store = open_store(spark, root)
     v = image_voxels(store, 0).withColumn("value", F.col("value") + F.lit(0.0))
     return v.groupBy(*GROUP).agg(F.approx_count_distinct("value", rsd).cast("bigint").alias("n_distinct"))
 
@@ -150,7 +150,7 @@ def approx_otsu_threshold(spark: SparkSession, root: str, nbins: int = stats.NBI
     """
     from tessera.sources import chunks as ch
     from tessera.sources.image import channel_tiles
-    store = Store(spark, root)
+    store = open_store(spark, root)
     keys = ["image_id", "t"]
     tiles = channel_tiles(store, 1, 0)
     v = ch.to_voxels(tiles, ["image_id"]).where(F.col("c") == 1)

@@ -289,7 +289,10 @@ def to_voxels(tiles_df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     keep = keep or ["image_id", "array_path"]
     df = with_axis_frames(tiles_df)
     frame_cols = [f"_{p}_{a}" for a in AXES for p in ("o", "s", "st")]
-    df = df.select(*keep, *frame_cols, F.posexplode("data").alias("_p", "value"))
+    # The outer form adds no inferred "size(data) > 0" filter, which would be
+    # pushed below the decoding UDF and decode every tile twice; tiles always
+    # hold at least one voxel, so the rows are the same.
+    df = df.select(*keep, *frame_cols, F.posexplode_outer("data").alias("_p", "value"))
     coords = []
     for a in AXES:
         expr = F.col(f"_o_{a}") + F.expr(f"(_p div _st_{a}) % _s_{a}")

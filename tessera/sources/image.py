@@ -68,6 +68,44 @@ class Store:
         return cls.from_frames(spark, g, a, c)
 
 
+_OPEN: dict[tuple, Store] = {}
+
+
+def _signature(root: str):
+    """Sizes and modification times of the table files, or None when the
+    folder is not on a local or mounted file system."""
+    import os
+    from tessera.session import local_path
+    base = local_path(root)
+    if "://" in base or not os.path.isdir(base):
+        return None
+    sig = []
+    for name in (tables.GROUP_NODES, tables.ARRAY_NODES, tables.CHUNKS, tables.RUN_REQUESTS):
+        path = os.path.join(base, f"{name}.parquet")
+        if os.path.isdir(path):
+            for dirpath, _, files in os.walk(path):
+                for f in sorted(files):
+                    st = os.stat(os.path.join(dirpath, f))
+                    sig.append((f, st.st_size, st.st_mtime_ns))
+        elif os.path.exists(path):
+            st = os.stat(path)
+            sig.append((name, st.st_size, st.st_mtime_ns))
+    return tuple(sig)
+
+
+def open_store(spark: SparkSession, root: str) -> Store:
+    """The collection in ``root``, reusing its parsed metadata within one Spark
+    application as long as the table files are unchanged."""
+    sig = _signature(root)
+    key = (spark.sparkContext.applicationId, root, sig)
+    if sig is not None and key in _OPEN:
+        return _OPEN[key]
+    store = Store(spark, root)
+    if sig is not None:
+        _OPEN[key] = store
+    return store
+
+
 def _layout(arrays: DataFrame) -> list[str]:
     return ["image_id", "array_path", *ch.LAYOUT_COLS]
 
