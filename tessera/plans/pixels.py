@@ -243,3 +243,24 @@ def retile(spark: SparkSession, root: str, tile: dict[str, int] | None = None) -
     g = v.groupBy("image_id", "origin").agg(F.first("size").alias("size"),
                                             F.array_sort(F.collect_list(F.struct("off", "value"))).alias("cells"))
     return g.select("image_id", "origin", "size", F.transform("cells", lambda e: e["value"]).alias("data"))
+
+
+def connected_components(spark: SparkSession, root: str, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
+    """6-connected foreground regions of each store's channel-1 mask (value >
+    cutoff) on the first level, per time point; a component's id is the
+    smallest linear index z*Y*X + y*X + x of its voxels."""
+    from tessera.operators.components import connected_components as components
+    from tessera.sources.image import channel_tiles
+    return components(channel_tiles(open_store(spark, root), 1, 0), 1, cutoff)
+
+
+def small_component_removal(spark: SparkSession, root: str, min_voxels: int = 27,
+                            cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
+    """Components of at least ``min_voxels`` voxels, with their size and
+    bounding-box extents; smaller ones are removed from the mask."""
+    cc = connected_components(spark, root, cutoff)
+    g = cc.groupBy("image_id", "t", "component").agg(
+        F.count(F.lit(1)).cast("bigint").alias("voxels"),
+        (F.max("z") - F.min("z") + 1).alias("dz"), (F.max("y") - F.min("y") + 1).alias("dy"),
+        (F.max("x") - F.min("x") + 1).alias("dx"))
+    return g.where(F.col("voxels") >= int(min_voxels))
