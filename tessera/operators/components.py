@@ -1,17 +1,20 @@
 """Connected components of a 3-D binary mask (6-neighbourhood), per store and t.
 
 A component's id is the smallest linear index z*Y*X + y*X + x of its voxels,
-so ids do not depend on how the volume is chunked.  The work is split so that
-no task ever holds more than one chunk:
+so ids do not depend on how the volume is chunked.  No task ever holds more
+than one chunk, and no group ever holds a whole component:
 
-1. inside each tile, NumPy labels the foreground by repeated minimum
-   propagation over the six neighbours; every voxel gets the smallest linear
-   index of its tile-local component;
+1. inside each tile, NumPy labels the foreground with a union-find (hooking
+   onto the smaller root, then pointer jumping); every voxel gets the smallest
+   linear index of its tile-local component, and a bit mask of the tile faces
+   it lies on;
 2. foreground voxels on a tile's upper faces are joined with the voxel just
-   across the face (only faces are shuffled) to give edges between tile-local
-   components;
-3. the graph of tile-local components, far smaller than the voxels, is solved
-   by iterative minimum-label propagation; each round is checkpointed;
+   across the face (only face voxels are shuffled), giving edges between
+   tile-local components;
+3. that graph, far smaller than the voxels, is solved with alternating
+   large-star / small-star rounds (Kiveris et al., "Connected Components in
+   MapReduce and Beyond", SoCC 2014): O(log^2 n) rounds, each a partial
+   aggregate of minima and a join, checkpointed so lineage stays short;
 4. every voxel takes the final label of its tile-local component.
 """
 
@@ -28,117 +31,161 @@ from tessera.session import materialize
 
 _LOCAL = StructType([StructField("t", ArrayType(IntegerType())), StructField("z", ArrayType(LongType())),
                      StructField("y", ArrayType(LongType())), StructField("x", ArrayType(LongType())),
-                     StructField("lid", ArrayType(LongType()))])
-
-
-def _local_labels(fg: np.ndarray, lin: np.ndarray) -> np.ndarray:
-    """Minimum linear index of each voxel's component within a (z, y, x) block."""
-    big = np.iinfo(np.int64).max
-    lab = np.where(fg, lin, big)
-    while True:
-        new = lab.copy()
-        for axis in range(3):
-            for shift in (1, -1):
-                rolled = np.roll(lab, shift, axis=axis)
-                edge = [slice(None)] * 3
-                edge[axis] = slice(0, 1) if shift == 1 else slice(-1, None)
-                rolled[tuple(edge)] = big
-                np.minimum(new, np.where(fg, rolled, big), out=new)
-        new = np.where(fg, new, big)
-        if np.array_equal(new, lab):
-            return lab
-        lab = new
+                     StructField("lid", ArrayType(LongType())), StructField("faces", ArrayType(IntegerType()))])
+
+# Face bits: lower face of z, y, x, then upper face of z, y, x.
+LOWER = {"z": 1, "y": 2, "x": 4}
+UPPER = {"z": 8, "y": 16, "x": 32}
+
+
+def local_roots(fg: np.ndarray) -> np.ndarray:
+    """For each foreground voxel of a (z, y, x) block, in C order, the C-order
+    rank (among foreground voxels) of the first voxel of its component."""
+    ids = np.full(fg.shape, -1, dtype=np.int64)
+    n = int(fg.sum())
+    ids[fg] = np.arange(n, dtype=np.int64)
+    ea, eb = [], []
+    for axis in range(3):
+        lo = [slice(None)] * 3
+        hi = [slice(None)] * 3
+        lo[axis], hi[axis] = slice(0, -1), slice(1, None)
+        a, b = ids[tuple(lo)], ids[tuple(hi)]
+        m = (a >= 0) & (b >= 0)
+        ea.append(a[m])
+        eb.append(b[m])
+    ea, eb = np.concatenate(ea), np.concatenate(eb)
+    parent = np.arange(n, dtype=np.int64)
+    while ea.size:
+        pa, pb = parent[ea], parent[eb]
+        open_ = pa != pb
+        ea, eb, pa, pb = ea[open_], eb[open_], pa[open_], pb[open_]
+        if not ea.size:
+            break
+        # Hook each larger root under the smallest root it touches.
+        np.minimum.at(parent, np.maximum(pa, pb), np.minimum(pa, pb))
+        while True:
+            jumped = parent[parent]
+            if np.array_equal(jumped, parent):
+                break
+            parent = jumped
+    return parent
 
 
 @pandas_udf(_LOCAL)
 def _tile_components(data: pd.Series, dims: pd.Series, origin: pd.Series, size: pd.Series, shape: pd.Series,
-                     channel: pd.Series, cutoff: pd.Series) -> pd.DataFrame:
-    out = {"t": [], "z": [], "y": [], "x": [], "lid": []}
-    for d, dm, o, sz, shp, chn, cut in zip(data, dims, origin, size, shape, channel, cutoff):
+                     chunks: pd.Series, channel: pd.Series, cutoff: pd.Series) -> pd.DataFrame:
+    out = {k: [] for k in ("t", "z", "y", "x", "lid", "faces")}
+    for d, dm, o, sz, shp, chk, chn, cut in zip(data, dims, origin, size, shape, chunks, channel, cutoff):
         dm = list(dm)
+        names = list(dm)
+
+        def along(a, values, default):
+            return int(values[names.index(a)]) if a in names else default
+        Y, X = along("y", shp, 1), along("x", shp, 1)
+        t0, c0 = along("t", o, 0), along("c", o, 0)
+        org = {a: along(a, o, 0) for a in "zyx"}
+        chunk = {a: along(a, chk, 1) for a in "zyx"}
+        # Bring the tile to (t, c, z, y, x), absent axes of size 1.
         arr = np.asarray(d, dtype=np.float64).reshape([int(s) for s in sz])
-        full = {a: (int(o[dm.index(a)]), int(sz[dm.index(a)])) if a in dm else (0, 1) for a in "tczyx"}
-        Y = int(shp[dm.index("y")]) if "y" in dm else 1
-        X = int(shp[dm.index("x")]) if "x" in dm else 1
-        # Bring to (t, c, z, y, x) with absent axes of size 1.
         for i, a in enumerate("tczyx"):
             if a not in dm:
                 arr = np.expand_dims(arr, i)
                 dm.insert(i, a)
         arr = np.transpose(arr, [dm.index(a) for a in "tczyx"])
-        c0, _ = full["c"]
+        parts = {k: [] for k in out}
         ci = int(chn) - c0
-        ts, zs, ys, xs, lids = [], [], [], [], []
         if 0 <= ci < arr.shape[1]:
-            z0, y0, x0 = full["z"][0], full["y"][0], full["x"][0]
-            zz, yy, xx = np.meshgrid(np.arange(arr.shape[2]) + z0, np.arange(arr.shape[3]) + y0,
-                                     np.arange(arr.shape[4]) + x0, indexing="ij")
-            lin = zz * (Y * X) + yy * X + xx
+            nz, ny, nx = arr.shape[2:]
+            zz, yy, xx = np.meshgrid(np.arange(nz) + org["z"], np.arange(ny) + org["y"],
+                                     np.arange(nx) + org["x"], indexing="ij")
             for ti in range(arr.shape[0]):
-                v = arr[ti, ci]
                 with np.errstate(invalid="ignore"):
-                    fg = np.nan_to_num(v, nan=-np.inf) > float(cut)
+                    fg = np.nan_to_num(arr[ti, ci], nan=-np.inf) > float(cut)
                 if not fg.any():
                     continue
-                lab = _local_labels(fg, lin)
-                sel = np.nonzero(fg)
-                ts.append(np.full(len(sel[0]), full["t"][0] + ti, dtype=np.int32))
-                zs.append(zz[sel]), ys.append(yy[sel]), xs.append(xx[sel]), lids.append(lab[sel])
-        cat = (lambda parts, dt: np.concatenate(parts).astype(dt) if parts else np.array([], dtype=dt))
-        out["t"].append(cat(ts, np.int32))
-        out["z"].append(cat(zs, np.int64))
-        out["y"].append(cat(ys, np.int64))
-        out["x"].append(cat(xs, np.int64))
-        out["lid"].append(cat(lids, np.int64))
+                root = local_roots(fg)
+                z, y, x = zz[fg], yy[fg], xx[fg]
+                lin = z * (Y * X) + y * X + x
+                faces = np.zeros(z.size, dtype=np.int32)
+                for a, v in (("z", z), ("y", y), ("x", x)):
+                    faces |= np.where(v % chunk[a] == 0, LOWER[a], 0).astype(np.int32)
+                    faces |= np.where((v + 1) % chunk[a] == 0, UPPER[a], 0).astype(np.int32)
+                parts["t"].append(np.full(z.size, t0 + ti, dtype=np.int32))
+                parts["z"].append(z), parts["y"].append(y), parts["x"].append(x)
+                parts["lid"].append(lin[root])
+                parts["faces"].append(faces)
+        for k, dt in (("t", np.int32), ("z", np.int64), ("y", np.int64), ("x", np.int64),
+                      ("lid", np.int64), ("faces", np.int32)):
+            out[k].append(np.concatenate(parts[k]).astype(dt) if parts[k] else np.array([], dtype=dt))
     return pd.DataFrame(out)
 
 
-def connected_components(tiles: DataFrame, channel: int = 1, cutoff: float = 300.0,
-                         max_rounds: int = 10_000) -> DataFrame:
-    """(image_id, t, z, y, x, component) for every foreground voxel.
-
-    ``tiles`` are decoded tiles of one level (with dims, origin, size, shape).
-    """
-    loc = tiles.select("image_id", "origin", "size", "dims", _tile_components(
-        F.col("data"), F.col("dims"), F.col("origin"), F.col("size"), F.col("shape"),
+def foreground_voxels(tiles: DataFrame, channel: int = 1, cutoff: float = 300.0) -> DataFrame:
+    """(image_id, t, z, y, x, lid, faces) for every foreground voxel of the
+    channel: ``lid`` is the smallest linear index of its tile-local component."""
+    loc = tiles.select("image_id", _tile_components(
+        F.col("data"), F.col("dims"), F.col("origin"), F.col("size"), F.col("shape"), F.col("chunks"),
         F.lit(int(channel)), F.lit(float(cutoff))).alias("r"))
-    # Tile extent along z, y, x (for face detection).
-    def ext(a):
-        pos = F.array_position(F.col("dims"), a).cast("int")
-        return (F.when(pos > 0, F.element_at("origin", F.greatest(pos, F.lit(1)))).otherwise(F.lit(0).cast("bigint")),
-                F.when(pos > 0, F.element_at("size", F.greatest(pos, F.lit(1))).cast("bigint"))
-                .otherwise(F.lit(1).cast("bigint")))
-    (oz, sz), (oy, sy), (ox, sx) = ext("z"), ext("y"), ext("x")
-    loc = loc.select("image_id", oz.alias("oz"), oy.alias("oy"), ox.alias("ox"),
-                     (oz + sz).alias("ez"), (oy + sy).alias("ey"), (ox + sx).alias("ex"),
-                     F.explode(F.arrays_zip("r.t", "r.z", "r.y", "r.x", "r.lid")).alias("v"))
-    vox = materialize(loc.select("image_id", F.col("v.t").alias("t"), F.col("v.z").alias("z"),
-                                 F.col("v.y").alias("y"), F.col("v.x").alias("x"), F.col("v.lid").alias("lid"),
-                                 "oz", "oy", "ox", "ez", "ey", "ex"))
-    # Edges across upper tile faces: only face voxels take part in the join.
-    keys = ["image_id", "t"]
+    loc = loc.select("image_id", F.explode(F.arrays_zip(*[F.col(f"r.{k}") for k in
+                                                          ("t", "z", "y", "x", "lid", "faces")])).alias("v"))
+    return loc.select("image_id", *[F.col(f"v.{k}").alias(k) for k in ("t", "z", "y", "x", "lid", "faces")])
+
+
+def face_edges(vox: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct (keys, a, b) with a > b: tile-local components that touch
+    across a tile face."""
     edges = None
     for axis in ("z", "y", "x"):
-        face = vox.where(F.col(axis) + 1 == F.col(f"e{axis}")).select(
-            *keys, *[(F.col(a) + (1 if a == axis else 0)).alias(a) for a in ("z", "y", "x")], F.col("lid").alias("a"))
-        lower = vox.where(F.col(axis) == F.col(f"o{axis}")).select(*keys, "z", "y", "x", F.col("lid").alias("b"))
-        e = face.join(lower, [*keys, "z", "y", "x"]).select(*keys, "a", "b").where(F.col("a") != F.col("b"))
+        up = vox.where((F.col("faces").bitwiseAND(UPPER[axis])) != 0).select(
+            *keys, *[(F.col(a) + (1 if a == axis else 0)).alias(a) for a in ("z", "y", "x")],
+            F.col("lid").alias("p"))
+        low = vox.where((F.col("faces").bitwiseAND(LOWER[axis])) != 0).select(
+            *keys, "z", "y", "x", F.col("lid").alias("q"))
+        e = up.join(low, [*keys, "z", "y", "x"]).where(F.col("p") != F.col("q")).select(
+            *keys, F.greatest("p", "q").alias("a"), F.least("p", "q").alias("b"))
         edges = e if edges is None else edges.unionByName(e)
-    edges = materialize(edges.select(*keys, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                        .distinct())
-    und = edges.unionByName(edges.select(*keys, F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = materialize(vox.select(*keys, F.col("lid").alias("node")).distinct()
-                         .withColumn("label", F.col("node")))
+    return edges.distinct()
+
+
+def _large_star(edges: DataFrame, keys: list[str]) -> DataFrame:
+    both = edges.unionByName(edges.select(*keys, F.col("b").alias("a"), F.col("a").alias("b")))
+    low = both.groupBy(*keys, "a").agg(F.min("b").alias("m"))
+    # Every neighbour larger than a node hangs from the node's smallest neighbour.
+    return (both.where(F.col("b") > F.col("a")).join(low, [*keys, "a"])
+            .select(*keys, F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct())
+
+
+def _small_star(edges: DataFrame, keys: list[str]) -> DataFrame:
+    low = edges.groupBy(*keys, "a").agg(F.min("b").alias("m"))
+    # A node and its smaller neighbours all hang from the smallest of them.
+    moved = edges.join(low, [*keys, "a"]).select(*keys, F.col("b").alias("a"), F.col("m").alias("b"))
+    own = low.select(*keys, "a", F.col("m").alias("b"))
+    return moved.unionByName(own).where(F.col("a") != F.col("b")).distinct()
+
+
+def star_roots(edges: DataFrame, keys: list[str], max_rounds: int = 200) -> DataFrame:
+    """(keys, a, b): every node of the graph (``a > b`` edges) that is not the
+    smallest of its component, with that smallest node ``b``."""
+    cur = materialize(edges)
     for _ in range(max_rounds):
-        nb = (und.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "lb"), [*keys, "b"])
-              .groupBy(*keys, F.col("a").alias("node")).agg(F.min("lb").alias("m")))
-        new = (labels.join(nb, [*keys, "node"], "left")
-               .select(*keys, "node", F.least("label", F.coalesce("m", "label")).alias("label")))
-        new = materialize(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), [*keys, "node"]) \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return vox.join(labels.withColumnRenamed("node", "lid"), [*keys, "lid"]).select(
-        *keys, "z", "y", "x", F.col("label").alias("component"))
+        nxt = materialize(_small_star(materialize(_large_star(cur, keys)), keys))
+        same = (nxt.count() == cur.count()
+                and nxt.join(cur, [*keys, "a", "b"], "left_anti").limit(1).count() == 0)
+        cur = nxt
+        if same:
+            return cur
+    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+
+
+def connected_components(tiles: DataFrame, channel: int = 1, cutoff: float = 300.0) -> DataFrame:
+    """(image_id, t, z, y, x, component) for every foreground voxel.
+
+    ``tiles`` are decoded tiles of one level (with dims, origin, size, shape,
+    chunks).  Foreground is ``value > cutoff`` (NaN is background).
+    """
+    keys = ["image_id", "t"]
+    vox = materialize(foreground_voxels(tiles, channel, cutoff))
+    roots = star_roots(face_edges(vox, keys), keys)
+    out = vox.join(roots.select(*keys, F.col("a").alias("lid"), F.col("b").alias("root")),
+                   [*keys, "lid"], "left")
+    return out.select(*keys, "z", "y", "x", F.coalesce("root", "lid").alias("component"))
