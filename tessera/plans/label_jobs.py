@@ -153,17 +153,23 @@ def run_threshold_requests(spark: SparkSession, root: str, out: str | None = Non
     out = out or new_work_dir(spark, "requests")
     plan, v = request_plan(store)
     res = lab.run_labelling(store, plan, out)
+    return request_outcomes(spark, v, res)
+
+
+def request_outcomes(spark: SparkSession, requests: DataFrame, res: dict, keep: list[str] | None = None) -> DataFrame:
+    """Each validated request's fate after a labelling run: status, reason,
+    and for the request that ran, the t=0 cutoff and level-0 foreground."""
     rep = lab.report(spark, res["manifest"]).where(F.col("level") == 0)
     per_job = rep.groupBy("image_id", "label_name").agg(
         F.first(F.when(F.col("t") == 0, F.col("threshold")), ignorenulls=True).alias("thr"),
         F.sum("foreground").cast("bigint").alias("fg"))
     rejected = spark.read.parquet(res["rejected"]).select("request_id", F.col("reason").alias("late_reason"))
-    j = (v.join(per_job, ["image_id", "label_name"], "left")
+    j = (requests.join(per_job, ["image_id", "label_name"], "left")
          .join(rejected, "request_id", "left"))
     status = F.when(F.col("late_reason").isNotNull(), "invalid").otherwise(F.col("status"))
     reason = F.coalesce(F.col("reason"), F.col("late_reason"))
     done = status == "done"
-    return j.select("request_id", status.alias("status"), reason.alias("reason"),
+    return j.select("request_id", *(keep or []), status.alias("status"), reason.alias("reason"),
                     F.when(done, F.col("thr")).alias("threshold"), F.when(done, F.col("fg")).alias("foreground"))
 
 

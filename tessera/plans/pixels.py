@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import stats
+from tessera.operators.components import connected_components as label_components
 from tessera.sources import chunks as ch
 from tessera.sources import metadata as md
 from tessera.sources import tables
-from tessera.sources.image import (open_store, Store, channel_arrays, channel_voxels, image_arrays, image_tiles,
-                                   image_voxels, label_arrays, label_voxels)
+from tessera.sources.image import (open_store, Store, channel_arrays, channel_tiles, channel_voxels, image_arrays,
+                                   image_tiles, image_voxels, label_arrays, label_voxels)
 
 DEFAULT_CUTOFF = 300.0
 
@@ -249,9 +250,7 @@ def connected_components(spark: SparkSession, root: str, cutoff: float = DEFAULT
     """6-connected foreground regions of each store's channel-1 mask (value >
     cutoff) on the first level, per time point; a component's id is the
     smallest linear index z*Y*X + y*X + x of its voxels."""
-    from tessera.operators.components import connected_components as components
-    from tessera.sources.image import channel_tiles
-    return components(channel_tiles(open_store(spark, root), 1, 0), 1, cutoff)
+    return label_components(channel_tiles(open_store(spark, root), 1, 0), 1, cutoff)
 
 
 def small_component_removal(spark: SparkSession, root: str, min_voxels: int = 27,

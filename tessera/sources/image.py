@@ -27,7 +27,7 @@ class Store:
         self.group_nodes = tables.group_nodes(spark, root)
         self.array_nodes = tables.array_nodes(spark, root)
         self.chunks = tables.chunks(spark, root)
-        self._docs = self._layouts = None
+        self._docs = self._layouts = self._requests = None
 
     @property
     def docs(self) -> DataFrame:
@@ -47,19 +47,34 @@ class Store:
 
     @property
     def run_requests(self) -> DataFrame:
+        if self._requests is not None:
+            return self._requests
         return tables.run_requests(self.spark, self.root)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, group_nodes: DataFrame, array_nodes: DataFrame,
-                    chunks: DataFrame, root: str | None = None) -> "Store":
-        """A store collection from DataFrames with the raw table columns."""
+                    chunks: DataFrame, root: str | None = None,
+                    run_requests: DataFrame | None = None) -> "Store":
+        """A store collection from DataFrames with the raw table columns
+        (``run_requests`` defaults to the request table in ``root``)."""
         obj = cls.__new__(cls)
         obj.spark, obj.root = spark, root
         ship_package(spark)
         obj.group_nodes, obj.array_nodes, obj.chunks = group_nodes, array_nodes, chunks
         obj._docs = obj._layouts = None
+        obj._requests = run_requests
         return obj
 
+    def as_of(self, moments: DataFrame, run_requests: DataFrame | None = None) -> "Store":
+        """The collection as it stood per store: ``moments`` holds
+        (image_id, as_of); only those stores, with the documents and chunk
+        uploads written by their time, are kept.  ``moments`` is one row per
+        store, joined (broadcast when AQE measures it small) to each table."""
+        def cut(df: DataFrame, time_col: str) -> DataFrame:
+            return df.join(moments, "image_id").where(F.col(time_col) <= F.col("as_of")).drop("as_of")
+        return Store.from_frames(self.spark, cut(self.group_nodes, "modified_at"), cut(self.array_nodes, "modified_at"),
+                                 cut(self.chunks, "written_at"), self.root, run_requests)
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Store":
         """A store collection read from a folder of Zarr v3 stores."""

@@ -70,8 +70,10 @@ def chunk_rows(image_id: str, path: str, data: np.ndarray, doc: dict, minutes: f
     return rows
 
 
-def write_tables(folder, groups, arrays, chunks, requests=None):
-    """groups: (image_id, node_path, doc-or-text, minutes); arrays likewise."""
+def write_tables(folder, groups, arrays, chunks, requests=None, request_parts=None):
+    """groups: (image_id, node_path, doc-or-text, minutes); arrays likewise.
+    ``request_parts`` (lists of requests) writes the request table as a folder
+    with one file per part, in order, as a stream of submissions would."""
     def text(d):
         return d if isinstance(d, str) else json.dumps(d)
     g = pa.table({"image_id": [r[0] for r in groups], "node_path": [r[1] for r in groups],
@@ -87,9 +89,18 @@ def write_tables(folder, groups, arrays, chunks, requests=None):
     pq.write_table(g, f"{folder}/group_nodes.parquet")
     pq.write_table(a, f"{folder}/array_nodes.parquet")
     pq.write_table(c, f"{folder}/chunks.parquet")
+    if request_parts is not None:
+        import os
+        os.makedirs(f"{folder}/run_requests.parquet")
+        for i, part in enumerate(request_parts):
+            pq.write_table(request_table(part), f"{folder}/run_requests.parquet/part-{i:03d}.parquet")
+    else:
+        pq.write_table(request_table(requests or []), f"{folder}/run_requests.parquet")
+
+
+def request_table(requests) -> pa.Table:
     req_type = pa.struct([("t", pa.int32()), ("c", pa.int32()), ("z", pa.int32()), ("y", pa.int32()),
                           ("x", pa.int32())])
-    requests = requests or []
     cols = {
         "request_id": pa.array([r.get("request_id") for r in requests], pa.int64()),
         "image_id": pa.array([r.get("image_id") for r in requests], pa.string()),
@@ -104,4 +115,4 @@ def write_tables(folder, groups, arrays, chunks, requests=None):
         "layout": pa.array([r.get("layout") for r in requests], pa.string()),
         "requested_at": pa.array([ts(r.get("minutes", 0)) for r in requests], pa.timestamp("us", tz="UTC")),
     }
-    pq.write_table(pa.table(cols), f"{folder}/run_requests.parquet")
+    return pa.table(cols)
