@@ -32,7 +32,8 @@ def is_finite(c: Column) -> Column:
 
 
 def value_counts(voxels: DataFrame, keys: list[str], value: str = "value", keep: bool = True) -> DataFrame:
-    """(keys, value, n): voxel count per distinct value per group.
+    """(keys, value, n): voxel count per distinct value per group, from voxel
+    rows or from rows that already carry a count ``n``.
 
     -0.0 is folded into 0.0 and every NaN into one NaN.  The table is small
     (bounded by the distinct values per group) and feeds several branches
@@ -40,7 +41,9 @@ def value_counts(voxels: DataFrame, keys: list[str], value: str = "value", keep:
     and checkpointed.
     """
     v = F.col(value) + F.lit(0.0)
-    vc = voxels.groupBy(*keys, v.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    # Rows may already be counts (``sources.chunks.tile_value_counts``).
+    n = F.sum("n") if "n" in voxels.columns else F.count(F.lit(1))
+    vc = voxels.groupBy(*keys, v.alias("value")).agg(n.cast("bigint").alias("n"))
     if keep:
         from tessera.session import materialize
         vc = materialize(vc)
@@ -96,12 +99,18 @@ def histogram_arrays(vc: DataFrame, keys: list[str], nbins: int = NBINS,
     rng = ranges if ranges is not None else histogram_ranges(vc, keys)
     fin = vc.where(is_finite(F.col("value")))
     binned = (fin.join(rng, keys)
-              .select(*keys, bin_index(F.col("value"), F.col("lo"), F.col("hi"), nbins).alias("bin"), "n")
-              .groupBy(*keys, "bin").agg(F.sum("n").cast("bigint").alias("n")))
+              .select(*keys, bin_index(F.col("value"), F.col("lo"), F.col("hi"), nbins).alias("bin"), "n"))
+    return dense_histograms(binned, rng, keys, nbins)
+
+
+def dense_histograms(binned: DataFrame, ranges: DataFrame, keys: list[str], nbins: int = NBINS) -> DataFrame:
+    """(keys, lo, hi, counts) from partial (keys, bin, n) rows: counts summed
+    per bin (map-side first), then one dense array of ``nbins`` per group."""
+    binned = binned.groupBy(*keys, "bin").agg(F.sum("n").cast("bigint").alias("n"))
     per = binned.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("m"))
     dense = F.transform(F.sequence(F.lit(0), F.lit(nbins - 1)),
                         lambda b: F.coalesce(F.element_at(F.col("m"), b), F.lit(0).cast("bigint")))
-    return rng.join(per, keys, "left").select(*keys, "lo", "hi", dense.alias("counts"))
+    return ranges.join(per, keys, "left").select(*keys, "lo", "hi", dense.alias("counts"))
 
 
 def _edges(lo: Column, hi: Column, nbins: int) -> Column:
@@ -116,7 +125,11 @@ def histogram(vc: DataFrame, keys: list[str], nbins: int = NBINS, ranges: DataFr
     Groups without a finite value give no rows.  ``ranges`` (keys, lo, hi)
     overrides the range taken from the values.
     """
-    h = histogram_arrays(vc, keys, nbins, ranges)
+    return histogram_table(histogram_arrays(vc, keys, nbins, ranges), keys, nbins)
+
+
+def histogram_table(h: DataFrame, keys: list[str], nbins: int = NBINS) -> DataFrame:
+    """One row per bin of each histogram array: edges, centre and count."""
     h = h.select(*keys, "counts", _edges(F.col("lo"), F.col("hi"), nbins).alias("edges"))
     e = h.select(*keys, "counts", "edges", F.explode(F.sequence(F.lit(0), F.lit(nbins - 1))).alias("bin"))
     left = F.element_at("edges", F.col("bin") + 1)
@@ -179,8 +192,12 @@ def otsu_from_histogram(hist_arrays: DataFrame, keys: list[str], nbins: int = NB
 
 def otsu_threshold(vc: DataFrame, keys: list[str], nbins: int = NBINS) -> DataFrame:
     """(keys, threshold, n_finite, n_total): Otsu cutoff per group; null without finite values."""
-    vr = value_range(vc, keys)
-    cut = otsu_from_histogram(histogram_arrays(vc, keys, nbins), keys, nbins).select(*keys, "threshold")
+    return otsu_with_range(value_range(vc, keys), histogram_arrays(vc, keys, nbins), keys, nbins)
+
+
+def otsu_with_range(vr: DataFrame, hist_arrays: DataFrame, keys: list[str], nbins: int = NBINS) -> DataFrame:
+    """(keys, threshold, n_finite, n_total) from a range table and histogram arrays."""
+    cut = otsu_from_histogram(hist_arrays, keys, nbins).select(*keys, "threshold")
     return vr.join(cut, keys, "left").select(*keys, "threshold", "n_finite", "n_total")
 
 

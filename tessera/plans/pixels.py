@@ -16,8 +16,8 @@ from tessera.operators.components import connected_components as label_component
 from tessera.sources import chunks as ch
 from tessera.sources import metadata as md
 from tessera.sources import tables
-from tessera.sources.image import (open_store, Store, channel_arrays, channel_tiles, channel_voxels, image_arrays,
-                                   image_tiles, image_voxels, label_arrays, label_voxels)
+from tessera.sources.image import (open_store, Store, channel_arrays, channel_counts, channel_tiles, channel_voxels,
+                                   image_arrays, image_tiles, image_voxels, label_arrays, label_voxels)
 
 DEFAULT_CUTOFF = 300.0
 
@@ -136,7 +136,7 @@ def build_pyramid(spark: SparkSession, root: str, cutoff: float = DEFAULT_CUTOFF
 def foreground_stats(spark: SparkSession, root: str, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
     """Foreground and total voxels of the cutoff-300 mask per store and time point."""
     store = open_store(spark, root)
-    vc = stats.value_counts(channel_voxels(store, 1, 0), ["image_id", "t"])
+    vc = stats.value_counts(channel_counts(store, 1, 0), ["image_id", "t"])
     fg = F.when(~F.isnan("value") & (F.col("value") > float(cutoff)), F.col("n")).otherwise(0)
     out = vc.groupBy("image_id", "t").agg(F.sum(fg).cast("bigint").alias("foreground"),
                                           F.sum("n").cast("bigint").alias("total"))
@@ -147,7 +147,7 @@ def plane_foreground(spark: SparkSession, root: str) -> DataFrame:
     """Foreground voxels of the channel-1 Otsu mask per z plane."""
     store = open_store(spark, root)
     keys = ["image_id", "t"]
-    vc = stats.value_counts(channel_voxels(store, 1, 0), keys + ["z"])
+    vc = stats.value_counts(channel_counts(store, 1, 0, by_z=True), keys + ["z"])
     base = vc.groupBy(*keys, "value").agg(F.sum("n").alias("n"))
     cut = stats.otsu_threshold(base, keys).select(*keys, "threshold")
     out = stats.foreground_from_counts(vc, cut, keys, ["z"])
@@ -199,7 +199,7 @@ def apply_thresholds(spark: SparkSession, root: str) -> DataFrame:
     when its request log gives one, else with its Otsu cutoff; counts."""
     store = open_store(spark, root)
     keys = ["image_id", "t"]
-    vc = stats.value_counts(channel_voxels(store, 1, 0), keys)
+    vc = stats.value_counts(channel_counts(store, 1, 0), keys)
     otsu = stats.otsu_threshold(vc, keys).select(*keys, F.col("threshold").alias("otsu"))
     fixed = latest_fixed_cutoffs(tables.run_requests(spark, root)).withColumnRenamed("threshold", "fixed")
     cut = otsu.join(fixed, "image_id", "left").select(

@@ -10,65 +10,75 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators import stats
-from tessera.sources.image import Store, channel_voxels, image_voxels, open_store
+from tessera.operators import stats, tile_stats
+from tessera.sources.image import (Store, channel_counts, channel_tiles, image_tiles,
+                                   image_voxels, open_store)
 
 GROUP = ["image_id", "t", "c"]
 CUTOFFS = (100.0, 200.0, 300.0, 500.0, 1000.0, 2000.0, 5000.0)
 QUANTILES = (0.01, 0.5, 0.99)
 
 
-def first_level_counts(store: Store, keys=GROUP) -> DataFrame:
-    return stats.value_counts(image_voxels(store, 0), keys)
+def first_level_histograms(store: Store, nbins: int = stats.NBINS) -> tuple[DataFrame, DataFrame]:
+    """(ranges, histogram arrays) per channel of each store's first level, in
+    two passes over the tiles (see ``operators.tile_stats``)."""
+    rng = tile_stats.group_ranges(image_tiles(store, 0), ["image_id"])
+    return rng, tile_stats.histogram_arrays(lambda extra: image_tiles(store, 0, extra=extra), ["image_id"],
+                                            rng, nbins)
+
+
+def channel_histograms(store: Store, channel: int = 1, level: int | None = 0,
+                       nbins: int = stats.NBINS) -> tuple[DataFrame, DataFrame]:
+    """(ranges, histogram arrays) of one channel per (image_id, level, t)."""
+    keep = ["image_id", "level"]
+    rng = tile_stats.group_ranges(channel_tiles(store, channel, level), keep).where(F.col("c") == channel)
+    h = tile_stats.histogram_arrays(lambda extra: channel_tiles(store, channel, level, extra), keep, rng, nbins)
+    return rng.drop("c"), h.drop("c")
+
+
+def channel_otsu(store: Store, channel: int = 1, level: int = 0) -> DataFrame:
+    """(image_id, t, threshold, n_finite, n_total): Otsu cutoff of one channel."""
+    keys = ["image_id", "level", "t"]
+    rng, h = channel_histograms(store, channel, level)
+    return stats.otsu_with_range(rng, h, keys).drop("level")
 
 
 def value_range(spark: SparkSession, root: str) -> DataFrame:
     """Min and max of finite values, finite and total voxel counts, for every
     channel of every level of every store."""
     store = open_store(spark, root)
-    keys = ["image_id", "level", "t", "c"]
-    vc = stats.value_counts(image_voxels(store, None), keys)
-    return stats.value_range(vc, keys).select(
-        "image_id", F.col("level").cast("int").alias("level"), "t", "c", "min", "max", "n_finite", "n_total")
+    rng = tile_stats.group_ranges(image_tiles(store, None), ["image_id", "level"])
+    return rng.select("image_id", F.col("level").cast("int").alias("level"), "t", "c", "min", "max",
+                      "n_finite", "n_total")
 
 
 def histogram(spark: SparkSession, root: str, nbins: int = stats.NBINS) -> DataFrame:
     """256-bin equal-width histogram per channel of each store's first level."""
-    store = open_store(spark, root)
-    return stats.histogram(first_level_counts(store), GROUP, nbins)
+    _, h = first_level_histograms(open_store(spark, root), nbins)
+    return stats.histogram_table(h, GROUP, nbins)
 
 
 def split_scores(spark: SparkSession, root: str) -> DataFrame:
     """Weights, means and between-class score of every split of each histogram."""
-    store = open_store(spark, root)
-    h = stats.histogram_arrays(first_level_counts(store), GROUP)
+    _, h = first_level_histograms(open_store(spark, root))
     return stats.split_scores(h, GROUP).drop("center")
 
 
 def otsu_from_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Best split bin, its centre (the cutoff) and its score per histogram."""
-    store = open_store(spark, root)
-    h = stats.histogram_arrays(first_level_counts(store), GROUP)
+    _, h = first_level_histograms(open_store(spark, root))
     return stats.otsu_from_histogram(h, GROUP)
 
 
-def otsu_threshold(spark: SparkSession, root: str) -> DataFrame:
-    """Otsu cutoff per channel of each store's first level (null without finite values)."""
-    store = open_store(spark, root)
-    return stats.otsu_threshold(first_level_counts(store), GROUP).select(*GROUP, "threshold")
+def first_level_otsu(store: Store) -> DataFrame:
+    """(image_id, t, c, threshold, n_finite, n_total) per channel of the first level."""
+    rng, h = first_level_histograms(store)
+    return stats.otsu_with_range(rng, h, GROUP)
 
 
-def channel_cutoffs(store: Store, channel: int = 1, level: int = 0, extra: list[str] | None = None):
-    """(image_id, t, threshold) Otsu cutoffs of one channel, and the value counts used.
-
-    ``extra`` adds grouping columns to the value counts (not to the cutoff).
-    """
-    keys = ["image_id", "t"]
-    vox = channel_voxels(store, channel, level)
-    vc = stats.value_counts(vox, keys + (extra or []))
-    base = vc.groupBy(*keys, "value").agg(F.sum("n").alias("n")) if extra else vc
-    cut = stats.otsu_threshold(base, keys)
-    return cut, vc
+def otsu_threshold(spark: SparkSession, root: str) -> DataFrame:
+    """Otsu cutoff per channel of each store's first level (null without finite values)."""
+    return first_level_otsu(open_store(spark, root)).select(*GROUP, "threshold")
 
 
 def cutoff_by_level(spark: SparkSession, root: str) -> DataFrame:
@@ -76,8 +86,8 @@ def cutoff_by_level(spark: SparkSession, root: str) -> DataFrame:
     from the level-0 cutoff of the same store and time point."""
     store = open_store(spark, root)
     keys = ["image_id", "level", "t"]
-    vc = stats.value_counts(channel_voxels(store, 1, None), keys)
-    cut = stats.otsu_threshold(vc, keys)
+    rng, h = channel_histograms(store, 1, None)
+    cut = stats.otsu_with_range(rng, h, keys)
     base = cut.where(F.col("level") == 0).select("image_id", "t", F.col("threshold").alias("t0"))
     return (cut.join(base, ["image_id", "t"], "left")
             .select("image_id", F.col("level").cast("int").alias("level"), "t", "threshold",
@@ -86,8 +96,7 @@ def cutoff_by_level(spark: SparkSession, root: str) -> DataFrame:
 
 def time_point_cutoff_spread(spark: SparkSession, root: str) -> DataFrame:
     """How much each channel's Otsu cutoff varies across time points."""
-    store = open_store(spark, root)
-    cut = stats.otsu_threshold(first_level_counts(store), GROUP)
+    cut = first_level_otsu(open_store(spark, root))
     return (cut.groupBy("image_id", "c").agg(
         F.count("threshold").cast("int").alias("n_t"),
         F.min("threshold").alias("min_cutoff"),
@@ -99,7 +108,7 @@ def cutoff_sweep(spark: SparkSession, root: str, cutoffs=CUTOFFS) -> DataFrame:
     """Foreground voxels of channel 1 at each of several fixed cutoffs."""
     store = open_store(spark, root)
     keys = ["image_id", "t"]
-    vc = stats.value_counts(channel_voxels(store, 1, 0), keys)
+    vc = stats.value_counts(channel_counts(store, 1, 0), keys)
     cuts = F.array(*[F.lit(float(c)) for c in cutoffs])
     j = vc.select("*", F.explode(cuts).alias("cutoff"))
     fg = F.when(~F.isnan("value") & (F.col("value") > F.col("cutoff")), F.col("n")).otherwise(0)

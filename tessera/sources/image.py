@@ -147,8 +147,19 @@ def label_arrays(store: Store, label_name: str | None = None, level: int | None
     return ll.join(arr, ["image_id", "array_path"], "inner")
 
 
-def image_tiles(store: Store, level: int | None = 0, include_unstored: bool = True) -> DataFrame:
-    a = image_arrays(store, level).drop("axis_names")
+def _with_extra(arrays: DataFrame, extra: DataFrame | None) -> DataFrame:
+    """Attach per-array columns (keyed by image_id, and level when present)
+    to the array table, so they travel with each chunk's row instead of being
+    joined to decoded tiles later."""
+    if extra is None:
+        return arrays
+    keys = [k for k in ("image_id", "level") if k in extra.columns]
+    return arrays.join(extra, keys)
+
+
+def image_tiles(store: Store, level: int | None = 0, include_unstored: bool = True,
+                extra: DataFrame | None = None) -> DataFrame:
+    a = _with_extra(image_arrays(store, level).drop("axis_names"), extra)
     return ch.tiles(store.chunks, a, include_unstored)
 
 
@@ -175,9 +186,10 @@ def channel_arrays(store: Store, channel: int = 1, level: int | None = 0) -> Dat
     return a.where((pos > 0) & (F.element_at("shape", pos) > channel))
 
 
-def channel_tiles(store: Store, channel: int = 1, level: int | None = 0) -> DataFrame:
+def channel_tiles(store: Store, channel: int = 1, level: int | None = 0,
+                  extra: DataFrame | None = None) -> DataFrame:
     """Tiles holding one channel; chunk rows of other channels are never decoded."""
-    return ch.tiles(store.chunks, channel_arrays(store, channel, level),
+    return ch.tiles(store.chunks, _with_extra(channel_arrays(store, channel, level), extra),
                     cell_filter=ch.axis_cell_filter("c", channel))
 
 
@@ -201,3 +213,21 @@ def rejected_channel_stores(store: Store, channel: int = 1, level: int = 0) -> D
     j = (stores.join(a.select("image_id", reason.alias("reason")), "image_id", "left")
          .join(ok, "image_id", "left_anti"))
     return j.select("image_id", F.coalesce("reason", F.lit("level_unreadable")).alias("reason"))
+
+
+def image_counts(store: Store, level: int | None = 0) -> DataFrame:
+    """(image_id, level, t, c, value, n): value counts of image levels, counted
+    per tile (see ``chunks.tile_value_counts``)."""
+    return ch.tile_value_counts(image_tiles(store, level), ["image_id", "level"])
+
+
+def channel_counts(store: Store, channel: int = 1, level: int | None = 0, keep: list[str] | None = None,
+                   by_z: bool = False) -> DataFrame:
+    """(keep, t, c, [z], value, n) of one channel, counted per tile."""
+    c = ch.tile_value_counts(channel_tiles(store, channel, level), keep or ["image_id", "level"], by_z)
+    return c.where(F.col("c") == channel)
+
+
+def label_counts(store: Store, label_name: str | None = None, level: int | None = None) -> DataFrame:
+    """(image_id, label_name, level, t, c, value, n) of label levels, counted per tile."""
+    return ch.tile_value_counts(label_tiles(store, label_name, level), ["image_id", "label_name", "level"])
