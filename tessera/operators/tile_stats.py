@@ -135,3 +135,65 @@ def histogram_arrays(make_tiles, keep: list[str], ranges: DataFrame,
     e = r.select(*keep, F.explode(F.arrays_zip(*[F.col(f"r.{k}") for k in cols])).alias("e")) \
         .select(*keep, *[F.col(f"e.{k}").alias(k) for k in cols])
     return stats.dense_histograms(e, bnd, keys, nbins)
+
+
+_LEVELS = StructType([StructField("t", ArrayType(IntegerType())), StructField("level", ArrayType(IntegerType())),
+                      StructField("foreground", ArrayType(LongType())), StructField("total", ArrayType(LongType()))])
+
+
+@pandas_udf(_LEVELS)
+def _tile_level_counts(data: pd.Series, dims: pd.Series, origin: pd.Series, size: pd.Series, channel: pd.Series,
+                       n_levels: pd.Series, cutoffs: pd.Series) -> pd.DataFrame:
+    out = {k: [] for k in ("t", "level", "foreground", "total")}
+    for d, dm, o, sz, chn, nl, cuts in zip(data, dims, origin, size, channel, n_levels, cutoffs):
+        names = list(dm)
+        cut = {int(e["t"]): e["threshold"] for e in (cuts if cuts is not None else [])}
+        arr = np.asarray(d, dtype=np.float64).reshape([int(s) for s in sz])
+        order = list(names)
+        for i, a in enumerate("tczyx"):
+            if a not in order:
+                arr = np.expand_dims(arr, i)
+                order.insert(i, a)
+        arr = np.transpose(arr, [order.index(a) for a in "tczyx"])
+
+        def at(a):
+            return int(o[names.index(a)]) if a in names else 0
+        ci = int(chn) - at("c")
+        parts = {k: [] for k in out}
+        if 0 <= ci < arr.shape[1]:
+            y = np.arange(arr.shape[3]) + at("y")
+            x = np.arange(arr.shape[4]) + at("x")
+            for ti in range(arr.shape[0]):
+                t = at("t") + ti
+                v = arr[ti, ci]
+                thr = cut.get(t)
+                with np.errstate(invalid="ignore"):
+                    fg = (np.nan_to_num(v, nan=-np.inf) > float(thr)) if thr is not None else np.zeros(v.shape, bool)
+                for level in range(max(int(nl), 1)):
+                    step = 1 << level
+                    ky, kx = (y % step) == 0, (x % step) == 0
+                    keep = ky[:, None] & kx[None, :]
+                    parts["t"].append(t)
+                    parts["level"].append(level)
+                    parts["foreground"].append(int((fg & keep[None, :, :]).sum()))
+                    parts["total"].append(int(keep.sum()) * v.shape[0])
+        for k in out:
+            out[k].append(parts[k])
+    return pd.DataFrame(out)
+
+
+def pyramid_level_counts(tiles: DataFrame, channel: int) -> DataFrame:
+    """(image_id, t, level, foreground, total) of the mask ``value > cutoff`` at
+    every nearest-neighbour pyramid level (level i keeps every 2^i-th y and x).
+
+    ``tiles`` carry ``n_src`` (levels to count) and ``cutoffs`` (a list of
+    (t, threshold) for their store; a null threshold masks nothing).  Every
+    tile reduces to a few counts inside the stage that decodes it.
+    """
+    r = tiles.select("image_id", _tile_level_counts(F.col("data"), F.col("dims"), F.col("origin"), F.col("size"),
+                                                    F.lit(int(channel)), F.col("n_src"), F.col("cutoffs")).alias("r"))
+    cols = ["t", "level", "foreground", "total"]
+    e = r.select("image_id", F.explode(F.arrays_zip(*[F.col(f"r.{k}") for k in cols])).alias("e")) \
+        .select("image_id", *[F.col(f"e.{k}").alias(k) for k in cols])
+    return e.groupBy("image_id", "t", "level").agg(F.sum("foreground").cast("bigint").alias("foreground"),
+                                                   F.sum("total").cast("bigint").alias("total"))

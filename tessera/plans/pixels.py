@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import stats
+from tessera.operators import stats, tile_stats
 from tessera.operators.components import connected_components as label_components
 from tessera.sources import chunks as ch
 from tessera.sources import metadata as md
@@ -158,25 +158,28 @@ def plane_foreground(spark: SparkSession, root: str) -> DataFrame:
 def otsu_pyramid_counts(store: Store, channel: int = 1, depth: int | None = None,
                         fixed: DataFrame | None = None) -> DataFrame:
     """(image_id, t, level, threshold, method, foreground, total) of the Otsu (or
-    fixed) mask at every nearest-neighbour pyramid level, from one scan."""
+    fixed) mask at every nearest-neighbour pyramid level.
+
+    Three passes over the channel's tiles, each reduced per tile: ranges, the
+    histogram (Otsu cutoff), then per-level counts with the cutoffs attached
+    to the array metadata; only small per-tile summaries are shuffled."""
+    from tessera.plans.statistics import channel_otsu
     keys = ["image_id", "t"]
-    v = _channel_voxels_with_depth(store, channel, depth)
-    v = v.withColumn("m", pyramid_class(F.col("y"), F.col("x"), F.greatest(F.col("n_src"), F.lit(1))))
-    vc = stats.value_counts(v, keys + ["m"])
-    base = vc.groupBy(*keys, "value").agg(F.sum("n").alias("n"))
-    cut = stats.otsu_threshold(base, keys).select(*keys, F.col("threshold").alias("otsu"))
+    cut = channel_otsu(store, channel, 0).select(*keys, F.col("threshold").alias("otsu"))
     if fixed is not None:
         cut = cut.join(fixed.select("image_id", F.col("threshold").alias("fixed")), "image_id", "left")
     else:
         cut = cut.withColumn("fixed", F.lit(None).cast("double"))
     cut = cut.select(*keys, F.coalesce("fixed", "otsu").alias("threshold"),
                      F.when(F.col("fixed").isNotNull(), "fixed").otherwise("otsu").alias("method"))
-    per_m = stats.foreground_from_counts(vc, cut.select(*keys, "threshold"), keys, ["m"])
-    lv = per_m.select(*keys, "foreground", "total", F.explode(F.sequence(F.lit(0), F.col("m"))).alias("level"))
-    agg = lv.groupBy(*keys, "level").agg(F.sum("foreground").cast("bigint").alias("foreground"),
-                                         F.sum("total").cast("bigint").alias("total"))
-    return agg.join(cut, keys).select("image_id", "t", F.col("level").cast("int").alias("level"),
-                                      "threshold", "method", "foreground", "total")
+    per_store = cut.groupBy("image_id").agg(F.collect_list(F.struct("t", "threshold")).alias("cutoffs"))
+    n = source_level_counts(store)
+    if depth is not None:
+        n = n.withColumn("n_src", F.lit(int(depth)))
+    extra = n.join(per_store, "image_id")
+    counts = tile_stats.pyramid_level_counts(channel_tiles(store, channel, 0, extra), channel)
+    return counts.join(cut, keys).select("image_id", "t", F.col("level").cast("int").alias("level"),
+                                         "threshold", "method", "foreground", "total")
 
 
 def collection_otsu_report(spark: SparkSession, root: str) -> DataFrame:
