@@ -37,7 +37,7 @@ _BINS = StructType([StructField("t", ArrayType(IntegerType())), StructField("c",
 def _tc_slices(d, dims, origin, size):
     """Yield (t, c, flat values) for every time point and channel in a tile."""
     names = list(dims)
-    arr = np.asarray(d, dtype=np.float64).reshape([int(s) for s in size])
+    arr = np.asarray(d, dtype=np.float64).reshape([int(s) for s in size]) + 0.0   # folds -0.0 into 0.0
     order = list(names)
     for i, a in enumerate("tc"):
         if a not in order:
