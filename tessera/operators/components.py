@@ -163,18 +163,21 @@ def _small_star(edges: DataFrame, keys: list[str]) -> DataFrame:
     return moved.unionByName(own).where(F.col("a") != F.col("b")).distinct()
 
 
-def star_roots(edges: DataFrame, keys: list[str], max_rounds: int = 200) -> DataFrame:
+def star_roots(edges: DataFrame, keys: list[str]) -> DataFrame:
     """(keys, a, b): every node of the graph (``a > b`` edges) that is not the
-    smallest of its component, with that smallest node ``b``."""
-    cur = materialize(edges)
-    for _ in range(max_rounds):
-        nxt = materialize(_small_star(materialize(_large_star(cur, keys)), keys))
-        same = (nxt.count() == cur.count()
-                and nxt.join(cur, [*keys, "a", "b"], "left_anti").limit(1).count() == 0)
+    smallest of its component, with that smallest node ``b``.
+
+    Rounds repeat until one changes nothing; their number grows with the
+    logarithm of the longest chain.
+    """
+    cur, size = materialize(edges.select(*keys, "a", "b").distinct()), -1
+    while True:
+        nxt = materialize(_small_star(_large_star(cur, keys), keys))
+        # Equal sizes and no new edge: the edge set, which holds no repeats, is unchanged.
+        grown, size = size, nxt.count()
+        if size == grown and nxt.join(cur, [*keys, "a", "b"], "left_anti").isEmpty():
+            return nxt
         cur = nxt
-        if same:
-            return cur
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def connected_components(tiles: DataFrame, channel: int = 1, cutoff: float = 300.0) -> DataFrame:

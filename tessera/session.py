@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-import os
+import io
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from tessera.filesystem import make_folder, write_bytes
+
 # Settings that every job relies on.  AQE re-plans joins with runtime sizes
 # (so a broadcast only happens when the side is measured to be small) and
 # splits skewed shuffle partitions; UTC keeps timestamps stable.
@@ -70,8 +74,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint root for one run."""
     path = f"{checkpoint_root(spark)}/tessera/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    make_folder(spark, path)
     return path
 
 
@@ -93,24 +96,18 @@ def ship_package(spark: SparkSession) -> None:
     Zips the package into the shared work folder and registers it with
     ``addPyFile``, the usual way to ship Python code to executors.
     """
-    import zipfile
-
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = local_path(new_work_dir(spark, "pyfiles"))
-    zpath = os.path.join(out_dir, "tessera.zip")
-    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as zf:
-        for dirpath, dirnames, filenames in os.walk(pkg_dir):
-            dirnames[:] = [d for d in dirnames if d != "__pycache__"]
-            for name in filenames:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(dirpath, name)
-                    zf.write(full, os.path.join("tessera", os.path.relpath(full, pkg_dir)))
-    sc.addPyFile(zpath)
-    _SHIPPED.add(app)
+    package = Path(__file__).resolve().parent
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.writestr(f"{package.name}/{source.relative_to(package)}", source.read_text())
+    target = new_work_dir(spark, "pyfiles") + "/tessera.zip"
+    write_bytes(spark, target, [packed.getvalue()])
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
 
 
 def materialize(df):
