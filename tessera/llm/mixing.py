@@ -47,7 +47,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
 
 def mix_copies(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS,
                most: float = MOST_REPEATS) -> DataFrame:
-    """doc_id, source, size, source_size, target and copies for every document.
+    """doc_id, source, size, source_size, target, copies and text_hash for every document.
 
     The repetition rate of a source is its target over its size.  Every document
     is taken floor(rate) times, plus one copy with a probability of the rate's
@@ -61,7 +61,8 @@ def mix_copies(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     Null texts have size 0, a null source is a source of its own, and repeated rows
     are drawn one by one.  A source without words has the target 0 and no copies.
     """
-    sizes = materialize(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    sizes = materialize(documents.select("doc_id", "source", word_count(F.col("text")).alias("size"),
+                                         F.xxhash64("text").alias("text_hash")))
     targets = source_targets(sizes, weights, most)
     rated = (sizes.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
              .select("d.*", "source_size", "source_rows", "target")
@@ -72,4 +73,14 @@ def mix_copies(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     part, place = F.col("rate") - F.floor("rate"), F.row_number().over(order)
     drawn = F.floor(seed + place * part) - F.floor(seed + (place - 1) * part)
     return rated.select("doc_id", "source", "size", "source_size", "target",
-                        (F.floor("rate") + drawn).cast("int").alias("copies"))
+                        (F.floor("rate") + drawn).cast("int").alias("copies"), "text_hash")
+
+
+def mixed(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: float = MOST_REPEATS) -> DataFrame:
+    """The documents, each as often as the mix takes it, with all their columns."""
+    copies = mix_copies(documents, weights, most).where("copies > 0")
+    copies = copies.groupBy("doc_id", "source", "text_hash").agg(F.max("copies").alias("copies"))
+    d, c = documents.alias("d"), copies.alias("c")
+    same = (F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & F.col("d.source").eqNullSafe(F.col("c.source"))
+            & (F.xxhash64("d.text") == F.col("c.text_hash")))
+    return d.join(c, same).select("d.*", F.explode(F.sequence(F.lit(1), F.col("c.copies")))).select("d.*")

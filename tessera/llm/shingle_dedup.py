@@ -106,7 +106,7 @@ def estimate_similarity(left: np.ndarray, right: np.ndarray, n_left: np.ndarray,
 
 
 def _described(documents: DataFrame) -> DataFrame:
-    """doc_id, number of shingles, key of the set and its sketch."""
+    """doc_id, number of shingles, key of the set, its sketch and a hash of the text."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i in range(0, len(batch), 500):
@@ -114,9 +114,11 @@ def _described(documents: DataFrame) -> DataFrame:
                 sets = shingle_sets([None if t is None else t for t in part["text"]])
                 yield pd.DataFrame({
                     "doc_id": part["doc_id"].astype("Int64").to_numpy(), "n_shingles": [len(s) for s in sets],
-                    "node": [set_key(s) for s in sets], "sketch": [sketch(s).tobytes() if len(s) else None for s in sets]})
+                    "node": [set_key(s) for s in sets], "sketch": [sketch(s).tobytes() if len(s) else None for s in sets],
+                    "text_hash": part["text_hash"].to_numpy()})
 
-    return documents.select("doc_id", "text").mapInPandas(run, "doc_id long, n_shingles long, node long, sketch binary")
+    return documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInPandas(
+        run, "doc_id long, n_shingles long, node long, sketch binary, text_hash long")
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -197,7 +199,7 @@ def _links(rows: DataFrame) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, similarity: float = 0.75) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept for every document.
+    """doc_id, n_shingles, component_id, kept and text_hash for every document.
 
     Documents whose sets reach the Jaccard ``similarity`` are linked; component_id is the
     smallest doc_id that links reach, and that document is kept.  Documents with equal sets
@@ -231,6 +233,21 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.75) -> DataFrame
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = rooted.join(smallest, "root").select("node", "component_id")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return (described.select("doc_id", "n_shingles", "node").join(named, "node", "left")
+    return (described.select("doc_id", "n_shingles", "node", "text_hash").join(named, "node", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
-                    component.eqNullSafe(F.col("doc_id")).alias("kept")))
+                    component.eqNullSafe(F.col("doc_id")).alias("kept"), "text_hash"))
+
+
+def without_near_duplicates(documents: DataFrame, similarity: float = 0.75) -> DataFrame:
+    """The documents with one of each group of near-duplicates, with all their columns."""
+    kept = stored(near_duplicates(documents, similarity).where("kept").groupBy("doc_id", "text_hash")
+                  .agg(F.count(F.lit(1)).alias("rows")), "kept")
+
+    def rows(of: DataFrame) -> DataFrame:
+        same = documents["doc_id"].eqNullSafe(of["doc_id"]) & (F.xxhash64(documents["text"]) == of["text_hash"])
+        return documents.join(of, same, "left_semi")
+
+    repeated = kept.where("rows > 1")
+    if repeated.isEmpty():
+        return rows(kept)
+    return rows(kept.where("rows = 1")).unionByName(rows(repeated).dropDuplicates(["doc_id", "text"]))
