@@ -1,7 +1,7 @@
 """Web archives: WARC records in Zstandard files with a shared dictionary.
 
-A file starts with a skippable frame that holds the dictionary; each record is one
-frame.  Spark's text writer and binary reader move the bytes, so archives can lie on any
+A file starts with a skippable frame that holds the dictionary, trained on at most
+``SAMPLE_RECORDS`` pages; each record is one frame.  Spark's text writer and binary reader move the bytes, so archives can lie on any
 file system that Spark reaches.
 """
 
@@ -22,7 +22,7 @@ SKIPPABLE = range(0x184D2A50, 0x184D2A60)
 # An empty skippable frame: the text writer puts it after every record, and readers pass over it.
 SEPARATOR = "P*M\x18\0\0\0\0"
 ARCHIVE_BYTES = 32 << 20
-SAMPLE_RECORDS, SAMPLE_BYTES, DICTIONARY_BYTES = 400, 2 << 20, 32 << 10
+SAMPLE_RECORDS, DICTIONARY_BYTES = 400, 32 << 10
 
 
 class ArchiveError(ValueError):
@@ -50,26 +50,22 @@ def record(page_id: int | None, url: str | None, payload: bytes | None, size: in
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def compress(records: Iterator[bytes]) -> Iterator[bytes]:
-    """Frames of one archive: the dictionary, trained on its first records, then one frame per record."""
-    first, size = [], 0
-    for r in records:
-        first.append(r)
-        size += len(r)
-        if len(first) == SAMPLE_RECORDS or size >= SAMPLE_BYTES:
-            break
-    options = {}
+def train_dictionary(records: list[bytes]) -> bytes:
+    """A dictionary for records like these; empty if they are too few or too uniform for one."""
     try:
-        trained = zstandard.train_dictionary(DICTIONARY_BYTES, [r[:16384] for r in first], k=256, d=8)
-        options["dict_data"] = trained
-        yield struct.pack("<II", DICTIONARY_MAGIC, len(trained.as_bytes())) + trained.as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, [r[:16384] for r in records], k=256, d=8).as_bytes()
     except zstandard.ZstdError:
-        pass  # too few or too uniform records; such an archive has no dictionary frame
-    packer = zstandard.ZstdCompressor(level=3, write_checksum=True, write_content_size=True, **options)
-    for r in first:
-        yield packer.compress(r)
-    for r in records:
-        yield packer.compress(r)
+        return b""
+
+
+def dictionary_frame(dictionary: bytes) -> bytes:
+    return struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary
+
+
+def packer(dictionary: bytes) -> zstandard.ZstdCompressor:
+    """Compresses records to frames that carry their size and a checksum."""
+    options = {"dict_data": zstandard.ZstdCompressionDict(dictionary)} if dictionary else {}
+    return zstandard.ZstdCompressor(level=3, write_checksum=True, write_content_size=True, **options)
 
 
 def frames(archive: bytes) -> Iterator[bytes]:
@@ -130,27 +126,42 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     response's page_id are responses too; pages without an id revisit one that has an id, if any.
     """
     body = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    pages = pages.select("page_id", "url", body.alias("payload"))
-    keyed = pages.withColumn("sha", F.sha1("payload")).withColumn("size", F.octet_length("payload").cast("long"))
+    keyed = (pages.select("page_id", "url", body.alias("payload"))
+             .withColumn("sha", F.sha1("payload")).withColumn("size", F.octet_length("payload").cast("long")))
     latest = keyed.groupBy("sha", "size").agg(F.max("page_id").alias("latest"))
-    refers = F.when((F.col("size") >= least_bytes) & ~F.col("page_id").eqNullSafe(F.col("latest")), F.col("latest"))
-    # Revisits leave their payload behind before anything is dealt to archives.
-    rows = (keyed.join(latest, ["sha", "size"]).withColumn("refers_to", refers)
-            .withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload"))))
-    total = pages.agg(F.sum(F.octet_length("payload") + 500)).first()[0] or 0
+    sample = keyed.orderBy(F.xxhash64("page_id", "sha")).limit(SAMPLE_RECORDS).collect()
+    shared = pages.sparkSession.sparkContext.broadcast(
+        train_dictionary([record(r["page_id"], r["url"], bytes(r["payload"][:16384]), r["size"], "", None) for r in sample]))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def records() -> Iterator[bytes]:
-            for batch in batches:
-                for r in batch.astype({"page_id": "Int64", "refers_to": "Int64"}).itertuples(index=False):
-                    page, refers_to = (None if pd.isna(x) else int(x) for x in (r.page_id, r.refers_to))
-                    sha1 = base64.b32encode(bytes.fromhex(r.sha)).decode()
-                    yield record(page, r.url, r.payload, r.size, sha1, refers_to)
-        for frame in compress(records()):
-            yield pd.DataFrame({"frame": [frame]})
-
-    (rows.select("page_id", "url", "payload", "size", "sha", "refers_to")
-     .repartition(-(-total // ARCHIVE_BYTES) or 1).mapInPandas(run, "frame binary")
+    def rows(batch: pd.DataFrame) -> Iterator[tuple]:
+        for r in batch.itertuples(index=False):
+            yield r, None if pd.isna(r.page_id) else int(r.page_id), base64.b32encode(bytes.fromhex(r.sha)).decode()
+
+    def responses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pack = packer(shared.value)
+        for batch in batches:
+            batch["page_id"] = batch["page_id"].astype("Int64")
+            batch["frame"] = [pack.compress(record(page, r.url, r.payload, r.size, sha1, None)) for r, page, sha1 in rows(batch)]
+            yield batch.drop(columns="payload")
+
+    def archive(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pack = packer(shared.value)
+        if shared.value:
+            yield pd.DataFrame({"frame": [dictionary_frame(shared.value)]})
+        for batch in batches:
+            batch["page_id"] = batch["page_id"].astype("Int64")
+            yield pd.DataFrame({"frame": [
+                r.frame if pd.isna(r.refers_to) else pack.compress(record(page, r.url, None, r.size, sha1, int(r.refers_to)))
+                for r, page, sha1 in rows(batch)]})
+
+    # Pages travel as compressed frames; a revisit's own frame, without the payload, is made at the end.
+    refers = F.when((F.col("size") >= least_bytes) & ~F.col("page_id").eqNullSafe(F.col("latest")), F.col("latest"))
+    framed = keyed.mapInPandas(responses, "page_id long, url string, sha string, size long, frame binary")
+    ready = (framed.join(latest, ["sha", "size"]).withColumn("refers_to", refers.cast("string"))
+             .withColumn("frame", F.when(F.col("refers_to").isNull(), F.col("frame"))))
+    total = keyed.agg(F.sum(F.col("size") + 500)).first()[0] or 0
+    (ready.select("page_id", "url", "sha", "size", "refers_to", "frame")
+     .repartition(-(-total // ARCHIVE_BYTES) or 1).mapInPandas(archive, "frame binary")
      .select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).text(path))
 
 
