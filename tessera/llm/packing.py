@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 END_ID = 2
 CAPACITY = 4096
 POOL_TOKENS = 1 << 20
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
+MARKS = ".,;:!?|()"
 
 # A piece: document row, start in it, its ids.
 Piece = tuple[int, int, np.ndarray]
@@ -27,10 +29,11 @@ def attention_cost(tokens: int) -> float:
 
 
 class WordEncoder:
-    """Encodes texts word by word, remembering the ids of frequent words.
+    """Encodes texts word by word, remembering the ids of the words it has met.
 
     For tokenizers that drop white space and never join words across it, this gives
-    the ids of the whole text at a fraction of the work.
+    the ids of the whole text at a fraction of the work.  New words of letters only are
+    encoded many at a time and parted at the tokens that end a word.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -38,21 +41,54 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, words: list[str]) -> None:
+        """Words are letters in lower case and the marks after them, which the tokenizer parts anyway."""
+        parts = {}
+        for word in words:
+            letters = word.rstrip(MARKS)
+            lower = letters.lower()
+            if lower.isalpha() and "\u03a3" not in letters:  # capital sigma has two lower cases
+                parts[word] = lower, word[len(letters):]
+        wanted = {p for both in parts.values() for p in both}.difference(self.known)
+        letters = [p for p in wanted if p.isalpha()]
+        other = [p for p in wanted if not p.isalpha()] + [w for w in words if w not in parts]
+        for i in range(0, len(letters), 200):
+            part = letters[i:i + 200]
+            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, np.uint32)
+            ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()
+            if len(ends) != len(part):
+                other += part  # composition has cut one of these words
+                continue
+            raw, start = ids.tobytes(), 0
+            for word, end in zip(part, ends, strict=True):
+                self.known[word] = raw[start:end]
+                start = end
+        for word, code in zip(other, self.tokenizer.encode_batch(other, add_special_tokens=False), strict=True):
+            self.known[word] = np.array(code.ids, np.uint32).tobytes()
+        for word, (lower, marks) in parts.items():
+            self.known[word] = self.known[lower] + self.known[marks]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         words = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*words).difference(self.known)) if words else []
+        met = set().union(*words)
+        new = list(met.difference(self.known))
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, list(set().union(*words))
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            for word, code in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(code.ids, np.uint32).tobytes()
+            self.known, new = {}, list(met)
+        self._learn(new)
         get, end = self.known.__getitem__, np.array([END_ID], np.uint32).tobytes()
         return [np.frombuffer(b"".join(map(get, w)) + end, np.uint32) for w in words]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """A worker keeps its encoder, and the words it knows, from task to task."""
+    return WordEncoder(tokenizer_json)
+
+
 def pack(pieces: list[Piece], capacity: int = CAPACITY, last: bool = True) -> tuple[list[list[Piece]], list[Piece]]:
     """Sequences of pieces, and the pieces left over unless this is the ``last`` pool.
 
@@ -135,7 +171,7 @@ def pack_documents(documents: DataFrame, tokenizer_json: str, capacity: int = CA
         return columns(frame) if columns else frame
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(source.value)
+        encoder = word_encoder(source.value)
         number = TaskContext.get().partitionId() << 40
         pool, docs, held, seen = [], {}, 0, 0
         for batch in batches:
