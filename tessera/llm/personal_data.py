@@ -97,11 +97,14 @@ def _tagged(spans: list[Span], start: int, length: int) -> np.ndarray:
 
 
 def _examples(text: str) -> Iterator[int]:
-    """Starts of the shorter stretches to learn from, each with a digit or an @ near its middle."""
+    """Starts of the shorter stretches to learn from, each with a digit or an @ somewhere in it.
+
+    The place varies, or the tagger would learn the place instead of the text.
+    """
     end = 0
     for m in EVIDENCE.finditer(text):
         if m.start() >= end:
-            start = max(0, m.start() - EXAMPLE // 3)
+            start = max(0, m.start() - m.start() * 7919 % (EXAMPLE - 8))
             yield start
             end = start + EXAMPLE
 

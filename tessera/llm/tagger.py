@@ -36,11 +36,12 @@ def _lstm(x: np.ndarray, inputs: np.ndarray, recurrent: np.ndarray, keep: bool)
     h = c = np.zeros((len(x), hidden), np.float32)
     states, trace = np.empty((x.shape[1], len(x), hidden), np.float32), []
     for t in range(x.shape[1]):
+        real = (x[:, t] != PAD)[:, None]  # nothing is remembered of padding
         z = inputs[x[:, t]] + h @ recurrent
         gates, g = _sigmoid(z[:, :3 * hidden]), np.tanh(z[:, 3 * hidden:])
         i, f, o = gates[:, :hidden], gates[:, hidden:2 * hidden], gates[:, 2 * hidden:]
         before, last = c, h
-        c = f * c + i * g
+        c = (f * c + i * g) * real
         squashed = np.tanh(c)
         h = o * squashed
         states[t] = h
@@ -55,8 +56,9 @@ def _lstm_gradient(x, trace, up, inputs, recurrent) -> tuple[np.ndarray, np.ndar
     dh = dc = np.zeros_like(up[0])
     for t in range(len(trace) - 1, -1, -1):
         i, f, o, g, before, last, squashed = trace[t]
-        dh = dh + up[t]
-        dc = dc + dh * o * (1 - squashed ** 2)
+        real = (x[:, t] != PAD)[:, None]
+        dh = (dh + up[t]) * real
+        dc = dc * real + dh * o * (1 - squashed ** 2)
         dz = np.concatenate([dc * g * i * (1 - i), dc * before * f * (1 - f), dh * squashed * o * (1 - o),
                              dc * i * (1 - g ** 2)], axis=1)
         d_inputs += one_hot[x[:, t]].T @ dz
