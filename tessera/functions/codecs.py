@@ -1,4 +1,4 @@
-"""Chunk codecs used inside Spark tasks: bytes (endianness), gzip, CRC32C.
+"""Chunk codecs used inside Spark tasks: bytes (endianness), gzip, zstd, CRC32C.
 
 These are small per-chunk helpers called from Arrow-batched UDFs; Spark does
 the partitioning and shuffling around them.
@@ -9,6 +9,7 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import zstandard
 
 # Zarr v3 data type names and the NumPy type codes they decode to.
 DTYPES = {
@@ -37,15 +38,30 @@ def gunzip_exact(payload: bytes) -> bytes | None:
     return out
 
 
-def decode_chunk(payload: bytes | None, gzip: bool, data_type: str, endian: str,
+def unzstd_exact(payload: bytes) -> bytes | None:
+    """Decompress one complete zstd frame; None if truncated or followed by junk."""
+    d = zstandard.ZstdDecompressor().decompressobj()
+    try:
+        out = d.decompress(payload)
+    except zstandard.ZstdError:
+        return None
+    return out if d.eof and not d.unused_data else None
+
+
+# How the bytes of a chunk are unpacked, by the name of its compressor.
+COMPRESSIONS = {"none": bytes, "gzip": gunzip_exact, "zstd": unzstd_exact}
+
+
+def decode_chunk(payload: bytes | None, compression: str, data_type: str, endian: str,
                  n_voxels: int) -> np.ndarray | None:
     """Decode a stored chunk to a flat array, or None if it is not one full chunk."""
-    if payload is None:
+    unpack = COMPRESSIONS.get(compression)
+    if payload is None or unpack is None:
         return None
     dt = numpy_dtype(data_type, endian)
     if dt is None:
         return None
-    raw = gunzip_exact(bytes(payload)) if gzip else bytes(payload)
+    raw = unpack(bytes(payload))
     if raw is None or len(raw) != int(n_voxels) * dt.itemsize:
         return None
     return np.frombuffer(raw, dtype=dt)

@@ -98,7 +98,7 @@ def verify_metadata(spark: SparkSession, root: str) -> DataFrame:
     source ../.., at least one dataset.  Groups with no parsable row fail all."""
     g = tables.group_nodes(spark, root)
     seen = (g.where(F.col("node_path").startswith("labels/"))
-            .select("image_id", F.substring("node_path", 8, 1 << 20).alias("label_name")).distinct())
+            .select("image_id", F.regexp_replace("node_path", "^labels/", "").alias("label_name")).distinct())
     lg = md.label_groups(g)
     j = seen.join(lg, ["image_id", "label_name"], "left")
     checks = F.array(

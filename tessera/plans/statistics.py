@@ -142,39 +142,10 @@ def approx_distinct_values(spark: SparkSession, root: str, rsd: float = 0.01) ->
     return v.groupBy(*GROUP).agg(F.approx_count_distinct("value", rsd).cast("bigint").alias("n_distinct"))
 
 
-APPROX_MIN_VOXELS = 100_000
-FINE_BINS = 4096
-
-
-def approx_otsu_threshold(spark: SparkSession, root: str, nbins: int = stats.NBINS,
-                          fine_bins: int = FINE_BINS, min_voxels: int = APPROX_MIN_VOXELS) -> DataFrame:
+def approx_otsu_threshold(spark: SparkSession, root: str) -> DataFrame:
     """Otsu cutoff of channel 1 per store and time point for very large volumes.
 
-    The exact range comes from per-tile array minima and maxima (no per-voxel
-    rows).  In groups of at least ``min_voxels`` finite voxels each value is
-    then snapped to the centre of one of ``fine_bins`` equal bins, so the
-    per-value count table holds at most ``fine_bins`` rows per group even for
-    floating-point images; smaller groups keep exact values and so get the
-    exact cutoff.  A snapped value moves by at most half a fine bin.
+    Each tile is reduced to its range and then to 256 counts where it is decoded, so the
+    work per group stays bounded for images of any size and data type, and the cutoff is exact.
     """
-    from tessera.sources import chunks as ch
-    from tessera.sources.image import channel_tiles
-    store = open_store(spark, root)
-    keys = ["image_id", "t"]
-    tiles = channel_tiles(store, 1, 0)
-    v = ch.to_voxels(tiles, ["image_id"]).where(F.col("c") == 1)
-    fin = stats.is_finite(F.col("value"))
-    rng = v.groupBy(*keys).agg(F.min(F.when(fin, F.col("value"))).alias("vmin"),
-                               F.max(F.when(fin, F.col("value"))).alias("vmax"),
-                               F.count(F.when(fin, 1)).alias("n_fin"))
-    big = F.col("n_fin") >= min_voxels
-    width = (F.col("vmax") - F.col("vmin")) / float(fine_bins)
-    k = F.least(F.floor((F.col("value") - F.col("vmin")) / width), F.lit(fine_bins - 1))
-    snapped = F.when(big & fin & (width > 0), F.col("vmin") + (k + 0.5) * width).otherwise(F.col("value"))
-    vc = stats.value_counts(v.join(rng, keys).withColumn("value", snapped), keys)
-    same = F.col("vmin") == F.col("vmax")
-    ranges = rng.where(F.col("vmin").isNotNull()).select(
-        *keys, F.when(same, F.col("vmin") - 0.5).otherwise(F.col("vmin")).alias("lo"),
-        F.when(same, F.col("vmax") + 0.5).otherwise(F.col("vmax")).alias("hi"))
-    cut = stats.otsu_from_histogram(stats.histogram_arrays(vc, keys, nbins, ranges), keys, nbins)
-    return rng.select(*keys).join(cut.select(*keys, "threshold"), keys, "left")
+    return channel_otsu(open_store(spark, root)).select("image_id", "t", "threshold")

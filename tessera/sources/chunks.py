@@ -25,34 +25,34 @@ from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, L
 
 from tessera.functions.codecs import crop, decode_chunk
 
-LAYOUT_COLS = ["shape", "chunks", "data_type", "endian", "gzip", "fill_value", "key_separator", "dims"]
+LAYOUT_COLS = ["shape", "chunks", "data_type", "endian", "compression", "fill_value", "key_separator", "dims"]
 
 # Cells generated per block before the shuffle that spreads the blocks.
 CELL_BLOCK = 4096
 
 
 @pandas_udf(BooleanType())
-def _decodes(payload: pd.Series, gzip: pd.Series, data_type: pd.Series, endian: pd.Series,
+def _decodes(payload: pd.Series, compression: pd.Series, data_type: pd.Series, endian: pd.Series,
              n_voxels: pd.Series, check: pd.Series) -> pd.Series:
     out = []
-    for p, g, dt, en, n, ck in zip(payload, gzip, data_type, endian, n_voxels, check):
+    for p, g, dt, en, n, ck in zip(payload, compression, data_type, endian, n_voxels, check):
         if not ck:
             out.append(None)
         else:
-            out.append(decode_chunk(p, bool(g), dt, en, int(n)) is not None)
+            out.append(decode_chunk(p, g, dt, en, int(n)) is not None)
     return pd.Series(out, dtype="object")
 
 
 @pandas_udf(ArrayType(DoubleType()))
-def _decode_tile(payload: pd.Series, gzip: pd.Series, data_type: pd.Series, endian: pd.Series,
+def _decode_tile(payload: pd.Series, compression: pd.Series, data_type: pd.Series, endian: pd.Series,
                  chunks: pd.Series, size: pd.Series, fill: pd.Series) -> pd.Series:
     out = []
-    for p, g, dt, en, ch, sz, fv in zip(payload, gzip, data_type, endian, chunks, size, fill):
+    for p, g, dt, en, ch, sz, fv in zip(payload, compression, data_type, endian, chunks, size, fill):
         n_cell = int(np.prod(sz)) if len(sz) else 1
         if p is None:
             out.append(np.full(n_cell, 0.0 if fv is None else float(fv), dtype=np.float64))
             continue
-        flat = decode_chunk(p, bool(g), dt, en, int(np.prod(ch)) if len(ch) else 1)
+        flat = decode_chunk(p, g, dt, en, int(np.prod(ch)) if len(ch) else 1)
         if flat is None:
             out.append(np.full(n_cell, 0.0 if fv is None else float(fv), dtype=np.float64))
             continue
@@ -64,18 +64,18 @@ _DECODED = StructType([StructField("k", IntegerType()), StructField("data", Arra
 
 
 @pandas_udf(_DECODED)
-def _decode_versions(versions: pd.Series, gzip: pd.Series, data_type: pd.Series, endian: pd.Series,
+def _decode_versions(versions: pd.Series, compression: pd.Series, data_type: pd.Series, endian: pd.Series,
                      chunks: pd.Series, size: pd.Series, fill: pd.Series) -> pd.DataFrame:
     """Per cell: the index of the newest version that decodes to a full chunk
     (-1 if none) and its cropped values; otherwise the fill value."""
     ks, datas = [], []
-    for vs, g, dt, en, ch, sz, fv in zip(versions, gzip, data_type, endian, chunks, size, fill):
+    for vs, g, dt, en, ch, sz, fv in zip(versions, compression, data_type, endian, chunks, size, fill):
         n_cell = int(np.prod(sz)) if len(sz) else 1
         n_full = int(np.prod(ch)) if len(ch) else 1
         k, data = -1, None
         if vs is not None:
             for i, v in enumerate(vs):
-                flat = decode_chunk(v["payload"], bool(g), dt, en, n_full)
+                flat = decode_chunk(v["payload"], g, dt, en, n_full)
                 if flat is not None:
                     k, data = i, crop(flat, ch, sz).astype(np.float64)
                     break
@@ -109,7 +109,7 @@ def check_chunk_rows(chunks: DataFrame, arrays: DataFrame, how: str = "left",
               .when(sep == ".", key.rlike(r"^c(\.[0-9]{1,18})*$"))
               .otherwise(F.lit(False)))
     parts = F.when(F.length(key) > 1,
-                   F.split(F.substring(F.translate(key, ".", "/"), 3, 1 << 20), "/")) \
+                   F.slice(F.split(F.translate(key, ".", "/"), "/"), 2, F.length(key))) \
         .otherwise(F.array().cast("array<string>"))
     idx = F.transform(parts, lambda p: p.cast("bigint"))
     j = j.select("*", F.when(shaped, idx).alias("idx"))
@@ -137,7 +137,7 @@ def annotate_chunk_rows(chunks: DataFrame, arrays: DataFrame, how: str = "left",
     """
     j = check_chunk_rows(chunks, arrays, how, cell_filter)
     base = [c for c in j.columns if c != "pre_reason"]
-    ok = _decodes(F.col("payload"), F.col("gzip"), F.col("data_type"), F.col("endian"),
+    ok = _decodes(F.col("payload"), F.col("compression"), F.col("data_type"), F.col("endian"),
                   _product(F.col("chunks")), F.col("pre_reason").isNull())
     reason = F.coalesce(F.col("pre_reason"), F.when(~ok, F.lit("undecodable")))
     return j.select(*base, reason.alias("reason"))
@@ -227,7 +227,7 @@ def tiles(chunks: DataFrame, arrays: DataFrame, include_unstored: bool = True,
     else:
         t = vers
     t = _origin_size(t)
-    dec = _decode_versions(F.col("versions"), F.col("gzip"), F.col("data_type"), F.col("endian"),
+    dec = _decode_versions(F.col("versions"), F.col("compression"), F.col("data_type"), F.col("endian"),
                            F.col("chunks"), F.col("size"), F.col("fill_value"))
     keep = [c for c in t.columns if c != "versions"]
     t = t.select(*keep, F.col("versions"), dec.alias("_d"))
@@ -244,7 +244,7 @@ def decode_rows(rows: DataFrame) -> DataFrame:
     """Decode rows holding ``idx``, ``payload`` (null for an unstored cell) and
     the array layout into tiles with ``origin``, ``size``, ``stored`` and ``data``."""
     t = _origin_size(rows)
-    data = _decode_tile(F.col("payload"), F.col("gzip"), F.col("data_type"), F.col("endian"),
+    data = _decode_tile(F.col("payload"), F.col("compression"), F.col("data_type"), F.col("endian"),
                         F.col("chunks"), F.col("size"), F.col("fill_value"))
     keep = [c for c in t.columns if c != "payload"]
     return t.select(*keep, F.col("payload").isNotNull().alias("stored"), data.alias("data"))

@@ -143,7 +143,7 @@ def label_groups(group_nodes: DataFrame) -> DataFrame:
     il = F.col("ome").getField("image-label")
     return g.select(
         "image_id", "node_path",
-        F.substring(F.col("node_path"), 8, 1 << 20).alias("label_name"),
+        F.regexp_replace("node_path", "^labels/", "").alias("label_name"),
         F.col("ome.version").alias("ome_version"),
         il.alias("image_label"),
         il.getField("version").alias("label_version"),
@@ -174,7 +174,8 @@ def array_docs(array_nodes: DataFrame) -> DataFrame:
 
     Columns: image_id, array_path, modified_at, node_type, shape, data_type,
     chunks (inner chunk shape), shards (grid shape when sharded), fill_value,
-    codecs (names), key_separator, dimension_names, dims, gzip, endian, valid.
+    codecs (names), key_separator, dimension_names, dims, compression, endian, valid.
+    An array whose chunks are packed in a way that can't be read here is not valid.
     Accepts raw array rows, or rows already parsed by this function.
     """
     if "valid" in array_nodes.columns:
@@ -198,6 +199,7 @@ def array_docs(array_nodes: DataFrame) -> DataFrame:
     sep = F.coalesce(enc.getField("configuration").getField("separator"),
                      F.when(enc.getField("name") == "v2", F.lit(".")).otherwise(F.lit("/")))
     bytes_codec = F.get(F.filter(inner_codecs, lambda c: c.getField("name") == "bytes"), 0)
+    packed = F.filter(_codec_names(inner_codecs), lambda name: name != "bytes")
     out = cur.select(
         "image_id", "array_path", "modified_at",
         F.col("d.node_type").alias("node_type"),
@@ -205,15 +207,17 @@ def array_docs(array_nodes: DataFrame) -> DataFrame:
         F.col("d.data_type").alias("data_type"),
         inner.alias("chunks"),
         F.when(shard_codec.isNotNull(), grid_shape).alias("shards"),
-        F.col("d.fill_value").cast("double").alias("fill_value"),
+        F.when(F.col("d.fill_value") == "true", 1.0).when(F.col("d.fill_value") == "false", 0.0)
+         .otherwise(F.col("d.fill_value").try_cast("double")).alias("fill_value"),
         _codec_names(codecs).alias("codecs"),
         sep.alias("key_separator"),
         F.col("d.dimension_names").alias("dimension_names"),
-        F.exists(inner_codecs, lambda c: c.getField("name") == "gzip").alias("gzip"),
+        F.when(F.size(packed) == 0, "none")
+         .when((F.size(packed) == 1) & F.get(packed, 0).isin("gzip", "zstd"), F.get(packed, 0)).alias("compression"),
         F.coalesce(bytes_codec.getField("configuration").getField("endian"), F.lit("little")).alias("endian"),
     )
     valid = ((F.col("node_type") == "array") & F.col("shape").isNotNull() & F.col("data_type").isNotNull()
-             & F.col("chunks").isNotNull() & F.col("codecs").isNotNull()
+             & F.col("chunks").isNotNull() & F.col("codecs").isNotNull() & F.col("compression").isNotNull()
              & (F.size("chunks") == F.size("shape")))
     dims = F.coalesce(
         F.col("dimension_names"),
