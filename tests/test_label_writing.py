@@ -6,6 +6,7 @@ import json
 from pathlib import Path
 
 import numpy as np
+import pytest
 import zstandard
 from tiny_store import array_doc, chunk_rows, image_group, write_tables
 
@@ -68,3 +69,38 @@ def test_one_method_of_otsu_at_every_size(spark, tmp_path):
     _store(tmp_path / "s")
     exact = {r["t"]: r["threshold"] for r in statistics.otsu_threshold(spark, str(tmp_path / "s")).collect() if r["c"] == 1}
     assert {r["t"]: r["threshold"] for r in statistics.approx_otsu_threshold(spark, str(tmp_path / "s")).collect()} == exact
+
+
+@pytest.mark.parametrize("method", ["nearest", "label_aware"])
+def test_levels_across_uneven_chunks(spark, tmp_path, method):
+    """Chunks of 5 x 3 voxels: blocks of the coarser levels lie across their edges."""
+    draw = np.random.default_rng(5)
+    data = draw.integers(0, 900, (3, 2, 3, 13, 11)).astype(np.uint16)
+    doc = array_doc(data.shape, (2, 2, 2, 5, 3), dims="tczyx")
+    folder = tmp_path / "s"
+    folder.mkdir()
+    write_tables(folder, [("a/b", "", image_group("x", ["0"], "tczyx", scale0=(1.0,) * 5), 0)],
+                 [("a/b", "0", doc, 0)], chunk_rows("a/b", "0", data, doc))
+    store, out = open_store(spark, str(folder)), new_work_dir(spark, "uneven")
+    plan = labelling.default_plan(store, threshold=400.0, depth=3, method=method)
+    result = labelling.run_labelling(store, plan, out, need_otsu=False)
+    mask = (data[:, 1] > 400).astype(int)
+    report = {(r["level"], r["t"]): (r["threshold"], r["foreground"], r["total"])
+              for r in labelling.report(spark, result["manifest"]).collect()}
+    for level in range(3):
+        step = 1 << level
+        want = mask[..., ::step, ::step].copy()
+        if method == "label_aware":
+            for at in np.ndindex(want.shape):
+                block = mask[at[:2]][at[2] * step:(at[2] + 1) * step, at[3] * step:(at[3] + 1) * step]
+                want[at] = 2 * block.sum() > block.size
+        got = np.zeros_like(want)
+        folder = Path(out.removeprefix("file:")) / "a/b/labels/threshold" / str(level)
+        for file in (f for f in folder.glob("c/**/*") if f.is_file()):
+            t, _, z, y, x = (int(i) * n for i, n in zip(file.relative_to(folder / "c").parts, (2, 1, 2, 5, 3)))
+            chunk = np.frombuffer(file.read_bytes(), np.int8).reshape(2, 2, 2, 5, 3)[:, 0]
+            place = got[t:t + 2, z:z + 2, y:y + 5, x:x + 3]
+            place[...] = chunk[tuple(map(slice, place.shape))]
+        np.testing.assert_array_equal(got, want)
+        for t in range(3):
+            assert report[level, t] == (400.0, want[t].sum(), want[t].size)
