@@ -1,8 +1,8 @@
 """Web archives: WARC records in Zstandard files with a shared dictionary.
 
-A file starts with a skippable frame that holds the dictionary, trained on at most
-``SAMPLE_RECORDS`` pages; each record is one frame.  Spark's text writer and binary reader move the bytes, so archives can lie on any
-file system that Spark reaches.
+A file starts with a skippable frame that holds the dictionary, trained on about
+``SAMPLE_RECORDS`` pages; each record is one frame.  Spark's text writer and binary
+reader move the bytes, so archives can lie on any file system that Spark reaches.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.common import hash_share
+
 DICTIONARY_MAGIC = 0x184D2A5D
 SKIPPABLE = range(0x184D2A50, 0x184D2A60)
 # An empty skippable frame: the text writer puts it after every record, and readers pass over it.
@@ -129,9 +131,13 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     keyed = (pages.select("page_id", "url", body.alias("payload"))
              .withColumn("sha", F.sha1("payload")).withColumn("size", F.octet_length("payload").cast("long")))
     latest = keyed.groupBy("sha", "size").agg(F.max("page_id").alias("latest"))
-    sample = keyed.orderBy(F.xxhash64("page_id", "sha")).limit(SAMPLE_RECORDS).collect()
+    n, total = keyed.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.col("size") + 500), F.lit(0))).first()
+    # Chosen by a hash and cut before they leave the tasks; the limit binds only where rows repeat.
+    sample = (keyed.where(hash_share(F.lit("dictionary"), "page_id", "sha") < SAMPLE_RECORDS / max(n, 1))
+              .select("page_id", "url", F.substring("payload", 1, 16384).alias("payload"), "size")
+              .limit(2 * SAMPLE_RECORDS).collect())
     shared = pages.sparkSession.sparkContext.broadcast(
-        train_dictionary([record(r["page_id"], r["url"], bytes(r["payload"][:16384]), r["size"], "", None) for r in sample]))
+        train_dictionary([record(r["page_id"], r["url"], bytes(r["payload"]), r["size"], "", None) for r in sample]))
 
     def rows(batch: pd.DataFrame) -> Iterator[tuple]:
         for r in batch.itertuples(index=False):
@@ -159,7 +165,6 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     framed = keyed.mapInPandas(responses, "page_id long, url string, sha string, size long, frame binary")
     ready = (framed.join(latest, ["sha", "size"]).withColumn("refers_to", refers.cast("string"))
              .withColumn("frame", F.when(F.col("refers_to").isNull(), F.col("frame"))))
-    total = keyed.agg(F.sum(F.col("size") + 500)).first()[0] or 0
     (ready.select("page_id", "url", "sha", "size", "refers_to", "frame")
      .repartition(-(-total // ARCHIVE_BYTES) or 1).mapInPandas(archive, "frame binary")
      .select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).text(path))
