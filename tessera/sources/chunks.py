@@ -206,7 +206,8 @@ def chunk_versions(chunks: DataFrame, arrays: DataFrame, cell_filter: Column | N
 
 
 def tiles(chunks: DataFrame, arrays: DataFrame, include_unstored: bool = True,
-          cell_filter: Column | None = None, group_keys: list[str] | None = None) -> DataFrame:
+          cell_filter: Column | None = None, group_keys: list[str] | None = None,
+          beside: tuple[Column, DataFrame] | None = None) -> DataFrame:
     """Decoded tiles of the given arrays.
 
     One row per grid cell (or per stored cell with ``include_unstored=False``):
@@ -215,6 +216,9 @@ def tiles(chunks: DataFrame, arrays: DataFrame, include_unstored: bool = True,
     the version used, and ``data`` (cropped values in C order, as doubles;
     unstored cells hold the fill value).  Each cell is decoded once: its
     newest upload that decodes to a full chunk is used.
+
+    ``beside`` is a cell's key and a table by (image_id, cell): its columns are
+    added before the decoding, and cells that it lacks are not decoded.
     """
     gk = list(group_keys or [])
     vers = chunk_versions(chunks, arrays, cell_filter, gk)
@@ -226,6 +230,8 @@ def tiles(chunks: DataFrame, arrays: DataFrame, include_unstored: bool = True,
                        ["image_id", "array_path", *gk, "idx"], "left")
     else:
         t = vers
+    if beside is not None:
+        t = t.withColumn("cell", beside[0]).join(beside[1], ["image_id", "cell"])
     t = _origin_size(t)
     dec = _decode_versions(F.col("versions"), F.col("compression"), F.col("data_type"), F.col("endian"),
                            F.col("chunks"), F.col("size"), F.col("fill_value"))
