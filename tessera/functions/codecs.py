@@ -77,14 +77,22 @@ def crop(flat: np.ndarray, chunk_shape, size) -> np.ndarray:
     return np.ascontiguousarray(block[tuple(slice(0, s) for s in size)]).reshape(-1)
 
 
-def encode_chunk(values: np.ndarray, data_type: str, gzip: bool, level: int = 1) -> bytes:
-    """Encode a full chunk (C order) as little-endian bytes, optionally gzipped."""
+def pack(raw: bytes, compression: str, level: int = 1) -> bytes:
+    """Compress bytes with one of ``COMPRESSIONS``."""
+    if compression == "zstd":
+        return zstandard.ZstdCompressor(level=level).compress(raw)
+    if compression == "gzip":
+        deflate = zlib.compressobj(level, zlib.DEFLATED, 31)
+        return deflate.compress(raw) + deflate.flush()
+    if compression != "none":
+        raise ValueError(f"unknown compression {compression!r}")
+    return raw
+
+
+def encode_chunk(values: np.ndarray, data_type: str, compression: str = "none") -> bytes:
+    """Encode a full chunk (C order) as little-endian bytes, compressed as named."""
     dt = numpy_dtype(data_type, "little")
-    raw = np.ascontiguousarray(values, dtype=dt).tobytes()
-    if not gzip:
-        return raw
-    co = zlib.compressobj(level, zlib.DEFLATED, 31)
-    return co.compress(raw) + co.flush()
+    return pack(np.ascontiguousarray(values, dtype=dt).tobytes(), compression)
 
 
 # CRC32C (Castagnoli), reflected polynomial; the lookup table is generated from it.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import geometry as geo
+from tessera.session import new_work_dir
 from tessera.sources import metadata as md
 from tessera.sources import tables
 from tessera.sources.image import Store, open_store
@@ -139,9 +140,9 @@ def metadata_quarantine(spark: SparkSession, root: str) -> DataFrame:
                       F.coalesce(F.col("latest_ok") > F.col("modified_at"), F.lit(False)).alias("superseded"))
 
 
-def ingest_store_metadata(spark: SparkSession, root: str) -> DataFrame:
-    """Current version of every node as one typed catalog row."""
-    return store_catalog(tables.group_nodes(spark, root), tables.array_nodes(spark, root))
+def ingest_store_metadata(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the typed catalog tables and return one row for the current version of every node."""
+    return spark.read.parquet(write_store_catalog(spark, root, out or new_work_dir(spark, "catalog"))["nodes"])
 
 
 def store_catalog(g: DataFrame, a: DataFrame) -> DataFrame:
@@ -183,7 +184,7 @@ def write_store_catalog(spark: SparkSession, root: str, out: str) -> dict[str, s
         "axes": md.axes(g),
         "layouts": scan_layouts(spark, root),
         "registry": md.registry_entries(g),
-        "nodes": ingest_store_metadata(spark, root),
+        "nodes": store_catalog(g, a),
         "quarantine": metadata_quarantine(spark, root),
     }
     paths = {}

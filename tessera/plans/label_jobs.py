@@ -13,14 +13,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.codecs import COMPRESSIONS, pack
 from tessera.operators import geometry as geo
 from tessera.operators import labelling as lab
 from tessera.plans.labels import validated_requests
-from tessera.session import new_work_dir
+from tessera.session import materialize, new_work_dir
 from tessera.sinks import zarr_store as zs
 from tessera.sources import chunks as ch
 from tessera.sources import metadata as md
-from tessera.sources.image import Store, open_store
+from tessera.sources.image import Store, channel_arrays, label_counts, open_store
 
 SHARD_FACTORS = dict(geo.DEFAULT_SHARD_FACTORS)
 REPORT_COLS = ["image_id", "label_name", "level", "t", "threshold", "foreground", "total"]
@@ -29,7 +30,7 @@ REPORT_COLS = ["image_id", "label_name", "level", "t", "threshold", "foreground"
 def label_store(spark: SparkSession, root: str, out: str | None = None, label_name: str = "threshold",
                 channel: int = 1, threshold: float | None = None, scale_path: str | None = None,
                 depth: int | None = None, factors: dict[str, int] | None = None, method: str = "nearest",
-                layout: str = "num", gzip: bool = False, run_id: str | None = None) -> dict:
+                layout: str = "num", compression: str = "none", run_id: str | None = None, no_shard: bool = False) -> dict:
     """Threshold ``channel`` of every store and write a registered label pyramid.
 
     Returns the job's output paths plus ``out`` (the written collection).
@@ -38,8 +39,8 @@ def label_store(spark: SparkSession, root: str, out: str | None = None, label_na
         raise ValueError(f"invalid label name {label_name!r}")
     store = open_store(spark, root)
     out = out or new_work_dir(spark, "labels")
-    plan = lab.default_plan(store, label_name, channel, threshold, scale_path, depth, factors, method, layout)
-    res = lab.run_labelling(store, plan, out, gzip=gzip, need_otsu=threshold is None, run_id=run_id)
+    plan = lab.default_plan(store, label_name, channel, threshold, scale_path, depth, factors, method, layout, no_shard)
+    res = lab.run_labelling(store, plan, out, compression=compression, need_otsu=threshold is None, run_id=run_id)
     res["out"] = out
     return res
 
@@ -50,8 +51,8 @@ def _report(spark: SparkSession, res: dict) -> DataFrame:
 
 def threshold_to_labels(spark: SparkSession, root: str) -> DataFrame:
     """Whole job: Otsu-threshold channel 1 of every store's first level and
-    write a registered binary label pyramid named threshold, with the chunk
-    grid of the source levels.  One report row per store, level and t."""
+    write a registered binary label pyramid named threshold, with the chunks
+    and shards of the source levels.  One report row per store, level and t."""
     return _report(spark, label_store(spark, root))
 
 
@@ -62,7 +63,7 @@ def threshold_to_labels_sharded(spark: SparkSession, root: str) -> DataFrame:
 
 def threshold_to_labels_unsharded(spark: SparkSession, root: str) -> DataFrame:
     """As threshold_to_labels, writing one object per label chunk."""
-    return _report(spark, label_store(spark, root, factors=None))
+    return _report(spark, label_store(spark, root, no_shard=True))
 
 
 def threshold_to_labels_label_aware(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +84,7 @@ def resume_labelling(spark: SparkSession, root: str, out: str, **options) -> Dat
 
 def write_unsharded(spark: SparkSession, root: str) -> DataFrame:
     """Write the label levels as one object per chunk; manifest per object."""
-    res = label_store(spark, root, factors=None)
+    res = label_store(spark, root, no_shard=True)
     m = spark.read.parquet(res["manifest"])
     return m.select("image_id", F.col("level").cast("int").alias("level"), F.col("idx").alias("chunk"), "key")
 
@@ -129,6 +130,60 @@ def replace_label(spark: SparkSession, root: str, label_name: str = "threshold",
                                         "origin")
 
 
+def label_like_source(store: Store, out: str | None = None) -> DataFrame:
+    """Otsu-threshold channel 1 and write labels with the chunks and shards of their source, zstd-compressed.
+
+    One row per store and label level: its shapes, shards with foreground and foreground voxels.
+    """
+    out = out or new_work_dir(store.spark, "labels")
+    plan = lab.default_plan(store)
+    res = lab.run_labelling(store, plan, out, compression="zstd")
+    accepted, _ = lab.resolve_plan(store, plan)
+    levels = lab.job_documents(store, accepted, out, res["run_id"]).select("image_id", F.inline("levels"))
+    marked = F.aggregate("fgs", F.lit(0).cast("bigint"), lambda total, n: total + n)
+    written = (store.spark.read.parquet(res["manifest"]).select("image_id", "level", marked.alias("marked"))
+               .groupBy("image_id", "level").agg(F.count_if(F.col("marked") > 0).alias("filled_shards"),
+                                                 F.sum("marked").alias("foreground")))
+    return (levels.join(written, ["image_id", "level"], "left").fillna(0, ["filled_shards", "foreground"])
+            .select("image_id", "level", F.col("lshape").alias("shape"), F.col("lchunks").alias("chunks"),
+                    F.col("lshards").alias("shards"), "filled_shards", "foreground"))
+
+
+def refresh_outdated_labels(spark: SparkSession, root: str, out: str | None = None,
+                            label_name: str = "threshold") -> DataFrame:
+    """Write those labels anew whose source pixels in channel 1 changed after the label was written.
+
+    Labels that an earlier run wrote to ``out`` count as the current ones, so a second run
+    changes nothing.  One row per store and time point, with the foreground before and after.
+    """
+    store = open_store(spark, root)
+    if out is not None:
+        written = Store.from_folder(spark, out)
+        store = Store.from_frames(spark, *(ours.select(theirs.columns).unionByName(theirs) for ours, theirs in (
+            (store.group_nodes, written.group_nodes), (store.array_nodes, written.array_nodes),
+            (store.chunks, written.chunks))), root)
+    labelled = md.group_docs(store.docs).where(F.col("node_path") == f"labels/{label_name}").select(
+        "image_id", F.col("modified_at").alias("labelled_at"))
+    arrays = materialize(channel_arrays(store, 1, 0).join(labelled, "image_id"))
+    # Only uploads after the label are decoded: if one is good, the current chunk is newer than the label.
+    newer = ch.axis_cell_filter("c", 1) & (F.col("written_at") > F.col("labelled_at"))
+    changed = materialize(ch.current_chunks(store.chunks, arrays, newer).groupBy("image_id")
+                          .agg(F.count(F.lit(1)).alias("changed_chunks")))
+    plan = lab.default_plan(store, label_name).join(changed, "image_id", "left_semi")
+    res = lab.run_labelling(store, plan, out or new_work_dir(spark, "labels"))
+    keys = ["image_id", "t"]
+    after = lab.report(spark, res["manifest"]).where("level = 0").select(*keys, "threshold", F.col("foreground").alias("after"))
+    before = (label_counts(store, label_name, 0).where("value <> 0").groupBy(*keys).agg(F.sum("n").alias("before")))
+    t = F.array_position("dims", "t").cast("int")
+    n_t = F.when(t > 0, F.element_at("shape", F.greatest(t, F.lit(1)))).otherwise(1).cast("int")
+    rows = (arrays.select("image_id", F.explode(F.sequence(F.lit(0), n_t - 1)).alias("t")).join(changed, "image_id", "left")
+            .join(before, keys, "left").join(after, keys, "left").fillna(0, ["changed_chunks", "before"]))
+    refreshed = F.col("changed_chunks") > 0
+    return rows.select(*keys, "changed_chunks", refreshed.alias("refreshed"), "threshold",
+                       F.col("before").alias("foreground_before"),
+                       F.when(refreshed, F.col("after")).otherwise(F.col("before")).alias("foreground_after"))
+
+
 def request_plan(store: Store) -> tuple[DataFrame, DataFrame]:
     """(plan, requests): a labelling plan with one row per current valid request."""
     v = validated_requests(store)
@@ -141,7 +196,7 @@ def request_plan(store: Store) -> tuple[DataFrame, DataFrame]:
     layout = F.when(F.col("layout").isin("num", "s", "dirs"), F.col("layout")).otherwise("num")
     plan = done.select("image_id", "label_name", F.col("channel").cast("int").alias("channel"),
                        F.col("threshold").cast("double").alias("fixed"), "scale_path",
-                       F.col("levels").cast("int").alias("depth"), factors.alias("factors"),
+                       F.col("levels").cast("int").alias("depth"), factors.alias("factors"), "no_shard",
                        method.alias("method"), layout.alias("layout"), "request_id")
     return plan, v
 
@@ -179,10 +234,10 @@ CONVERT_SCHEMA = "image_id string, level int, shard array<bigint>, n_chunks int"
 
 
 def convert_to_sharded(spark: SparkSession, root: str, out: str | None = None,
-                       factors: dict[str, int] | None = None) -> DataFrame:
+                       factors: dict[str, int] | None = None, compression: str | None = None) -> DataFrame:
     """Rewrite every image level as a sharded array with unchanged pixels.
 
-    Stored chunk bytes are moved into shard files as they are (same codecs),
+    Stored chunk bytes are moved into shard files as they are, or packed anew if a ``compression`` is named,
     grouped per shard on executors; new array documents and the image group
     are written beside them.  The input is left untouched.  Pixels are then
     read back from the new files and compared by a per-level checksum.
@@ -202,16 +257,19 @@ def convert_to_sharded(spark: SparkSession, root: str, out: str | None = None,
         "shard", F.zip_with("idx", "per_shard", lambda i, f: F.floor(i / f).cast("bigint")))
     g = cur.groupBy("image_id", "level", "array_path", "shard").agg(
         F.first("per_shard").alias("per_shard"), F.first("node_json").alias("node_json"),
-        F.collect_list(F.struct("idx", "payload")).alias("parts"))
+        F.first("compression").alias("packed"), F.collect_list(F.struct("idx", "payload")).alias("parts"))
     base = out.rstrip("/")
 
+    def repacked(payload: bytes, packed: str) -> bytes:
+        return bytes(payload) if compression in (None, packed) else pack(COMPRESSIONS[packed](bytes(payload)), compression)
+
     def write(batches):
         for pdf in batches:
             rows = []
             for r in pdf.itertuples(index=False):
                 per = [int(p) for p in r.per_shard]
                 shard = [int(s) for s in r.shard]
-                pieces = {tuple(int(i) - s * p for i, s, p in zip(part["idx"], shard, per)): bytes(part["payload"])
+                pieces = {tuple(int(i) - s * p for i, s, p in zip(part["idx"], shard, per)): repacked(part["payload"], r.packed)
                           for part in r.parts}
                 zs.write_bytes_atomic(f"{base}/{r.image_id}/{r.array_path}/{zs.chunk_key(shard)}",
                                       zs.shard_bytes(pieces, per))
@@ -231,6 +289,8 @@ def convert_to_sharded(spark: SparkSession, root: str, out: str | None = None,
             for r in pdf.itertuples(index=False):
                 d = json.loads(r.node_json)
                 inner = d.get("codecs", [])
+                if compression is not None:
+                    inner = [c for c in inner if c["name"] not in COMPRESSIONS] + zs.compressor(compression)
                 d["chunk_grid"] = {"name": "regular", "configuration": {
                     "chunk_shape": [int(c) * int(f) for c, f in zip(r.chunks, r.per_shard)]}}
                 d["codecs"] = [{"name": "sharding_indexed", "configuration": {
@@ -260,8 +320,10 @@ def convert_to_sharded(spark: SparkSession, root: str, out: str | None = None,
     after = checksums(Store.from_folder(spark, base)).withColumnRenamed("h", "h2").withColumnRenamed("k", "k2")
     m = spark.read.parquet(manifest_path).groupBy("image_id", "level").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_shards"), F.sum("n_chunks").cast("bigint").alias("n_chunks"))
-    j = m.join(before, ["image_id", "level"], "left").join(after, ["image_id", "level"], "left")
-    eq = F.coalesce((F.col("h") == F.col("h2")) & (F.col("k") == F.col("k2")), F.lit(False))
+    j = (arr.select("image_id", "level").join(m, ["image_id", "level"], "left").fillna(0, ["n_shards", "n_chunks"])
+         .join(before, ["image_id", "level"], "left").join(after, ["image_id", "level"], "left"))
+    # A level without stored chunks has no checksum on either side.
+    eq = F.col("h").eqNullSafe(F.col("h2")) & F.col("k").eqNullSafe(F.col("k2"))
     return j.select("image_id", F.col("level").cast("int").alias("level"), "n_shards", "n_chunks",
                     eq.alias("checksum_equal"))
 
@@ -271,7 +333,7 @@ def convert_to_sharded(spark: SparkSession, root: str, out: str | None = None,
 VARIANTS = {
     "threshold_to_labels": {},
     "threshold_to_labels_sharded": {"factors": SHARD_FACTORS},
-    "threshold_to_labels_unsharded": {"factors": None},
+    "threshold_to_labels_unsharded": {"no_shard": True},
     "threshold_to_labels_label_aware": {"method": "label_aware", "layout": "dirs"},
 }
 

@@ -13,17 +13,23 @@ from pyspark.sql import functions as F
 
 from tessera.operators import stats, tile_stats
 from tessera.operators.components import connected_components as label_components
+from tessera.plans.chunk_audit import chunk_quarantine
+from tessera.session import write_aside
 from tessera.sources import chunks as ch
 from tessera.sources import metadata as md
 from tessera.sources import tables
 from tessera.sources.image import (open_store, Store, channel_arrays, channel_counts, channel_tiles, channel_voxels,
-                                   image_arrays, image_tiles, image_voxels, label_arrays, label_voxels)
+                                   image_arrays, image_tiles, image_voxels, label_voxels, rejected_channel_stores)
 
 DEFAULT_CUTOFF = 300.0
 
 
 def scan_image(spark: SparkSession, root: str) -> DataFrame:
-    """Every image level read into tiles (stored or not): origin, size and data."""
+    """Every image level read into tiles (stored or not): origin, size and data.
+
+    Chunk rows that can't be used are listed in the work folder.
+    """
+    write_aside(chunk_quarantine(spark, root), "unusable-chunks")
     t = image_tiles(open_store(spark, root), level=None)
     return t.select("image_id", F.col("level").cast("int").alias("level"), "origin", "size", "data")
 
@@ -42,19 +48,21 @@ def tiles_to_voxels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_channel(spark: SparkSession, root: str, channel: int = 1) -> DataFrame:
-    """Voxels of one channel (by the axis named c) of each store's first level."""
+    """Voxels of one channel (by the axis named c) of each store's first level.
+
+    Stores that lack it are listed in the work folder, with the reason.
+    """
+    write_aside(rejected_channel_stores(open_store(spark, root), channel, 0), "stores-without-channel")
     v = channel_voxels(open_store(spark, root), channel, 0)
     return v.select("image_id", "t", "c", "z", "y", "x", "value")
 
 
-def rejected_for_channel(spark: SparkSession, root: str, channel: int = 1) -> DataFrame:
-    """Stores that cannot supply the channel, with the reason."""
-    from tessera.sources.image import rejected_channel_stores
-    return rejected_channel_stores(open_store(spark, root), channel, 0)
-
-
 def select_level(spark: SparkSession, root: str, path: str = "0") -> DataFrame:
-    """Voxels of the level whose dataset path equals ``path`` exactly."""
+    """Voxels of the level whose dataset path equals ``path`` exactly.
+
+    Stores without such a level are listed in the work folder.
+    """
+    write_aside(stores_lacking_path(spark, root, path), "stores-without-level")
     store = open_store(spark, root)
     a = image_arrays(store, None).where(F.col("path") == path).drop("axis_names")
     v = ch.to_voxels(ch.tiles(store.chunks, a), ["image_id"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import logging
 import tempfile
 import uuid
 import zipfile
@@ -78,6 +79,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def write_aside(rows, purpose: str) -> str:
+    """Write the rows that a job leaves out under a fresh work folder; logs and returns the path."""
+    path = f"{new_work_dir(rows.sparkSession, purpose)}/rows"
+    rows.write.parquet(path)
+    logging.getLogger(__name__).info("%s: %s", purpose, path)
+    return path
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can use the path."""
     if path.startswith("file://"):

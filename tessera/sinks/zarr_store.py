@@ -21,11 +21,10 @@ import os
 import uuid
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tessera.functions.codecs import crc32c, encode_chunk
+from tessera.functions.codecs import crc32c
 from tessera.session import local_path
 
 LABEL_COLOR = [255, 0, 0, 128]   # RGBA of label value 1 in a binary label
@@ -43,10 +42,6 @@ def level_path_expr(level: Column, layout: str, name: str) -> Column:
     raise ValueError(f"unknown layout {layout!r}")
 
 
-def level_path(level: int, layout: str, name: str) -> str:
-    return {"num": f"{level}", "s": f"s{level}", "dirs": f"scale{level}/{name}"}[layout]
-
-
 def label_group_doc(axes: Column, levels: Column, name: str) -> Column:
     """JSON text of a binary label group; ``levels`` is an array of
     struct(level, path, lscale) sorted by level.  Absent units are omitted."""
@@ -67,11 +62,15 @@ def label_group_doc(axes: Column, levels: Column, name: str) -> Column:
                               F.struct(ome.alias("ome")).alias("attributes")))
 
 
-def array_doc(shape, chunks, dims, shards=None, data_type="int8", gzip=False) -> dict:
+def compressor(compression: str) -> list[dict]:
+    """The codec entry of a compression; none for uncompressed chunks."""
+    options = {"level": 1} | ({"checksum": False} if compression == "zstd" else {})
+    return [] if compression == "none" else [{"name": compression, "configuration": options}]
+
+
+def array_doc(shape, chunks, dims, shards=None, data_type="int8", compression="none") -> dict:
     """Zarr v3 array document for an int8 label level (fill 0)."""
-    inner = [{"name": "bytes", "configuration": {"endian": "little"}}]
-    if gzip:
-        inner.append({"name": "gzip", "configuration": {"level": 1}})
+    inner = [{"name": "bytes", "configuration": {"endian": "little"}}, *compressor(compression)]
     doc = {"zarr_format": 3, "node_type": "array", "shape": [int(s) for s in shape], "data_type": data_type,
            "chunk_key_encoding": {"name": "default", "configuration": {"separator": "/"}},
            "fill_value": 0, "attributes": {}, "dimension_names": list(dims)}
@@ -101,6 +100,16 @@ def write_json_atomic(path: str, doc: dict) -> None:
     write_bytes_atomic(path, json.dumps(doc, indent=2).encode("utf-8"))
 
 
+def with_labels(registry: dict | str | None, names: list[str]) -> dict:
+    """A store's label registry with the names appended that it lacks; its other keys stay."""
+    doc = json.loads(registry) if isinstance(registry, str) else registry or {"zarr_format": 3, "node_type": "group"}
+    ome = doc.setdefault("attributes", {}).setdefault("ome", {})
+    known = [n for n in ome.get("labels") or [] if n is not None]
+    ome["labels"] = known + [n for n in names if n not in known]
+    ome.setdefault("version", OME_VERSION)
+    return doc
+
+
 def read_json(path: str) -> dict | None:
     try:
         with open(local_path(path), "rb") as fh:
@@ -137,61 +146,3 @@ def read_shard_index(blob: bytes, n_slots: int) -> np.ndarray:
     if crc32c(idx_bytes) != crc:
         raise ValueError("shard index checksum mismatch")
     return np.frombuffer(idx_bytes, dtype="<u8").reshape(n_slots, 2)
-
-
-# --------------------------------------------------------------------------- tile writers
-
-TILE_SCHEMA = "image_id string, level int, idx array<bigint>, key string, n_chunks int, nbytes bigint"
-
-
-def _chunk_block(values: pd.Series, offsets: pd.Series, chunk_shape) -> np.ndarray:
-    block = np.zeros(int(np.prod(chunk_shape)), dtype=np.int8)
-    block[np.asarray(offsets, dtype=np.int64)] = np.asarray(values, dtype=np.int8)
-    return block
-
-
-def write_chunk_objects(vox: DataFrame, base: str, gzip: bool = False) -> DataFrame:
-    """Write one object per chunk of label voxels.
-
-    ``vox`` has image_id, level, array_dir (folder of the array under the
-    collection), chunks (chunk shape), idx (chunk index) and off (flat C-order
-    offset inside the full chunk) and value.  Grouping is by chunk, so a task
-    holds at most one chunk.  Returns one manifest row per written object.
-    """
-    def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        r0 = pdf.iloc[0]
-        block = _chunk_block(pdf["value"], pdf["off"], r0["chunks"])
-        key = chunk_key(r0["idx"])
-        data = encode_chunk(block, "int8", gzip)
-        write_bytes_atomic(f"{base}/{r0['array_dir']}/{key}", data)
-        return pd.DataFrame({"image_id": [r0["image_id"]], "level": [int(r0["level"])],
-                             "idx": [list(int(i) for i in r0["idx"])], "key": [key], "n_chunks": [1],
-                             "nbytes": [len(data)]})
-    return (vox.groupBy("image_id", "level", "array_dir", "idx")
-            .applyInPandas(write_group, TILE_SCHEMA))
-
-
-def write_shard_objects(vox: DataFrame, base: str, gzip: bool = False) -> DataFrame:
-    """Write one file per shard of label voxels (index at the end, CRC32C).
-
-    ``vox`` additionally has ``shard`` (shard index) and ``per_shard``
-    (chunks per shard along each axis).  A task holds one shard.
-    """
-    def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        r0 = pdf.iloc[0]
-        chunk_shape = [int(c) for c in r0["chunks"]]
-        per = [int(p) for p in r0["per_shard"]]
-        shard = np.array([int(s) for s in r0["shard"]])
-        pieces = {}
-        for idx, part in pdf.groupby(pdf["idx"].map(lambda a: tuple(int(i) for i in a))):
-            block = _chunk_block(part["value"], part["off"], chunk_shape)
-            local = tuple(int(i) - int(s) * p for i, s, p in zip(idx, shard, per))
-            pieces[local] = encode_chunk(block, "int8", gzip)
-        blob = shard_bytes(pieces, per)
-        key = chunk_key(shard)
-        write_bytes_atomic(f"{base}/{r0['array_dir']}/{key}", blob)
-        return pd.DataFrame({"image_id": [r0["image_id"]], "level": [int(r0["level"])],
-                             "idx": [list(int(i) for i in shard)], "key": [key], "n_chunks": [len(pieces)],
-                             "nbytes": [len(blob)]})
-    return (vox.groupBy("image_id", "level", "array_dir", "shard")
-            .applyInPandas(write_group, TILE_SCHEMA))

@@ -261,11 +261,11 @@ AXES = ("t", "c", "z", "y", "x")
 
 def axis_cell_filter(axis: str, index) -> Column:
     """Cells whose extent along the named axis contains ``index`` (an int or a
-    per-row column)."""
+    per-row column); an array without that axis has index 0 only."""
     pos = F.array_position(F.col("dims"), axis).cast("int")
     ix = index if isinstance(index, Column) else F.lit(int(index))
-    return (pos > 0) & (F.element_at("idx", F.greatest(pos, F.lit(1)))
-                        == F.floor(ix / F.element_at("chunks", F.greatest(pos, F.lit(1)))))
+    inside = F.element_at("idx", F.greatest(pos, F.lit(1))) == F.floor(ix / F.element_at("chunks", F.greatest(pos, F.lit(1))))
+    return F.when(pos > 0, inside).otherwise(ix == 0)
 
 
 def with_axis_frames(tiles_df: DataFrame) -> DataFrame:

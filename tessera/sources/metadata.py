@@ -79,7 +79,8 @@ def group_docs(group_nodes: DataFrame) -> DataFrame:
     return (cur.withColumn("doc", doc)
             .select("image_id", "node_path", "modified_at", kind.alias("kind"),
                     F.col("doc.node_type").alias("node_type"),
-                    F.col("doc.attributes.ome").alias("ome")))
+                    F.col("doc.attributes.ome").alias("ome"),
+                    F.when(F.col("node_path") == "labels", F.col("attrs_json")).alias("registry_json")))
 
 
 def _first_multiscale(ome: Column) -> Column:

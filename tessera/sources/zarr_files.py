@@ -61,13 +61,12 @@ def read_collection(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     roots = roots_a.unionByName(roots_b).distinct()
 
     def attach(df: DataFrame, path_col: str) -> DataFrame:
+        """The store of each row: the longest root that leads its path.  File contents take no part in the search."""
         segs = F.split(F.col(path_col), "/")
         pref = F.transform(F.sequence(F.lit(0), F.size(segs)),
                            lambda k: F.array_join(F.slice(segs, 1, k), "/"))
-        cand = df.withColumn("_root", F.explode(pref)).join(roots, F.col("_root") == F.col("root"))
-        best = cand.withColumn("_len", F.length("root"))
-        keep = [c for c in df.columns]
-        agg = best.groupBy(*keep).agg(F.max(F.struct("_len", "root")).alias("_r"))
+        paths = df.select(path_col).distinct().withColumn("root", F.explode(pref)).join(roots, "root")
+        agg = df.join(paths.groupBy(path_col).agg(F.max(F.struct(F.length("root"), "root")).alias("_r")), path_col)
         rel = F.when(F.col("_r.root") == "", F.col(path_col)).otherwise(
             F.expr(f"substring({path_col}, length(_r.root) + 2)"))
         return agg.withColumn("image_id", F.col("_r.root")).withColumn("_relpath", rel).drop("_r")
