@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import materialize
 from tessera.sinks.zarr_store import read_shard_index
 from tessera.sources import metadata as md
 
@@ -50,6 +51,7 @@ def read_collection(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     docs = f.where(F.col("rel").endswith("zarr.json")).select(
         F.regexp_replace("rel", r"/?zarr\.json$", "").alias("dir"), "mtime",
         F.decode("content", "UTF-8").alias("text"))
+    docs = materialize(docs)  # small, and every table below needs them
     kind = F.get_json_object("text", "$.node_type")
     has_ms = F.get_json_object("text", "$.attributes.ome.multiscales").isNotNull()
     # Roots: image groups outside any labels folder, and parents of labels folders.
@@ -58,7 +60,7 @@ def read_collection(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     roots_a = docs.where((kind == "group") & has_ms & ~in_labels).select(F.col("dir").alias("root"))
     roots_b = docs.select(F.regexp_extract("dir", r"^(.*?)/?labels(/.*)?$", 1).alias("root"),
                           in_labels.alias("il")).where("il").select("root")
-    roots = roots_a.unionByName(roots_b).distinct()
+    roots = materialize(roots_a.unionByName(roots_b).distinct())
 
     def attach(df: DataFrame, path_col: str) -> DataFrame:
         """The store of each row: the longest root that leads its path.  File contents take no part in the search."""
