@@ -15,10 +15,9 @@ from tessera.session import ship_package
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are in no language: null texts and texts without letters."""
+    """Drop documents that are in no language learned from the others, null texts and texts without letters."""
     ship_package(spark)
-    found = language.language_of(language.fit(docs), F.col("text"))
-    return docs.where(found["lang"] != language.UNKNOWN)
+    return docs.where(language.language_of(language.fit(docs), F.col("text"))["learned"])
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from tessera.llm.common import fold, hash_share, in_blocks
 BUCKETS = 1 << 16
 BLOCK_BYTES = 1 << 20
 UNKNOWN = "und"
+LEAST_AGREEMENT = 0.2
 
 # Lower-cases A-Z and turns every other ASCII byte that is no letter into a space.
 _FOLDED = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32
@@ -57,8 +58,12 @@ class LanguageModel:
     weights: np.ndarray    # (buckets, bits): evidence of a trigram for each bit
     typical: np.ndarray    # (languages, bits): mean evidence over that language's own text
 
-    def classify(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Language, score (0 to 1) and ambiguity of each text."""
+    def classify(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Language, score (0 to 1) and ambiguity of each text, and whether it is in a learned language.
+
+        A text in none of them shows little of the evidence that is typical of the best, under
+        ``LEAST_AGREEMENT``.  One that mixes two of them is ambiguous but shows more.
+        """
         known = [t is not None and any(map(str.isalpha, t)) for t in texts]
         raw = [t.encode("utf-8", "replace") if k else b"" for t, k in zip(texts, known, strict=True)]
         sums = np.zeros((len(texts), self.code.shape[1]))
@@ -73,7 +78,9 @@ class LanguageModel:
         share /= share.sum(1, keepdims=True)
         best = loss.argmin(1)
         score = np.where(known, share[np.arange(len(texts)), best], 0.0)
-        return [self.languages[i] if k else UNKNOWN for i, k in zip(best, known, strict=True)], score, score < 0.5
+        shown = ((np.clip(agreement, -5, 5) * clarity).sum(2) / clarity.sum(1))[np.arange(len(texts)), best]
+        lang = [self.languages[i] if k else UNKNOWN for i, k in zip(best, known, strict=True)]
+        return lang, score, score < 0.5, (shown >= LEAST_AGREEMENT) & [x != UNKNOWN for x in lang]
 
 
 def fit(documents: DataFrame, rows_per_language: int = 2000) -> LanguageModel | None:
@@ -102,26 +109,27 @@ def fit(documents: DataFrame, rows_per_language: int = 2000) -> LanguageModel |
         grams[languages.index(row["lang"])] += np.frombuffer(row["grams"], np.float32)
     likely = (grams + 0.5) / (grams.sum(1, keepdims=True) + 0.5 * BUCKETS)
     code = codewords(len(languages))
-    sides = [np.log(likely[bit == 1].mean(0)) - (np.log(likely[bit == -1].mean(0)) if (bit == -1).any() else 0)
+    # A single language is told from text in which all trigrams are equally likely.
+    sides = [np.log(likely[bit == 1].mean(0)) - np.log(likely[bit == -1].mean(0) if (bit == -1).any() else 1 / BUCKETS)
              for bit in code.T]
     weights = np.stack(sides, axis=1).astype(np.float32)
     return LanguageModel(languages, code, weights, likely @ weights)
 
 
 def language_of(model: LanguageModel | None, text: Column) -> Column:
-    """struct(lang, score, ambiguous) of a text column.
+    """struct(lang, score, ambiguous, learned) of a text column.
 
-    Null texts and texts without a letter are ``und`` with score 0 and ambiguous,
-    as is everything without a model.
+    Null texts and texts without a letter are ``und`` with score 0, ambiguous and in no
+    learned language, as is everything without a model.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double, ambiguous boolean")
+    @F.pandas_udf("lang string, score double, ambiguous boolean, learned boolean")
     def classify(texts: pd.Series) -> pd.DataFrame:
         if shared.value is None:
-            return pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0, "ambiguous": True})
-        lang, score, unsure = shared.value.classify(list(texts))
-        return pd.DataFrame({"lang": lang, "score": score, "ambiguous": unsure})
+            return pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0, "ambiguous": True, "learned": False})
+        lang, score, unsure, learned = shared.value.classify(list(texts))
+        return pd.DataFrame({"lang": lang, "score": score, "ambiguous": unsure, "learned": learned})
 
     return classify(text)
 

@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tessera.llm import language, mixing, packing, personal_data, shingle_dedup, toxicity
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, note string"
@@ -42,6 +43,23 @@ def test_languages_are_told_apart_outside_the_learned_fold(spark, rows):
     assert language.identify_languages(spark.createDataFrame([], DOCUMENTS)).collect() == []
 
 
+@pytest.mark.parametrize("langs", [("en",), ("en", "de"), ("en", "de", "xx")])
+def test_documents_in_no_learned_language_are_dropped(spark, langs):
+    draw = random.Random(6)
+
+    def letters(abc: str) -> str:
+        return " ".join("".join(draw.choices(abc, k=draw.randrange(2, 9))) for _ in range(40))
+
+    words = WORDS | {"xx": "kuu oli kylm ja he menivt kotiin ennen yt".split()}
+    made = [(i, " ".join(draw.choices(words[langs[i % len(langs)]], k=30)), langs[i % len(langs)], "s", "x") for i in range(150)]
+    made += [(200, "the river", None, "s", "x"), (201, " ".join(m[1] for m in made[:2]), None, "s", "x")]
+    # Texts in no language or another script, made up for the test.
+    other = [(300, letters("bcdfghjklmnpqrstvwxz"), None, "s", "x"), (301, letters("абвгдежзиклмн"), None, "s", "x"),
+             (302, letters("的一是不了人我在有他"), None, "s", "x"), (303, "12 34 !!", None, "s", "x"), (304, None, None, "s", "x")]
+    left = corpus_pipeline.known_language(spark, spark.createDataFrame(made + other, DOCUMENTS), "")
+    assert sorted(r["doc_id"] for r in left.collect()) == [r[0] for r in made]
+
+
 def test_more_languages_than_exhaustive_codes_get_distinct_codewords():
     code = language.codewords(9)
     assert min((a != b).sum() for i, a in enumerate(code) for b in code[:i]) >= 8
