@@ -15,9 +15,15 @@ from tessera.session import ship_package
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are in no language learned from the others, null texts and texts without letters."""
+    """Drop documents that are in no language learned from the others, null texts and texts without letters.
+
+    If no language can be learned, every text with a letter stays.
+    """
     ship_package(spark)
-    return docs.where(language.language_of(language.fit(docs), F.col("text"))["learned"])
+    model = language.fit(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language.language_of(model, F.col("text"))["learned"])
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -102,7 +102,8 @@ def fit(documents: DataFrame, rows_per_language: int = 2000) -> LanguageModel |
                 total = totals.setdefault(lang, np.zeros(BUCKETS))
                 for buckets, _, _ in _blocks([t.encode("utf-8", "replace") for t in texts]):
                     total += np.bincount(buckets, minlength=BUCKETS)
-        yield pd.DataFrame({"lang": list(totals), "grams": [t.astype(np.float32).tobytes() for t in totals.values()]})
+        if totals:
+            yield pd.DataFrame({"lang": list(totals), "grams": [t.astype(np.float32).tobytes() for t in totals.values()]})
 
     grams = np.zeros((len(languages), BUCKETS))
     for row in sample.repartition(6).mapInPandas(count, "lang string, grams binary").toLocalIterator():

@@ -60,6 +60,17 @@ def test_documents_in_no_learned_language_are_dropped(spark, langs):
     assert sorted(r["doc_id"] for r in left.collect()) == [r[0] for r in made]
 
 
+def test_without_labels_every_text_with_a_letter_stays(spark):
+    texts = ["the river was cold", "é", "的一", "12 34 !!", "", " \n", None]
+    frame = spark.createDataFrame([(i, t, None, "s", "x") for i, t in enumerate(texts)], DOCUMENTS)
+    assert sorted(r["doc_id"] for r in corpus_pipeline.known_language(spark, frame, "").collect()) == [0, 1, 2]
+
+
+def test_languages_are_learned_from_a_single_document(spark):
+    frame = spark.createDataFrame([(i, "the river was cold", "en" if i == 1 else None, "s", "x") for i in range(3)], DOCUMENTS)
+    assert {r["lang_pred"] for r in language.identify_languages(frame).collect()} == {"en"}
+
+
 def test_more_languages_than_exhaustive_codes_get_distinct_codewords():
     code = language.codewords(9)
     assert min((a != b).sum() for i, a in enumerate(code) for b in code[:i]) >= 8
