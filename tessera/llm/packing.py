@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -104,30 +103,25 @@ def pack(pieces: list[Piece], capacity: int = CAPACITY, last: bool = True) -> tu
         if whole < len(ids):
             rest.append((row, start + whole, ids[whole:]))
     total = sum(len(p[2]) for p in rest)
-    room = [capacity] * (total // capacity)
+    rooms = [capacity] * (total // capacity)
     left = total % capacity
     if last:
-        room += [1 << b for b in range(capacity.bit_length(), -1, -1) if left >> b & 1]
+        rooms += [1 << b for b in range(capacity.bit_length(), -1, -1) if left >> b & 1]
         left = 0
-    sequences: list[list[Piece]] = [[] for _ in room]
-    queue = [(0.0, i) for i in range(len(room))]
+    sequences: list[list[Piece]] = [[] for _ in rooms]
+    room, cost = np.array(rooms, int), np.zeros(len(rooms))
     waiting = []
     for piece in sorted(rest, key=lambda p: (-len(p[2]), p[0], p[1])):
-        size, passed = len(piece[2]), []
-        while queue and room[queue[0][1]] < size:
-            passed.append(heapq.heappop(queue))
-            if len(passed) == 32:
-                break
-        if queue and room[queue[0][1]] >= size:
-            cost, i = heapq.heappop(queue)
+        size = len(piece[2])
+        fits = np.flatnonzero(room >= size)
+        if len(fits):
+            i = fits[cost[fits].argmin()]
             sequences[i].append(piece)
             room[i] -= size
-            passed.append((cost + attention_cost(size), i))
+            cost[i] += attention_cost(size)
         else:
             waiting.append(piece)
-        for entry in passed:
-            if room[entry[1]]:
-                heapq.heappush(queue, entry)
+    room = room.tolist()
     gaps = sorted((i for i, r in enumerate(room) if r), key=lambda i: -room[i])
     over = []
     for row, start, ids in waiting:

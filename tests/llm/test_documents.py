@@ -146,6 +146,27 @@ def test_packed_pieces_rebuild_every_document(spark, rows):
         assert total <= 256 and total & total - 1 == 0
 
 
+def test_only_documents_that_fit_nowhere_are_cut():
+    draw = np.random.default_rng(7)
+    sizes = np.minimum(draw.lognormal(6, 1.3, 1500).astype(int) + 1, 4095).tolist()
+    room = [4096] * (sum(sizes) // 4096)
+    cost, unfit = [0.0] * len(room), set()
+    for row in sorted(range(len(sizes)), key=lambda r: (-sizes[r], r)):
+        fits = [i for i, r in enumerate(room) if r >= sizes[row]]
+        if fits:
+            best = min(fits, key=lambda i: cost[i])
+            room[best] -= sizes[row]
+            cost[best] += packing.attention_cost(sizes[row])
+        else:
+            unfit.add(row)
+    sequences, over = packing.pack([(i, 0, np.zeros(n, np.uint32)) for i, n in enumerate(sizes)], last=False)
+    pieces = [p for s in sequences for p in s] + over
+    assert sum(len(p[2]) for p in pieces) == sum(sizes) and all(sum(len(p[2]) for p in s) == 4096 for s in sequences)
+    assert {row for row, _, ids in pieces if len(ids) < sizes[row]} <= unfit
+    sequences, over = packing.pack([(0, 0, np.zeros(5000, np.uint32))], last=False)
+    assert [len(s) for s in sequences] == [1] and [(p[1], len(p[2])) for p in over] == [(4096, 904)]
+
+
 def test_mix_reaches_its_targets(spark, rows):
     frame = spark.createDataFrame(rows, DOCUMENTS)
     got = mixing.mix_copies(frame, most=3).collect()
