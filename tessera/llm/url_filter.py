@@ -1,7 +1,7 @@
 """URL filtering with a sorted digest array of rules.
 
 A rule is a host and a path prefix, such as ``example.com/en/``.  Its 64-bit xxHash
-keys a sorted array that every executor maps into memory.  A URL is looked up by all
+keys sorted arrays that every executor maps into memory.  A URL is looked up by all
 the rules that could fit it; the stored rule text confirms each hit.
 """
 
@@ -17,10 +17,10 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.filesystem import write_bytes
 from tessera.session import new_work_dir
 
-SHARD_RULES = 20_000_000
+SHARD_RULES = 1_000_000
+HASH_SEED = 42  # that of Spark's xxhash64
 _ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
@@ -30,34 +30,38 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(parts[0], "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), parts[1]
 
 
+def digests(texts: list[bytes]) -> np.ndarray:
+    return np.fromiter((xxhash.xxh64_intdigest(t, HASH_SEED) for t in texts), np.uint64, len(texts))
+
+
 class DigestArray:
     """Sorted keys, and the text and verdict of each rule, mapped from one file.
 
-    Layout: the number n of rules; n keys; n + 1 ends of texts; n verdicts (1 allows);
+    Layout: the shard; the number n of rules; n keys; n + 1 ends of texts; n verdicts (1 allows);
     the distinct path lengths behind their number; the texts.
     """
 
     def __init__(self, path: str):
         data = np.memmap(path, np.uint8, "r")
         words = data[:len(data) // 8 * 8].view("<u8")
-        n = int(words[0])
-        self.keys, self.ends = words[1:n + 1], words[n + 1:2 * n + 2]
-        self.allows, lengths = words[2 * n + 2:3 * n + 2], int(words[3 * n + 2])
-        self.path_lengths = words[3 * n + 3:3 * n + 3 + lengths].astype(int).tolist()
-        self.texts = data[8 * (3 * n + 3 + lengths):]
+        self.shard, n = int(words[0]), int(words[1])
+        self.keys, self.ends = words[2:n + 2], words[n + 2:2 * n + 3]
+        self.allows, lengths = words[2 * n + 3:3 * n + 3], int(words[3 * n + 3])
+        self.path_lengths = words[3 * n + 4:3 * n + 4 + lengths].astype(int).tolist()
+        self.texts = data[8 * (3 * n + 4 + lengths):]
 
     @staticmethod
-    def pack(rules: list[tuple[str, bool]]) -> bytes:
-        keyed = sorted((xxhash.xxh64_intdigest(r.encode()), r.encode(), allow) for r, allow in rules)
-        lengths = sorted({len(r.partition("/")[2]) + 1 for r, _ in rules})
-        ends = np.cumsum([0] + [len(r) for _, r, _ in keyed])
-        words = [len(keyed), *(k for k, _, _ in keyed), *ends.tolist(), *(int(a) for _, _, a in keyed), len(lengths), *lengths]
-        return np.array(words, "<u8").tobytes() + b"".join(r for _, r, _ in keyed)
-
-    def find(self, candidates: list[str]) -> np.ndarray:
+    def pack(shard: int, rules: list[str], allows: np.ndarray) -> bytes:
+        raw = [r.encode() for r in rules]
+        keys = digests(raw)
+        order = keys.argsort()
+        texts = [raw[i] for i in order]
+        lengths = sorted({len(r.partition("/")[2]) + 1 for r in rules})
+        words = [[shard, len(raw)], keys[order], np.cumsum([0, *map(len, texts)]), allows[order], [len(lengths), *lengths]]
+        return b"".join([*(np.asarray(w).astype("<u8").tobytes() for w in words), *texts])
+
+    def find(self, raw: list[bytes], keys: np.ndarray) -> np.ndarray:
         """Position of each candidate's rule, or -1."""
-        raw = [c.encode("utf-8", "replace") for c in candidates]
-        keys = np.fromiter(map(xxhash.xxh64_intdigest, raw), np.uint64, len(raw))
         place, end = np.searchsorted(self.keys, keys, "left"), np.searchsorted(self.keys, keys, "right")
         found = np.full(len(raw), -1)
         for i in np.nonzero(place < end)[0]:
@@ -81,31 +85,42 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     ``rules`` has ``rule`` (host and path prefix) and ``verdict`` (allow or block).  The
     longest fitting rule wins, the longer host on ties; without one the verdict is
     ``otherwise`` and the rule null.  Null and odd URLs have an empty host and path, which no
-    rule fits.  Rules go to files of at most ``SHARD_RULES`` each, so a list of any size is
-    written and mapped piece by piece.  A rule given twice is blocked if any of its rows says so.
+    rule fits.  Rules are dealt by their digest to files of about ``SHARD_RULES`` each, which tasks
+    sort and write, so no process holds a whole list in memory.  A rule given twice is blocked if any of its rows says so.
     """
     spark = pages.sparkSession
     rules = rules.where(F.col("rule").contains("/")).groupBy("rule").agg(F.min(F.col("verdict") == "allow").alias("allows"))
     shards = max(1, -(-rules.count() // SHARD_RULES))
-    folder, names = new_work_dir(spark, "url-rules"), []
-    for shard in range(shards):
-        part = rules.where(F.pmod(F.xxhash64("rule"), F.lit(shards)) == shard)
-        names.append(f"{folder.rpartition('/')[2]}-{shard}.digests")
-        write_bytes(spark, f"{folder}/{names[-1]}", [DigestArray.pack([(r["rule"], r["allows"]) for r in part.toLocalIterator()])])
-        spark.sparkContext.addFile(f"{folder}/{names[-1]}")
+    folder = new_work_dir(spark, "url-rules") + "/digests"
+
+    def packed(part: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"digests": [DigestArray.pack(int(part["shard"].iloc[0]), list(part["rule"]), part["allows"].to_numpy(bool))]})
+
+    # As text, bytes are written as they are; the line end behind the last rule is never read.
+    (rules.withColumn("shard", F.pmod(F.xxhash64("rule"), F.lit(shards))).groupBy("shard").applyInPandas(packed, "digests binary")
+     .select(F.col("digests").cast("string")).write.option("maxRecordsPerFile", 1).option("compression", "none")
+     .option("mapreduce.output.basename", "url-rules").text(folder))
+    files = [r["path"] for r in spark.read.format("binaryFile").load(folder).where("length > 0").select("path").collect()]
+    names = [f.rpartition("/")[2] for f in files]
+    for file in files:
+        spark.sparkContext.addFile(file)
 
     @F.pandas_udf("rule string, verdict string")
     def judge(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        arrays = [DigestArray(SparkFiles.get(n)) for n in names]
+        arrays = {a.shard: a for a in (DigestArray(SparkFiles.get(n)) for n in names)}
+        lengths = sorted({n for a in arrays.values() for n in a.path_lengths})
         for hosts, paths in batches:
             best: list[tuple] = [(0, 0, None, otherwise)] * len(hosts)
-            for array in arrays:
-                tried = [(i, len(h), c) for i, (h, p) in enumerate(zip(hosts, paths, strict=True))
-                         for c in candidates(h, p, array.path_lengths)]
-                hit = array.find([c for _, _, c in tried])
-                for k in np.nonzero(hit >= 0)[0]:
-                    i, _, rule = tried[k]
-                    verdict = "allow" if array.allows[hit[k]] else "block"
+            tried = [(i, c) for i, (h, p) in enumerate(zip(hosts, paths, strict=True)) for c in candidates(h, p, lengths)]
+            raw = [c.encode("utf-8", "replace") for _, c in tried]
+            keys = digests(raw)
+            home = keys.view(np.int64) % shards
+            for shard in arrays.keys() & set(home.tolist()):
+                own = np.flatnonzero(home == shard)
+                hit = arrays[shard].find([raw[k] for k in own], keys[own])
+                for k, place in zip(own[hit >= 0], hit[hit >= 0], strict=True):
+                    i, rule = tried[k]
+                    verdict = "allow" if arrays[shard].allows[place] else "block"
                     best[i] = max(best[i], (len(rule), rule.index("/"), rule, verdict), key=lambda b: b[:2])
             yield pd.DataFrame([b[2:] for b in best], columns=["rule", "verdict"])
 

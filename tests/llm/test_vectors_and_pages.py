@@ -64,6 +64,22 @@ def test_longest_url_rule_wins(spark):
     assert list(got[i] for i in range(len(urls))) == list(urls.values())
 
 
+def test_url_rules_are_packed_in_tasks(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "SHARD_RULES", 100)
+    rules = spark.range(1000).selectExpr("concat('h', id, '.example/') rule", "if(id % 3 = 0, 'block', 'allow') verdict")
+    pages = spark.range(1100).selectExpr("id page_id", "concat('http://www.h', id, '.example/a') url")
+
+    def refused(*_):
+        raise AssertionError("rules were brought to the driver")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(rules), "toLocalIterator", refused)
+        judged = url_filter.judge_urls(pages, rules, "none")
+    got = {r["page_id"]: (r["rule"], r["verdict"]) for r in judged.collect()}
+    assert got == {i: (f"h{i}.example/", "allow" if i % 3 else "block") if i < 1000 else (None, "none") for i in range(1100)}
+    assert {r["verdict"] for r in url_filter.judge_urls(pages, rules.limit(0), "none").collect()} == {"none"}
+
+
 def test_archives_round_trip(spark):
     html = [None, "", "<p>one</p>", "<p>two</p>", "<p>one</p>", "ü\r\n\r\n" * 3000, "<p>one</p>"] + [f"<b>{i}</b>" * 9 for i in range(200)]
     pages = spark.createDataFrame([(i, f"http://a.example/{i}\r\nX: y" if i % 2 else None, h) for i, h in enumerate(html)],
