@@ -82,14 +82,16 @@ def candidates(host: str, path: str, lengths: list[int]) -> Iterator[str]:
 def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") -> DataFrame:
     """page_id, host, path, rule and verdict for every page.
 
-    ``rules`` has ``rule`` (host and path prefix) and ``verdict`` (allow or block).  The
+    ``rules`` has ``rule`` (host and path prefix) and ``verdict`` (allow or block).  A host
+    alone, such as ``ads.example``, stands for ``ads.example/``; empty rules fit nothing.  The
     longest fitting rule wins, the longer host on ties; without one the verdict is
     ``otherwise`` and the rule null.  Null and odd URLs have an empty host and path, which no
     rule fits.  Rules are dealt by their digest to files of about ``SHARD_RULES`` each, which tasks
     sort and write, so no process holds a whole list in memory.  A rule given twice is blocked if any of its rows says so.
     """
     spark = pages.sparkSession
-    rules = rules.where(F.col("rule").contains("/")).groupBy("rule").agg(F.min(F.col("verdict") == "allow").alias("allows"))
+    whole = F.when(F.col("rule").contains("/"), F.col("rule")).otherwise(F.concat("rule", F.lit("/")))
+    rules = rules.where("rule != ''").withColumn("rule", whole).groupBy("rule").agg(F.min(F.col("verdict") == "allow").alias("allows"))
     shards = max(1, -(-rules.count() // SHARD_RULES))
     folder = new_work_dir(spark, "url-rules") + "/digests"
 

@@ -64,6 +64,14 @@ def test_longest_url_rule_wins(spark):
     assert list(got[i] for i in range(len(urls))) == list(urls.values())
 
 
+def test_a_host_alone_is_a_rule_for_all_its_paths(spark):
+    rules = spark.createDataFrame([("ads.example", "block"), ("ads.example/", "allow"), ("", "block"), (None, "block")], "rule string, verdict string")
+    urls = ["http://ads.example/", "http://x.ads.example/a", "http://ads.example.com/", "file:///a"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r["page_id"]: (r["rule"], r["verdict"]) for r in url_filter.judge_urls(pages, rules).collect()}
+    assert got == {0: ("ads.example/", "block"), 1: ("ads.example/", "block"), 2: (None, "allow"), 3: (None, "allow")}
+
+
 def test_url_rules_are_packed_in_tasks(spark, monkeypatch):
     monkeypatch.setattr(url_filter, "SHARD_RULES", 100)
     rules = spark.range(1000).selectExpr("concat('h', id, '.example/') rule", "if(id % 3 = 0, 'block', 'allow') verdict")
