@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tessera.llm.common import fold, hash_share, in_blocks
 
 BUCKETS = 1 << 16
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 16
 UNKNOWN = "und"
 LEAST_AGREEMENT = 0.2
 
@@ -27,7 +27,7 @@ _FOLDED = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127
 
 
 def _blocks(texts: list[bytes]):
-    """(trigram buckets, owner of each run, start of each run) for about 1 MB at a time.
+    """(trigram buckets, owner of each run, start of each run) for about 64 KB at a time.
 
     Long texts are cut into runs that overlap by two bytes, so no trigram is lost.
     """

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 END_ID = 2
 CAPACITY = 4096
 POOL_TOKENS = 1 << 20
-CACHED_WORDS = 1_000_000
+CACHED_BYTES = 16 << 20
 MARKS = ".,;:!?|()"
 
 # A piece: document row, start in it, its ids.
@@ -43,6 +43,10 @@ class WordEncoder:
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
+        self.room = CACHED_BYTES
+
+    def forget(self) -> None:
+        self.known, self.room = {}, CACHED_BYTES
 
     def _learn(self, words: list[str]) -> None:
         """Words are letters in lower case and the marks after them, which the tokenizer parts anyway."""
@@ -75,8 +79,11 @@ class WordEncoder:
         words = [t.replace("\n", " ").split(" ") for t in texts]
         met = set().union(*words)
         new = list(met.difference(self.known))
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, list(met)
+        size = sum(map(len, new)) + 160 * len(new)  # a word, its ids and their place in the table
+        if size > self.room:
+            self.forget()
+            new = list(met)
+        self.room -= size
         self._learn(new)
         get, end = self.known.__getitem__, np.array([END_ID], np.uint32).tobytes()
         return [np.frombuffer(b"".join(map(get, w)) + end, np.uint32) for w in words]
@@ -84,7 +91,7 @@ class WordEncoder:
 
 @lru_cache(maxsize=1)
 def word_encoder(tokenizer_json: str) -> WordEncoder:
-    """A worker keeps its encoder, and the words it knows, from task to task."""
+    """A worker keeps its encoder from task to task, but not the words that it has met."""
     return WordEncoder(tokenizer_json)
 
 
@@ -180,6 +187,7 @@ def pack_documents(documents: DataFrame, tokenizer_json: str, capacity: int = CA
                     yield rows(sequences, docs, number)
                     number += len(sequences)
                     docs, held = {p[0]: docs[p[0]] for p in pool}, sum(len(p[2]) for p in pool)
+        encoder.forget()
         sequences, _ = pack(pool, capacity)
         yield rows(sequences, docs, number)
 

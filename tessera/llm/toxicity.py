@@ -147,7 +147,8 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> Toxi
                 for text in batch["text"]:
                     own = {s for w in set(TOKENS.findall(text.lower())) if len(w) > 2 for s in stems(w)}
                     found.update(own if wanted is None else own & wanted)
-            yield pd.DataFrame({"stem": list(found), "n": list(found.values())})
+            if found:
+                yield pd.DataFrame({"stem": list(found), "n": list(found.values())})
         return rows.select("text").repartition(6).mapInPandas(run, "stem string, n long").groupBy("stem").agg(F.sum("n").alias("n"))
 
     toxic = {r["stem"]: r["n"] for r in count(learn.where("toxic > 0"), None).where("n >= 4").toLocalIterator()}
@@ -166,8 +167,9 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> Toxi
             yield pd.DataFrame({"toxic": batch["toxic"], "sums": [model.matches(t) for t in batch["text"]]})
 
     rows = sample.where("part = 0").select("text", "toxic").mapInPandas(describe, "toxic int, sums array<double>").collect()
-    if rows:
-        model.effect = _logistic(circumstances(np.array([r["sums"] for r in rows])), np.array([r["toxic"] > 0 for r in rows]))
+    sums, toxic = np.array([r["sums"] for r in rows]).reshape(-1, MATCHES), np.array([r["toxic"] > 0 for r in rows], float)
+    model.effect = _logistic(circumstances(sums), toxic)
+    model.effect[-1] = min(model.effect[-1], -1.0)  # a document without any match is never called toxic
     model.known, model.weight = {}, {}
     return model
 

@@ -33,28 +33,30 @@ class ImpactIndex:
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray, bands: int = 3) -> ImpactIndex:
         order = np.argsort(ids, kind="stable")
-        vectors = vectors[order].astype(np.float64)
+        exact = vectors[order]
+        # Bounds are computed in units of the largest component, so that no sum overflows.
+        vectors = exact / max(1.0, np.abs(exact.astype(np.float64)).max(initial=0))
         size = np.abs(vectors)
+        rounding = 2.0 ** -22 * (vectors.shape[1] + 2)  # of 32-bit sums over all dimensions, relative to both lengths
         cuts = np.unique(np.quantile(size, np.linspace(0, 1, bands + 1)[1:-1])) if size.size else np.array([])
         band = np.searchsorted(cuts, size, side="left")
         segments, unread, length = [], [], np.sqrt((vectors ** 2).sum(1))
         for b in range(len(cuts), -1, -1):
             segments.append(np.where(band == b, vectors, 0).astype(np.float32))
-            # A little is added for the rounding of 32-bit sums.
-            unread.append(np.sqrt((np.where(band < b, vectors, 0) ** 2).sum(1)) + 1e-5 * length + 1e-3)
-        return cls(ids[order], vectors, segments, unread)
+            unread.append(np.sqrt((np.where(band < b, vectors, 0) ** 2).sum(1)) + rounding * length)
+        return cls(ids[order], exact, segments, unread)
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(query row, vector id, score) of the k best of this block for each query, itself excluded."""
-        queries = queries.astype(np.float64)
         n, found = len(self.ids), []
-        length = np.sqrt((queries ** 2).sum(1))
+        scaled = queries / max(1.0, np.abs(queries.astype(np.float64)).max(initial=0))
+        length = np.sqrt((scaled ** 2).sum(1))
         for first in range(0, len(queries), 64):
             part = slice(first, first + 64)
-            exact, norm = queries[part], length[part]
+            exact, rough, norm = queries[part], scaled[part].astype(np.float32), length[part]
             score = np.zeros((len(exact), n))
             for segment, unread in zip(self.segments, self.unread, strict=True):
-                score += exact.astype(np.float32) @ segment.T
+                score += rough @ segment.T
                 slack = norm[:, None] * unread[None]
                 # k + 1, as the query itself may be among the best.
                 sure = np.partition(score - slack, n - k - 1, axis=1)[:, n - k - 1] if n > k + 1 else np.full(len(exact), -np.inf)
@@ -62,7 +64,7 @@ class ImpactIndex:
                 if member.sum() <= 4 * (k + 1) * len(exact):
                     break
             row, col = np.nonzero(member & (query_ids[part][:, None] != self.ids[None]))
-            value = np.einsum("ij,ij->i", exact[row], self.vectors[col]).astype(np.int64)
+            value = inner(exact[row], self.vectors[col])
             order = np.lexsort((col, -value, row))
             row, col, value = row[order], col[order], value[order]
             rank = np.arange(len(row)) - np.searchsorted(row, row)
@@ -71,9 +73,21 @@ class ImpactIndex:
         return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
+def inner(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Exact inner products of the rows of two integer matrices; those beyond 64 bits become the nearest long."""
+    bound = np.abs(a.astype(np.float64)).max(initial=0) * np.abs(b.astype(np.float64)).max(initial=0) * a.shape[1]
+    if bound < 2 ** 53:
+        return np.einsum("ij,ij->i", a.astype(np.float64), b.astype(np.float64)).astype(np.int64)
+    if bound < 2 ** 62:
+        return np.einsum("ij,ij->i", a.astype(np.int64), b.astype(np.int64))
+    least, most = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+    sums = (sum(x * y for x, y in zip(p, q, strict=True)) for p, q in zip(a.tolist(), b.tolist(), strict=True))
+    return np.fromiter((min(max(s, least), most) for s in sums), np.int64, len(a))
+
+
 def quantised(vector: Column, scale: int = 64) -> Column:
-    """floor(scale * x) of each component, as shorts."""
-    return F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("int"))
+    """floor(scale * x) of each component, as longs (the nearest one if it is out of their range)."""
+    return F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
 
 
 def finite(vector: Column) -> Column:

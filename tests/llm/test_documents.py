@@ -238,3 +238,11 @@ def test_toxic_documents_are_found(spark):
     assert np.mean([r["predicted"] == (r["doc_id"] % 5 == 0) for r in held]) > 0.95
     assert got[600]["score"] == got[601]["score"] < 0.5
     assert {r["score"] for r in toxicity.score_toxicity(frame, marks.limit(0)).collect()} == {0.0}
+
+
+@pytest.mark.parametrize("n", [3, 12, 40])
+def test_few_labelled_rows_make_nothing_toxic(spark, n):
+    made = [(i, "you fool" if i % 2 else None if i % 3 else "", "en", "s", "x") for i in range(n)]
+    labels = spark.createDataFrame([(i, 1, i % 2) for i in range(n)], "doc_id long, quality int, toxic int")
+    got = toxicity.score_toxicity(spark.createDataFrame(made, DOCUMENTS), labels).collect()
+    assert len(got) == n and {r["predicted"] for r in got} == {0}

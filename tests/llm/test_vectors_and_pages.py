@@ -113,3 +113,16 @@ def test_broken_archives_are_refused():
     for raw in (b"GET /", warc.record(1, "u", b"x", 2, warc.digest(b"x"), None), warc.record(1, "u", b"x", 1, "AAAA", None)):
         with pytest.raises(warc.ArchiveError):
             warc.parse(raw)
+
+
+def test_top_k_is_exact_for_very_large_components(spark):
+    draw = np.random.default_rng(3)
+    vectors = [[int(x) for x in row] for row in draw.integers(-10 ** 9, 10 ** 9, (60, 8)) * 64]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, vector array<long>")
+    got = {}
+    for r in vector_search.top_k(table, table.where("vec_id < 5"), 4).orderBy("query_id", "rank").collect():
+        got.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
+    for q in range(5):
+        scores = {i: sum(a * b for a, b in zip(vectors[q], v)) for i, v in enumerate(vectors) if i != q}
+        longs = {i: max(-2 ** 63, min(2 ** 63 - 1, s)) for i, s in scores.items()}
+        assert got[q] == sorted(longs.items(), key=lambda x: (-x[1], x[0]))[:4]
