@@ -29,13 +29,15 @@ class ImpactIndex:
     vectors: np.ndarray
     segments: list[np.ndarray]  # in each, postings of one impact band; zero elsewhere
     unread: list[np.ndarray]    # length of each vector's postings after that segment
+    unit: float                 # size of the largest component, in which segments and lengths are given
 
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray, bands: int = 3) -> ImpactIndex:
         order = np.argsort(ids, kind="stable")
         exact = vectors[order]
         # Bounds are computed in units of the largest component, so that no sum overflows.
-        vectors = exact / max(1.0, np.abs(exact.astype(np.float64)).max(initial=0))
+        unit = max(1.0, np.abs(exact.astype(np.float64)).max(initial=0))
+        vectors = exact / unit
         size = np.abs(vectors)
         rounding = 2.0 ** -22 * (vectors.shape[1] + 2)  # of 32-bit sums over all dimensions, relative to both lengths
         cuts = np.unique(np.quantile(size, np.linspace(0, 1, bands + 1)[1:-1])) if size.size else np.array([])
@@ -44,12 +46,13 @@ class ImpactIndex:
         for b in range(len(cuts), -1, -1):
             segments.append(np.where(band == b, vectors, 0).astype(np.float32))
             unread.append(np.sqrt((np.where(band < b, vectors, 0) ** 2).sum(1)) + rounding * length)
-        return cls(ids[order], exact, segments, unread)
+        return cls(ids[order], exact, segments, unread, unit)
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(query row, vector id, score) of the k best of this block for each query, itself excluded."""
         n, found = len(self.ids), []
-        scaled = queries / max(1.0, np.abs(queries.astype(np.float64)).max(initial=0))
+        unit = max(1.0, np.abs(queries.astype(np.float64)).max(initial=0))
+        scaled, most = queries / unit, 2.0 ** 63 / unit / self.unit
         length = np.sqrt((scaled ** 2).sum(1))
         for first in range(0, len(queries), 64):
             part = slice(first, first + 64)
@@ -60,6 +63,7 @@ class ImpactIndex:
                 slack = norm[:, None] * unread[None]
                 # k + 1, as the query itself may be among the best.
                 sure = np.partition(score - slack, n - k - 1, axis=1)[:, n - k - 1] if n > k + 1 else np.full(len(exact), -np.inf)
+                sure = np.where(sure < -most, -np.inf, np.minimum(sure, most))  # scores beyond a long are ties
                 member = score + slack >= sure[:, None]
                 if member.sum() <= 4 * (k + 1) * len(exact):
                     break
