@@ -13,8 +13,11 @@ from tessera.llm import (
     language,
     mixing,
     packing,
+    page_text,
     personal_data,
     shingle_dedup,
+    spelling,
+    token_alignment,
     toxicity,
     url_filter,
     vector_dedup,
@@ -104,3 +107,21 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     counts = [number(kind) for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(joined(exact), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return page_text.extract_text(table(spark, folder, "pages"))
+
+
+def spelling_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual form of every longer word of all documents, with one letter in 31 words left out beforehand."""
+    return spelling.spelling_variants(spelling.vocabulary(table(spark, folder, "documents"), every=31), least=7)
+
+
+def tokenizer_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How far a byte-level and a piece tokenizer cut every document alike."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(tokenizers, "byte_bpe_50k.json"), encoding="utf-8") as a, \
+            open(os.path.join(tokenizers, "piece_bpe_32k.model"), "rb") as b:
+        return token_alignment.align_tokenizers(table(spark, folder, "documents"), a.read(), b.read())
