@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -53,6 +54,13 @@ def in_blocks(sizes: Iterable[int], limit: int) -> Iterator[slice]:
         yield slice(start, end)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; a Python worker would keep it for its next tasks."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of ``n`` nodes, the smallest node that links ``a[i] - b[i]`` reach."""
     label = np.arange(n)

@@ -12,6 +12,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.common import release_memory
+
 END_ID = 2
 CAPACITY = 4096
 POOL_TOKENS = 1 << 20
@@ -190,5 +192,6 @@ def pack_documents(documents: DataFrame, tokenizer_json: str, capacity: int = CA
         encoder.forget()
         sequences, _ = pack(pool, capacity)
         yield rows(sequences, docs, number)
+        release_memory()
 
     return documents.select("doc_id", "text").mapInPandas(run, schema)

@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.common import stored
 from tessera.llm.url_filter import host_and_path
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)|[^<]+|<""", re.S)
@@ -291,7 +292,8 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
             if len(wrappers) > 1000:
                 yield packed(wrappers)
                 wrappers = {}
-        yield packed(wrappers)
+        if wrappers:
+            yield packed(wrappers)
 
     def packed(wrappers: dict[str, Node]) -> pd.DataFrame:
         return pd.DataFrame({"host": list(wrappers), "wrapper": [pickle.dumps(w) for w in wrappers.values()]})
@@ -315,6 +317,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     def text_of(html: pd.Series, wrapper: pd.Series) -> pd.Series:
         return pd.Series([main_text(page_tree(h), _loaded(w) if w is not None else None) for h, w in zip(html, wrapper, strict=True)], dtype=object)
 
-    return (rows.join(induce_wrappers(rows), "host", "left")
+    # Written first, so that Spark knows how small they are and need not shuffle the pages.
+    wrappers = stored(induce_wrappers(rows), "wrappers")
+    return (rows.join(wrappers, "host", "left")
             .select("page_id", "url", text_of("html", "wrapper").alias("text"))
             .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))

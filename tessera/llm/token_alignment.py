@@ -23,10 +23,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import in_blocks, stored
+from tessera.llm.common import in_blocks, release_memory, stored
 
-ENCODED_LETTERS = 16 << 20
-ALIGNED_LETTERS = 1 << 20
+ENCODED_LETTERS = 4 << 20
+ALIGNED_LETTERS = 1 << 19
 
 # Neither tokenizer joins a space to a word before it, so texts may be parted at the spaces
 # after words.  Most texts have no other spaces.
@@ -87,6 +87,8 @@ class TokenizerPair:
         # Words end where tokens end, so the ids of joined words can be parted again.
         a = pa.ListArray.from_arrays(np.searchsorted(np.append(0, np.cumsum(self.sizes[0].take(a))), ends).astype(np.int32), a)
         lists, raw = self.b.encode(listed, num_threads=1), self.raw[1]
+        if "" in listed:  # a space at the end of a text; an empty text would not get its space
+            lists[listed.index("")] = [self.b.piece_to_id(SPACE)]
         flat = list(chain.from_iterable(lists))
         b = pa.ListArray.from_arrays(np.append(0, np.cumsum(list(map(len, lists)))).astype(np.int32), np.array(flat, np.int32))
         if listed and b"".join([raw[t] for t in flat]) == (" " + " ".join(listed)).encode():
@@ -198,6 +200,7 @@ def align_tokenizers(documents: DataFrame, a_json: str, b_model: bytes) -> DataF
                            "pairs_n": pa.array([counts["id_count"].to_pylist(), *none], pa.list_(pa.int64()))}
                 yield from pa.table(columns).combine_chunks().to_batches()
                 block += 1
+        release_memory()
 
     schema = f"{COUNTS}, links array<int>, block long, pairs array<long>, pairs_n array<long>"
     aligned = stored(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema), "alignment")
