@@ -1,4 +1,4 @@
-"""Chunk codecs used inside Spark tasks: bytes (endianness), gzip, zstd, CRC32C.
+"""Chunk codecs used inside Spark tasks: bytes (endianness), gzip, zstd, Blosc, CRC32C.
 
 These are small per-chunk helpers called from Arrow-batched UDFs; Spark does
 the partitioning and shuffling around them.
@@ -11,6 +11,8 @@ import zlib
 import numpy as np
 import zstandard
 
+from tessera.functions import blosc
+
 # Zarr v3 data type names and the NumPy type codes they decode to.
 DTYPES = {
     "bool": "?", "int8": "i1", "uint8": "u1", "int16": "i2", "uint16": "u2",
@@ -48,8 +50,16 @@ def unzstd_exact(payload: bytes) -> bytes | None:
     return out if d.eof and not d.unused_data else None
 
 
+def unblosc_exact(payload: bytes) -> bytes | None:
+    """Unpack one complete Blosc frame; None if it is damaged."""
+    try:
+        return blosc.unpack(payload)
+    except blosc.BloscError:
+        return None
+
+
 # How the bytes of a chunk are unpacked, by the name of its compressor.
-COMPRESSIONS = {"none": bytes, "gzip": gunzip_exact, "zstd": unzstd_exact}
+COMPRESSIONS = {"none": bytes, "gzip": gunzip_exact, "zstd": unzstd_exact, "blosc": unblosc_exact}
 
 
 def decode_chunk(payload: bytes | None, compression: str, data_type: str, endian: str,
@@ -77,8 +87,10 @@ def crop(flat: np.ndarray, chunk_shape, size) -> np.ndarray:
     return np.ascontiguousarray(block[tuple(slice(0, s) for s in size)]).reshape(-1)
 
 
-def pack(raw: bytes, compression: str, level: int = 1) -> bytes:
-    """Compress bytes with one of ``COMPRESSIONS``."""
+def pack(raw: bytes, compression: str, level: int = 1, size: int = 1) -> bytes:
+    """Compress bytes, which hold values of ``size`` bytes, with one of ``COMPRESSIONS``."""
+    if compression == "blosc":
+        return blosc.pack(raw, size)
     if compression == "zstd":
         return zstandard.ZstdCompressor(level=level).compress(raw)
     if compression == "gzip":
@@ -92,7 +104,7 @@ def pack(raw: bytes, compression: str, level: int = 1) -> bytes:
 def encode_chunk(values: np.ndarray, data_type: str, compression: str = "none") -> bytes:
     """Encode a full chunk (C order) as little-endian bytes, compressed as named."""
     dt = numpy_dtype(data_type, "little")
-    return pack(np.ascontiguousarray(values, dtype=dt).tobytes(), compression)
+    return pack(np.ascontiguousarray(values, dtype=dt).tobytes(), compression, size=dt.itemsize)
 
 
 # CRC32C (Castagnoli), reflected polynomial; the lookup table is generated from it.

@@ -114,30 +114,7 @@ def verify_metadata(spark: SparkSession, root: str) -> DataFrame:
 def metadata_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Metadata rows that cannot be parsed, are of the wrong node type, or lack
     the fields their kind needs; repeats are each listed."""
-    g = tables.group_nodes(spark, root)
-    a = tables.array_nodes(spark, root)
-    gd = F.from_json("attrs_json", md.GROUP_DOC_SCHEMA)
-    ms = F.get(gd.getField("attributes").getField("ome").getField("multiscales"), 0)
-    g_reason = (F.when(~md.parses(F.col("attrs_json")), "unparsable")
-                .when(F.coalesce(gd.getField("node_type"), F.lit("")) != "group", "wrong_kind")
-                .when((F.col("node_path") == "")
-                      & (ms.isNull() | (F.coalesce(F.size(ms.getField("axes")), F.lit(0)) < 1)
-                         | (F.coalesce(F.size(ms.getField("datasets")), F.lit(0)) < 1)), "missing_fields"))
-    gq = g.select(F.lit("group_nodes").alias("table"), "image_id", F.col("node_path").alias("path"),
-                  "modified_at", g_reason.alias("reason"), md.parses(F.col("attrs_json")).alias("ok_json"))
-    ad = F.from_json("node_json", md.ARRAY_DOC_SCHEMA)
-    a_reason = (F.when(~md.parses(F.col("node_json")), "unparsable")
-                .when(F.coalesce(ad.getField("node_type"), F.lit("")) != "array", "wrong_kind")
-                .when(ad.getField("shape").isNull() | ad.getField("data_type").isNull()
-                      | ad.getField("chunk_grid").isNull() | ad.getField("codecs").isNull(), "missing_fields"))
-    aq = a.select(F.lit("array_nodes").alias("table"), "image_id", F.col("array_path").alias("path"),
-                  "modified_at", a_reason.alias("reason"), md.parses(F.col("node_json")).alias("ok_json"))
-    rows = gq.unionByName(aq)
-    latest_ok = (rows.where("ok_json").groupBy("table", "image_id", "path")
-                 .agg(F.max("modified_at").alias("latest_ok")))
-    bad = rows.where(F.col("reason").isNotNull()).join(latest_ok, ["table", "image_id", "path"], "left")
-    return bad.select("table", "image_id", "path", "modified_at", "reason",
-                      F.coalesce(F.col("latest_ok") > F.col("modified_at"), F.lit(False)).alias("superseded"))
+    return md.unusable_documents(tables.group_nodes(spark, root), tables.array_nodes(spark, root))
 
 
 def ingest_store_metadata(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -8,12 +8,13 @@ returns a small DataFrame describing what was written.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.codecs import COMPRESSIONS, pack
+from tessera.functions.codecs import COMPRESSIONS, numpy_dtype, pack
 from tessera.operators import geometry as geo
 from tessera.operators import labelling as lab
 from tessera.plans.labels import validated_requests
@@ -149,6 +150,16 @@ def label_like_source(store: Store, out: str | None = None) -> DataFrame:
                     F.col("lshards").alias("shards"), "filled_shards", "foreground"))
 
 
+def label_sound_stores(store: Store, out: str | None = None) -> DataFrame:
+    """Otsu-threshold channel 1 of stores whose chunks can all be read, and write a registered label.
+
+    A store with a damaged chunk is rejected, as its voxels are unknown and not zero; the chunk is
+    listed with the run.  One row per store, label level and time point.
+    """
+    res = lab.run_labelling(store, lab.default_plan(store), out or new_work_dir(store.spark, "labels"), reject_damaged=True)
+    return _report(store.spark, res).drop("label_name")
+
+
 def refresh_outdated_labels(spark: SparkSession, root: str, out: str | None = None,
                             label_name: str = "threshold") -> DataFrame:
     """Write those labels anew whose source pixels in channel 1 changed after the label was written.
@@ -234,10 +245,12 @@ CONVERT_SCHEMA = "image_id string, level int, shard array<bigint>, n_chunks int"
 
 
 def convert_to_sharded(spark: SparkSession, root: str, out: str | None = None,
-                       factors: dict[str, int] | None = None, compression: str | None = None) -> DataFrame:
+                       factors: dict[str, int] | None = None, compression: str | None = None,
+                       packer: Callable[[bytes, int], bytes] | None = None) -> DataFrame:
     """Rewrite every image level as a sharded array with unchanged pixels.
 
-    Stored chunk bytes are moved into shard files as they are, or packed anew if a ``compression`` is named,
+    Stored chunk bytes are moved into shard files as they are, or packed anew if a ``compression`` is named
+    (by ``packer``, from the bytes and the size of a value, if one is given),
     grouped per shard on executors; new array documents and the image group
     are written beside them.  The input is left untouched.  Pixels are then
     read back from the new files and compared by a per-level checksum.
@@ -257,11 +270,14 @@ def convert_to_sharded(spark: SparkSession, root: str, out: str | None = None,
         "shard", F.zip_with("idx", "per_shard", lambda i, f: F.floor(i / f).cast("bigint")))
     g = cur.groupBy("image_id", "level", "array_path", "shard").agg(
         F.first("per_shard").alias("per_shard"), F.first("node_json").alias("node_json"),
-        F.first("compression").alias("packed"), F.collect_list(F.struct("idx", "payload")).alias("parts"))
+        F.first("compression").alias("packed"), F.first("data_type").alias("data_type"), F.collect_list(F.struct("idx", "payload")).alias("parts"))
     base = out.rstrip("/")
 
-    def repacked(payload: bytes, packed: str) -> bytes:
-        return bytes(payload) if compression in (None, packed) else pack(COMPRESSIONS[packed](bytes(payload)), compression)
+    def repacked(payload: bytes, packed: str, data_type: str) -> bytes:
+        if compression in (None, packed):
+            return bytes(payload)
+        raw, size = COMPRESSIONS[packed](bytes(payload)), numpy_dtype(data_type).itemsize
+        return packer(raw, size) if packer else pack(raw, compression, size=size)
 
     def write(batches):
         for pdf in batches:
@@ -269,7 +285,7 @@ def convert_to_sharded(spark: SparkSession, root: str, out: str | None = None,
             for r in pdf.itertuples(index=False):
                 per = [int(p) for p in r.per_shard]
                 shard = [int(s) for s in r.shard]
-                pieces = {tuple(int(i) - s * p for i, s, p in zip(part["idx"], shard, per)): repacked(part["payload"], r.packed)
+                pieces = {tuple(int(i) - s * p for i, s, p in zip(part["idx"], shard, per)): repacked(part["payload"], r.packed, r.data_type)
                           for part in r.parts}
                 zs.write_bytes_atomic(f"{base}/{r.image_id}/{r.array_path}/{zs.chunk_key(shard)}",
                                       zs.shard_bytes(pieces, per))
@@ -290,7 +306,7 @@ def convert_to_sharded(spark: SparkSession, root: str, out: str | None = None,
                 d = json.loads(r.node_json)
                 inner = d.get("codecs", [])
                 if compression is not None:
-                    inner = [c for c in inner if c["name"] not in COMPRESSIONS] + zs.compressor(compression)
+                    inner = [c for c in inner if c["name"] not in COMPRESSIONS] + zs.compressor(compression, numpy_dtype(d["data_type"]).itemsize)
                 d["chunk_grid"] = {"name": "regular", "configuration": {
                     "chunk_shape": [int(c) * int(f) for c, f in zip(r.chunks, r.per_shard)]}}
                 d["codecs"] = [{"name": "sharding_indexed", "configuration": {

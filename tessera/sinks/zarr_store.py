@@ -62,8 +62,11 @@ def label_group_doc(axes: Column, levels: Column, name: str) -> Column:
                               F.struct(ome.alias("ome")).alias("attributes")))
 
 
-def compressor(compression: str) -> list[dict]:
-    """The codec entry of a compression; none for uncompressed chunks."""
+def compressor(compression: str, size: int = 1) -> list[dict]:
+    """The codec entry of a compression for values of ``size`` bytes; none for uncompressed chunks."""
+    if compression == "blosc":
+        shuffle = "shuffle" if size > 1 else "bitshuffle"
+        return [{"name": "blosc", "configuration": {"cname": "zstd", "clevel": 5, "shuffle": shuffle, "typesize": size, "blocksize": 0}}]
     options = {"level": 1} | ({"checksum": False} if compression == "zstd" else {})
     return [] if compression == "none" else [{"name": compression, "configuration": options}]
 

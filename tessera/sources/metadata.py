@@ -214,7 +214,7 @@ def array_docs(array_nodes: DataFrame) -> DataFrame:
         sep.alias("key_separator"),
         F.col("d.dimension_names").alias("dimension_names"),
         F.when(F.size(packed) == 0, "none")
-         .when((F.size(packed) == 1) & F.get(packed, 0).isin("gzip", "zstd"), F.get(packed, 0)).alias("compression"),
+         .when((F.size(packed) == 1) & F.get(packed, 0).isin("gzip", "zstd", "blosc"), F.get(packed, 0)).alias("compression"),
         F.coalesce(bytes_codec.getField("configuration").getField("endian"), F.lit("little")).alias("endian"),
     )
     valid = ((F.col("node_type") == "array") & F.col("shape").isNotNull() & F.col("data_type").isNotNull()
@@ -231,3 +231,32 @@ def array_docs(array_nodes: DataFrame) -> DataFrame:
 def usable_arrays(array_nodes: DataFrame) -> DataFrame:
     """Current, valid array layouts with resolved axis names."""
     return array_docs(array_nodes).where(F.col("valid"))
+
+
+# --------------------------------------------------------------------------- unusable
+
+def unusable_documents(group_nodes: DataFrame, array_nodes: DataFrame) -> DataFrame:
+    """Rows of both tables that cannot be parsed, are of the wrong node type, or lack fields that
+    their kind needs, with the reason; ``superseded`` if a later document of the node parses."""
+    gd = F.from_json("attrs_json", GROUP_DOC_SCHEMA)
+    ms = F.get(gd.getField("attributes").getField("ome").getField("multiscales"), 0)
+    g_reason = (F.when(~parses(F.col("attrs_json")), "unparsable")
+                .when(F.coalesce(gd.getField("node_type"), F.lit("")) != "group", "wrong_kind")
+                .when((F.col("node_path") == "")
+                      & (ms.isNull() | (F.coalesce(F.size(ms.getField("axes")), F.lit(0)) < 1)
+                         | (F.coalesce(F.size(ms.getField("datasets")), F.lit(0)) < 1)), "missing_fields"))
+    gq = group_nodes.select(F.lit("group_nodes").alias("table"), "image_id", F.col("node_path").alias("path"),
+                  "modified_at", g_reason.alias("reason"), parses(F.col("attrs_json")).alias("ok_json"))
+    ad = F.from_json("node_json", ARRAY_DOC_SCHEMA)
+    a_reason = (F.when(~parses(F.col("node_json")), "unparsable")
+                .when(F.coalesce(ad.getField("node_type"), F.lit("")) != "array", "wrong_kind")
+                .when(ad.getField("shape").isNull() | ad.getField("data_type").isNull()
+                      | ad.getField("chunk_grid").isNull() | ad.getField("codecs").isNull(), "missing_fields"))
+    aq = array_nodes.select(F.lit("array_nodes").alias("table"), "image_id", F.col("array_path").alias("path"),
+                  "modified_at", a_reason.alias("reason"), parses(F.col("node_json")).alias("ok_json"))
+    rows = gq.unionByName(aq)
+    latest_ok = (rows.where("ok_json").groupBy("table", "image_id", "path")
+                 .agg(F.max("modified_at").alias("latest_ok")))
+    bad = rows.where(F.col("reason").isNotNull()).join(latest_ok, ["table", "image_id", "path"], "left")
+    return bad.select("table", "image_id", "path", "modified_at", "reason",
+                      F.coalesce(F.col("latest_ok") > F.col("modified_at"), F.lit(False)).alias("superseded"))

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tiny_store import array_doc, chunk_rows, image_group, write_tables
 
 from tessera.plans import label_jobs, labels, statistics
@@ -81,3 +82,24 @@ def test_a_store_without_channels_counts_as_one(spark, tmp_path):
                  [("a", "0", doc, 0)], chunk_rows("a", "0", data, doc), requests)
     rows = {r.request_id: (r.status, r.foreground) for r in label_jobs.run_threshold_requests(spark, str(tmp_path)).collect()}
     assert rows == {0: ("done", (data > 300).sum()), 1: ("invalid", None)}
+
+
+def test_blosc_shards_are_labelled_unless_damaged(spark, image, tmp_path):
+    data, folder = image
+    packed, out = new_work_dir(spark, "blosc"), new_work_dir(spark, "labels")
+    assert all(r.checksum_equal for r in label_jobs.convert_to_sharded(spark, folder, packed, {"z": 2}, compression="blosc").collect())
+    source = Store.from_folder(spark, packed)
+    store = Store.from_frames(spark, open_store(spark, folder).group_nodes, source.array_nodes, source.chunks)
+    cut = {r.c: r.threshold for r in statistics.otsu_threshold(spark, folder).collect()}[1]
+    mask = data[1] > cut
+    assert [tuple(r) for r in label_jobs.label_sound_stores(store, out).collect()] == [("a/b", 0, 0, cut, mask.sum(), mask.size)]
+    assert written_mask(spark, out) == {tuple(map(int, v)) for v in np.argwhere(mask)}
+    # The last byte of one chunk of channel 1 is lost.
+    hurt = F.when(F.col("chunk_key") == "c/1/0/1/0", F.expr("substring(payload, 1, length(payload) - 1)")).otherwise(F.col("payload"))
+    store = Store.from_frames(spark, store.group_nodes, store.array_nodes, store.chunks.withColumn("payload", hurt))
+    out = new_work_dir(spark, "labels")
+    assert label_jobs.label_sound_stores(store, out).collect() == []
+    [run] = (Path(out.removeprefix("file:")) / "_runs").iterdir()
+    left_out = spark.read.parquet(str(run / "quarantine/chunks")).collect()
+    assert [(r.chunk_key, r.reason) for r in left_out] == [("c/1/0/1/0", "undecodable")]
+    assert [r.reason for r in spark.read.parquet(str(run / "rejected")).collect()] == ["damaged_chunks"]

@@ -58,7 +58,7 @@ def test_zstd_chunks_and_boolean_fill_values_are_read(spark, tmp_path):
 
 
 def test_unknown_compression_is_rejected_not_read_as_zeros(spark, tmp_path):
-    _store(tmp_path / "s", "blosc")
+    _store(tmp_path / "s", "bz2")
     assert statistics.value_range(spark, str(tmp_path / "s")).collect() == []
     store = open_store(spark, str(tmp_path / "s"))
     _, rejected = labelling.resolve_plan(store, labelling.default_plan(store))
