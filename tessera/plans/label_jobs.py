@@ -11,7 +11,7 @@ import json
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.codecs import COMPRESSIONS, numpy_dtype, pack
@@ -20,6 +20,7 @@ from tessera.operators import labelling as lab
 from tessera.plans.labels import validated_requests
 from tessera.session import materialize, new_work_dir
 from tessera.sinks import zarr_store as zs
+from tessera.sinks.object_files import write_files
 from tessera.sources import chunks as ch
 from tessera.sources import metadata as md
 from tessera.sources.image import Store, channel_arrays, label_counts, open_store
@@ -241,7 +242,7 @@ def request_outcomes(spark: SparkSession, requests: DataFrame, res: dict, keep:
 
 # --------------------------------------------------------------------------- conversion
 
-CONVERT_SCHEMA = "image_id string, level int, shard array<bigint>, n_chunks int"
+CONVERT_SCHEMA = "image_id string, level int, n_chunks int, path string, data binary"
 
 
 def convert_to_sharded(spark: SparkSession, root: str, out: str | None = None,
@@ -287,43 +288,39 @@ def convert_to_sharded(spark: SparkSession, root: str, out: str | None = None,
                 shard = [int(s) for s in r.shard]
                 pieces = {tuple(int(i) - s * p for i, s, p in zip(part["idx"], shard, per)): repacked(part["payload"], r.packed, r.data_type)
                           for part in r.parts}
-                zs.write_bytes_atomic(f"{base}/{r.image_id}/{r.array_path}/{zs.chunk_key(shard)}",
-                                      zs.shard_bytes(pieces, per))
-                rows.append({"image_id": r.image_id, "level": int(r.level), "shard": shard,
-                             "n_chunks": len(pieces)})
-            yield pd.DataFrame(rows, columns=["image_id", "level", "shard", "n_chunks"])
+                rows.append((r.image_id, int(r.level), len(pieces), f"{r.image_id}/{r.array_path}/{zs.chunk_key(shard)}",
+                             zs.shard_bytes(pieces, per)))
+            yield pd.DataFrame(rows, columns=["image_id", "level", "n_chunks", "path", "data"])
     manifest_path = f"{base}/_runs/convert/manifest"
     g.mapInPandas(write, CONVERT_SCHEMA).write.mode("overwrite").parquet(manifest_path)
+    write_files(spark.read.parquet(manifest_path), base)
 
     # Documents last: array documents with the sharding codec, then the group.
     adocs = arr.select("image_id", "array_path", "node_json", "chunks", fac.alias("per_shard"))
     gdocs = md.current_rows(store.group_nodes.select("image_id", "node_path", "attrs_json", "modified_at"),
                             ["image_id", "node_path"], "modified_at", "attrs_json").where(F.col("node_path") == "")
 
-    def write_docs(batches):
-        for pdf in batches:
-            for r in pdf.itertuples(index=False):
-                d = json.loads(r.node_json)
-                inner = d.get("codecs", [])
-                if compression is not None:
-                    inner = [c for c in inner if c["name"] not in COMPRESSIONS] + zs.compressor(compression, numpy_dtype(d["data_type"]).itemsize)
-                d["chunk_grid"] = {"name": "regular", "configuration": {
-                    "chunk_shape": [int(c) * int(f) for c, f in zip(r.chunks, r.per_shard)]}}
-                d["codecs"] = [{"name": "sharding_indexed", "configuration": {
-                    "chunk_shape": [int(c) for c in r.chunks], "codecs": inner,
-                    "index_codecs": [{"name": "bytes", "configuration": {"endian": "little"}}, {"name": "crc32c"}],
-                    "index_location": "end"}}]
-                zs.write_json_atomic(f"{base}/{r.image_id}/{r.array_path}/zarr.json", d)
-            yield pd.DataFrame({"n": [len(pdf)]})
-    adocs.mapInPandas(write_docs, "n long").write.mode("overwrite").parquet(f"{base}/_runs/convert/adocs")
-
-    def write_groups(batches):
-        for pdf in batches:
-            for r in pdf.itertuples(index=False):
-                zs.write_json_atomic(f"{base}/{r.image_id}/zarr.json", json.loads(r.attrs_json))
-            yield pd.DataFrame({"n": [len(pdf)]})
-    gdocs.select("image_id", "attrs_json").mapInPandas(write_groups, "n long").write.mode("overwrite") \
-        .parquet(f"{base}/_runs/convert/gdocs")
+    @F.pandas_udf("string")
+    def sharded_doc(node_json: pd.Series, chunks: pd.Series, per_shard: pd.Series) -> pd.Series:
+        out = []
+        for text, own, per in zip(node_json, chunks, per_shard, strict=True):
+            d = json.loads(text)
+            inner = d.get("codecs", [])
+            if compression is not None:
+                inner = [c for c in inner if c["name"] not in COMPRESSIONS] + zs.compressor(compression, numpy_dtype(d["data_type"]).itemsize)
+            d["chunk_grid"] = {"name": "regular", "configuration": {"chunk_shape": [int(c) * int(f) for c, f in zip(own, per, strict=True)]}}
+            d["codecs"] = [{"name": "sharding_indexed", "configuration": {
+                "chunk_shape": [int(c) for c in own], "codecs": inner,
+                "index_codecs": [{"name": "bytes", "configuration": {"endian": "little"}}, {"name": "crc32c"}],
+                "index_location": "end"}}]
+            out.append(json.dumps(d, indent=2))
+        return pd.Series(out)
+
+    def documents(rows: DataFrame, text: Column, *folders: str) -> DataFrame:
+        return rows.select(F.concat_ws("/", *folders, F.lit("zarr.json")).alias("path"), text.cast("binary").alias("data"))
+
+    write_files(documents(adocs, sharded_doc("node_json", "chunks", "per_shard"), "image_id", "array_path"), base)
+    write_files(documents(gdocs, F.col("attrs_json"), "image_id"), base)
 
     def checksums(st: Store) -> DataFrame:
         a = (md.levels(st.docs).select("image_id", "level", F.col("path").alias("array_path"))

@@ -87,15 +87,6 @@ def write_aside(rows, purpose: str) -> str:
     return path
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 _SHIPPED: set[str] = set()
 
 

@@ -7,25 +7,21 @@ Output layout under a collection folder ``out``::
     out/<image_id>/labels/<name>/<level path>/zarr.json  array document
     out/<image_id>/labels/<name>/<level path>/c/i/j/...  chunk or shard objects
 
-Chunk and shard objects are written by executor tasks: each task receives the
-voxels of one chunk (unsharded) or one shard (sharded), encodes them and
-writes the object under a temporary name before renaming it, so a retried task
-never leaves a half-written object.  Documents are written last, and a label
-is staged in a fresh folder and swapped in only when complete.
+Tasks encode chunks and put shards together; the files are then written all or none
+(see ``object_files``).  Documents are written last, and a label is staged in a
+folder of its run and swapped in only when complete.
 """
 
 from __future__ import annotations
 
 import json
-import os
-import uuid
 
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tessera.functions.codecs import crc32c
-from tessera.session import local_path
+from tessera.filesystem import read_file, write_file
 
 LABEL_COLOR = [255, 0, 0, 128]   # RGBA of label value 1 in a binary label
 OME_VERSION = "0.5"
@@ -89,18 +85,8 @@ def array_doc(shape, chunks, dims, shards=None, data_type="int8", compression="n
     return doc
 
 
-def write_bytes_atomic(path: str, data: bytes) -> None:
-    """Write under a unique temporary name, then rename into place."""
-    path = local_path(path)
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    tmp = f"{path}.tmp-{uuid.uuid4().hex}"
-    with open(tmp, "wb") as fh:
-        fh.write(data)
-    os.replace(tmp, path)
-
-
-def write_json_atomic(path: str, doc: dict) -> None:
-    write_bytes_atomic(path, json.dumps(doc, indent=2).encode("utf-8"))
+def write_json(path: str, doc: dict) -> None:
+    write_file(path, json.dumps(doc, indent=2).encode("utf-8"))
 
 
 def with_labels(registry: dict | str | None, names: list[str]) -> dict:
@@ -114,10 +100,10 @@ def with_labels(registry: dict | str | None, names: list[str]) -> dict:
 
 
 def read_json(path: str) -> dict | None:
+    """A JSON document; None if it is missing or torn."""
     try:
-        with open(local_path(path), "rb") as fh:
-            return json.loads(fh.read())
-    except (FileNotFoundError, ValueError):
+        return json.loads(read_file(path) or b"")
+    except ValueError:
         return None
 
 

@@ -90,7 +90,7 @@ def _signature(root: str):
     """Sizes and modification times of the table files, or None when the
     folder is not on a local or mounted file system."""
     import os
-    from tessera.session import local_path
+    from tessera.filesystem import local_path
     base = local_path(root)
     if "://" in base or not os.path.isdir(base):
         return None
