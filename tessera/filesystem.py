@@ -101,6 +101,13 @@ def read_file(path: str) -> bytes | None:
         return source.read()
 
 
+def read_range(path: str, start: int, size: int) -> bytes:
+    """Some bytes of an object, counted from its end if ``start`` is negative; fewer where it ends."""
+    system, place = _resolve(path)
+    with system.open_input_file(place) as source:
+        return source.read_at(size, start if start >= 0 else max(0, source.size() + start))
+
+
 def move(path: str, target: str) -> None:
     system, place = _resolve(path)
     goal = _resolve(target)[1]

@@ -173,7 +173,7 @@ def refresh_outdated_labels(spark: SparkSession, root: str, out: str | None = No
         written = Store.from_folder(spark, out)
         store = Store.from_frames(spark, *(ours.select(theirs.columns).unionByName(theirs) for ours, theirs in (
             (store.group_nodes, written.group_nodes), (store.array_nodes, written.array_nodes),
-            (store.chunks, written.chunks))), root)
+            (store.chunks, ch.with_payload(written.chunks)))), root)
     labelled = md.group_docs(store.docs).where(F.col("node_path") == f"labels/{label_name}").select(
         "image_id", F.col("modified_at").alias("labelled_at"))
     arrays = materialize(channel_arrays(store, 1, 0).join(labelled, "image_id"))

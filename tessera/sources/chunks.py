@@ -21,8 +21,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, IntegerType, LongType, StructField, StructType
 
+from tessera.filesystem import read_range
 from tessera.functions.codecs import crop, decode_chunk
 
 LAYOUT_COLS = ["shape", "chunks", "data_type", "endian", "compression", "fill_value", "key_separator", "dims"]
@@ -31,6 +32,17 @@ LAYOUT_COLS = ["shape", "chunks", "data_type", "endian", "compression", "fill_va
 CELL_BLOCK = 4096
 
 
+@pandas_udf(BinaryType())
+def _read_part(part: pd.DataFrame) -> pd.Series:
+    return pd.Series([read_range(*p) if p[2] > 0 else b"" for p in zip(part["file"], part["start"], part["size"], strict=True)], dtype=object)
+
+
+def with_payload(rows: DataFrame) -> DataFrame:
+    """Chunk rows with their bytes.  Rows of stores in a folder only name a ``part`` of a file until then:
+    filter first, and nothing else is read."""
+    return rows if "payload" in rows.columns else rows.select("*", _read_part("part").alias("payload")).drop("part")
+
+
 @pandas_udf(BooleanType())
 def _decodes(payload: pd.Series, compression: pd.Series, data_type: pd.Series, endian: pd.Series,
              n_voxels: pd.Series, check: pd.Series) -> pd.Series:
@@ -101,7 +113,7 @@ def check_chunk_rows(chunks: DataFrame, arrays: DataFrame, how: str = "left",
     out_of_grid; null when they pass).  Runs entirely in the JVM."""
     extra = [c for c in arrays.columns if c not in ("image_id", "array_path")]
     a = arrays.select("image_id", "array_path", *extra, F.lit(True).alias("_has_array"))
-    c = chunks.select("image_id", "array_path", "chunk_key", "payload", "written_at")
+    c = chunks.select("image_id", "array_path", "chunk_key", "payload" if "payload" in chunks.columns else "part", "written_at")
     j = c.join(a, ["image_id", "array_path"], how)
     key = F.col("chunk_key")
     sep = F.col("key_separator")
@@ -115,6 +127,7 @@ def check_chunk_rows(chunks: DataFrame, arrays: DataFrame, how: str = "left",
     j = j.select("*", F.when(shaped, idx).alias("idx"))
     if cell_filter is not None:
         j = j.where(cell_filter)
+    j = with_payload(j)
     bad_key = ~F.coalesce(shaped & (F.size("idx") == F.size("shape")), F.lit(False))
     grid = _grid(F.col("shape"), F.col("chunks"))
     out_of_grid = F.exists(F.zip_with(F.col("idx"), grid, lambda i, g: i >= g), lambda b: b)

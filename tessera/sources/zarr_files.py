@@ -3,8 +3,9 @@
 A written collection (see ``tessera.sinks.zarr_store``) is scanned with
 Spark's ``binaryFile`` source and turned into the same three tables the rest
 of the library reads: group documents, array documents and chunk objects.
-Shard files are unpacked into their inner chunks on executors, so sharded and
-unsharded arrays read the same way.
+Of chunk files only the names are listed, and of shards the index at their end is read:
+a chunk row names its ``part`` of a file (file, start, size), which is read only if a job
+needs that chunk.
 
 Store roots are folders holding a group document with ``multiscales`` or a
 ``labels`` folder; a file belongs to the deepest root above it.  Staging
@@ -17,15 +18,18 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
+from tessera.filesystem import read_range
 from tessera.session import materialize
 from tessera.sinks.zarr_store import read_shard_index
 from tessera.sources import metadata as md
 
 
-def _files(spark: SparkSession, folder: str) -> DataFrame:
-    f = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-         .select("path", F.col("modificationTime").alias("mtime"), "content"))
+def _files(spark: SparkSession, folder: str, names: str, *columns: str) -> DataFrame:
+    """Path, time and other ``columns`` of all files below a folder whose name fits the pattern ``names``."""
+    f = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", names).load(folder)
+         .select("path", F.col("modificationTime").alias("mtime"), *columns))
     base = folder.rstrip("/")
     rel = F.regexp_replace(F.regexp_replace("path", r"^file:", ""), "^" + _regex_escape(_strip(base)) + "/", "")
     f = f.withColumn("rel", rel)
@@ -47,8 +51,7 @@ def _regex_escape(s: str) -> str:
 
 def read_collection(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(group_nodes, array_nodes, chunks) of every store under ``folder``."""
-    f = _files(spark, folder)
-    docs = f.where(F.col("rel").endswith("zarr.json")).select(
+    docs = _files(spark, folder, "zarr.json", "content").select(
         F.regexp_replace("rel", r"/?zarr\.json$", "").alias("dir"), "mtime",
         F.decode("content", "UTF-8").alias("text"))
     docs = materialize(docs)  # small, and every table below needs them
@@ -82,42 +85,39 @@ def read_collection(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
         "image_id", F.col("_relpath").alias("array_path"), F.col("text").alias("node_json"),
         modified.alias("modified_at"))
 
-    objs = f.where(~F.col("rel").endswith("zarr.json")).select("rel", "mtime", "content")
+    part = F.struct(F.col("path").alias("file"), F.lit(0).cast("long").alias("start"), F.col("length").alias("size"))
+    objs = _files(spark, folder, "*", "length").where(~F.col("rel").endswith("zarr.json")).select("rel", "mtime", part.alias("part"))
     objs = objs.withColumn("_arr", F.regexp_extract("rel", r"^(.*?)/c([/.].*)?$", 1)) \
                .withColumn("_key", F.regexp_extract("rel", r"^.*?/(c([/.].*)?)$", 1))
     o = attach(objs, "_arr")
     raw = o.select("image_id", F.col("_relpath").alias("array_path"), F.col("_key").alias("chunk_key"),
-                   F.col("content").alias("payload"), modified.alias("written_at"))
-    # Unpack shard files into inner chunks.
+                   "part", modified.alias("written_at"))
+    # Shard files are listed chunk by chunk.
     layouts = md.array_docs(array_nodes).select("image_id", "array_path", "shards", "chunks", "key_separator")
     j = raw.join(layouts, ["image_id", "array_path"], "left")
-    plain = j.where(F.col("shards").isNull()).select(*raw.columns)
-    sharded = j.where(F.col("shards").isNotNull())
-
-    def unpack(batches):
-        for pdf in batches:
-            rows = []
-            for r in pdf.itertuples(index=False):
-                sep = r.key_separator or "/"
-                parts = r.chunk_key.split(sep)[1:]
-                shard = [int(p) for p in parts]
-                per = [int(s) // int(c) for s, c in zip(r.shards, r.chunks)]
-                n = int(np.prod(per))
-                blob = bytes(r.payload)
-                try:
-                    index = read_shard_index(blob, n)
-                except ValueError:
-                    continue
-                for slot in range(n):
-                    off, ln = (int(x) for x in index[slot])
-                    if off == 0xFFFFFFFFFFFFFFFF:
-                        continue
-                    local = np.unravel_index(slot, per)
-                    gidx = [s * p + int(li) for s, p, li in zip(shard, per, local)]
-                    rows.append({"image_id": r.image_id, "array_path": r.array_path,
-                                 "chunk_key": sep.join(["c", *[str(i) for i in gidx]]),
-                                 "payload": blob[off:off + ln], "written_at": r.written_at})
-            yield pd.DataFrame(rows, columns=["image_id", "array_path", "chunk_key", "payload", "written_at"])
-    inner = sharded.select(*raw.columns, "shards", "chunks", "key_separator").mapInPandas(
-        unpack, "image_id string, array_path string, chunk_key string, payload binary, written_at timestamp")
-    return group_nodes, array_nodes, plain.unionByName(inner)
+    per_shard = F.zip_with("shards", "chunks", lambda s, c: (s / c).cast("long"))
+    inner = (j.where(F.col("shards").isNotNull()).select("*", F.explode(chunks_in_shard("chunk_key", "part", per_shard)).alias("_c"))
+             .select("image_id", "array_path",
+                     F.call_function("concat_ws", F.coalesce("key_separator", F.lit("/")), F.lit("c"), F.col("_c.idx")).alias("chunk_key"),
+                     F.struct("part.file", "_c.start", "_c.size").alias("part"), "written_at"))
+    return group_nodes, array_nodes, j.where(F.col("shards").isNull()).select(*raw.columns).unionByName(inner)
+
+
+@F.pandas_udf(ArrayType(StructType().add("idx", ArrayType(StringType())).add("start", LongType()).add("size", LongType())))
+def chunks_in_shard(keys: pd.Series, parts: pd.DataFrame, per_shard: pd.Series) -> pd.Series:
+    """The chunks that a shard holds, with their place in it; none if its index is damaged."""
+    out = []
+    for key, file, per in zip(keys, parts["file"], per_shard, strict=True):
+        per, shard = [int(p) for p in per], [int(i) for i in key.replace(".", "/").split("/")[1:]]
+        slots = int(np.prod(per))
+        try:
+            index = read_shard_index(read_range(file, -(16 * slots + 4), 16 * slots + 4), slots)
+        except ValueError:
+            out.append([])
+            continue
+        held = np.flatnonzero(index[:, 0] != np.iinfo(np.uint64).max)
+        places = np.stack(np.unravel_index(held, per), axis=1) + np.array(shard) * per
+        # A place that no file can have is left to fail when the chunk is read.
+        out.append([{"idx": [str(i) for i in at], "start": int(min(start, 1 << 62)), "size": int(min(size, 1 << 62))}
+                    for at, (start, size) in zip(places.tolist(), index[held].tolist(), strict=True)])
+    return pd.Series(out)

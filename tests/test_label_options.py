@@ -6,13 +6,15 @@ import json
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tiny_store import array_doc, chunk_rows, image_group, write_tables
 
 from tessera.plans import label_jobs, labels, statistics
 from tessera.session import new_work_dir
-from tessera.sources.image import Store, label_voxels, open_store
+from tessera.sources import chunks as ch
+from tessera.sources.image import Store, image_arrays, label_voxels, open_store
 
 REGISTRY = {"zarr_format": 3, "node_type": "group", "attributes": {"owner": "lab 3", "ome": {"version": "0.5", "labels": ["old"]}}}
 
@@ -96,10 +98,31 @@ def test_blosc_shards_are_labelled_unless_damaged(spark, image, tmp_path):
     assert written_mask(spark, out) == {tuple(map(int, v)) for v in np.argwhere(mask)}
     # The last byte of one chunk of channel 1 is lost.
     hurt = F.when(F.col("chunk_key") == "c/1/0/1/0", F.expr("substring(payload, 1, length(payload) - 1)")).otherwise(F.col("payload"))
-    store = Store.from_frames(spark, store.group_nodes, store.array_nodes, store.chunks.withColumn("payload", hurt))
+    store = Store.from_frames(spark, store.group_nodes, store.array_nodes, ch.with_payload(store.chunks).withColumn("payload", hurt))
     out = new_work_dir(spark, "labels")
     assert label_jobs.label_sound_stores(store, out).collect() == []
     [run] = (Path(out.removeprefix("file:")) / "_runs").iterdir()
     left_out = spark.read.parquet(str(run / "quarantine/chunks")).collect()
     assert [(r.chunk_key, r.reason) for r in left_out] == [("c/1/0/1/0", "undecodable")]
     assert [r.reason for r in spark.read.parquet(str(run / "rejected")).collect()] == ["damaged_chunks"]
+
+
+def test_only_wanted_parts_of_shards_are_read(spark, image, tmp_path, monkeypatch):
+    data, folder = image
+    packed, log = new_work_dir(spark, "shards"), str(tmp_path / "log")
+    label_jobs.convert_to_sharded(spark, folder, packed, {"z": 2, "y": 2, "x": 2}).collect()
+
+    def read(part: pd.DataFrame) -> pd.Series:
+        from tessera.filesystem import read_range
+        with open(log, "a") as lines:
+            lines.writelines(f"{start} {size}\n" for start, size in zip(part["start"], part["size"]))
+        return pd.Series([read_range(*p) for p in zip(part["file"], part["start"], part["size"])])
+
+    monkeypatch.setattr(ch, "_read_part", F.pandas_udf(read, "binary"))
+    store = Store.from_folder(spark, packed)
+    wanted = (F.col("idx")[0] == 1) & (F.col("idx")[1] == 0)  # the upper half of channel 1
+    [top] = (ch.tiles(store.chunks, image_arrays(store, 0), include_unstored=False, cell_filter=wanted)
+             .agg(F.sum(F.aggregate("data", F.lit(0.0), lambda a, v: a + v)).alias("n")).collect())
+    assert top.n == data[1, :2].sum()
+    parts = Path(log).read_text().split("\n")[:-1]
+    assert len(parts) == len(set(parts)) == 4 and all(p.endswith(f" {2 * 8 * 8 * 2}") for p in parts)
