@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tessera.functions.codecs import COMPRESSIONS, numpy_dtype, pack
 from tessera.operators import geometry as geo
 from tessera.operators import labelling as lab
+from tessera.plans.export import publish
 from tessera.plans.labels import validated_requests
 from tessera.session import materialize, new_work_dir
 from tessera.sinks import zarr_store as zs
@@ -116,20 +117,20 @@ def write_label_pyramid(spark: SparkSession, root: str, layout: str = "num") ->
 
 
 def replace_label(spark: SparkSession, root: str, label_name: str = "threshold",
-                  depth: int | None = None) -> DataFrame:
+                  depth: int | None = None, out: str | None = None) -> DataFrame:
     """Replace one named label with a new pyramid; other labels are kept.
 
-    Returns the label levels present afterwards: the new ones, read back from
-    the written store, and the store's other labels as kept.
+    The stores' documents and labels are first published in ``out``, where the new label takes the
+    place of the old one.  Returns all label levels read back from there: those of labels that this
+    run wrote are new, the others kept.
     """
-    res = label_store(spark, root, label_name=label_name, depth=depth)
-    new = written_levels(spark, res["out"], label_name).select(
-        "image_id", F.lit(label_name).alias("label_name"), "level", F.lit("new").alias("origin"))
-    store = open_store(spark, root)
-    kept = (md.label_levels(store.docs).where(F.col("label_name") != label_name)
-            .select("image_id", "label_name", "level", F.lit("kept").alias("origin")))
-    return new.unionByName(kept).select("image_id", "label_name", F.col("level").cast("int").alias("level"),
-                                        "origin")
+    out = out or new_work_dir(spark, "labels")
+    publish(open_store(spark, root), out, chunks_of=F.col("array_path").startswith("labels/"))
+    res = label_store(spark, root, out=out, label_name=label_name, depth=depth)
+    new = spark.read.parquet(res["manifest"]).select("image_id", "label_name", F.lit("new").alias("origin")).distinct()
+    levels = md.label_levels(Store.from_folder(spark, out).docs).select("image_id", "label_name", "level")
+    return levels.join(new, ["image_id", "label_name"], "left").select(
+        "image_id", "label_name", "level", F.coalesce("origin", F.lit("kept")).alias("origin"))
 
 
 def label_like_source(store: Store, out: str | None = None) -> DataFrame:
