@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import stats, tile_stats
 from tessera.operators.components import connected_components as label_components
+from tessera.operators.zones import masked_tiles
 from tessera.plans.chunk_audit import chunk_quarantine
 from tessera.session import write_aside
 from tessera.sources import chunks as ch
@@ -82,9 +83,17 @@ def mask_value(value: Column, cutoff: Column) -> Column:
     return F.coalesce((~F.isnan(value) & (value > cutoff)).cast("tinyint"), F.lit(0).cast("tinyint"))
 
 
-def threshold_mask(spark: SparkSession, root: str, cutoff: float = DEFAULT_CUTOFF, channel: int = 1) -> DataFrame:
-    """Binary mask of one channel at a fixed cutoff, on output channel 0."""
-    v = channel_voxels(open_store(spark, root), channel, 0)
+def threshold_mask(spark: SparkSession, root: str, cutoff: float = DEFAULT_CUTOFF, channel: int = 1,
+                   zones: DataFrame | None = None) -> DataFrame:
+    """Binary mask of one channel at a fixed cutoff, on output channel 0.
+
+    With ``zones``, a stored zone map (``zones.zone_map``), chunks on one side of the cutoff are not read.
+    """
+    store = open_store(spark, root)
+    if zones is None:
+        v = channel_voxels(store, channel, 0)
+    else:
+        v = ch.to_voxels(masked_tiles(store, channel, cutoff, zones), ["image_id"]).where(F.col("c") == channel)
     return v.select("image_id", "t", F.lit(0).alias("c"), "z", "y", "x",
                     mask_value(F.col("value"), F.lit(float(cutoff))).alias("value"))
 

@@ -72,7 +72,12 @@ def _decode_tile(payload: pd.Series, compression: pd.Series, data_type: pd.Serie
     return pd.Series(out)
 
 
-_DECODED = StructType([StructField("k", IntegerType()), StructField("data", ArrayType(DoubleType()))])
+_DECODED = StructType([StructField("k", IntegerType()), StructField("gaps", BooleanType()), StructField("data", ArrayType(DoubleType()))])
+
+
+def _with_nan(data: Column, gaps: Column) -> Column:
+    """Values as decoded: on their way from Python to Spark, NaNs inside arrays turn into nulls."""
+    return F.when(gaps, F.transform(data, lambda v: F.coalesce(v, F.lit(float("nan"))))).otherwise(data)
 
 
 @pandas_udf(_DECODED)
@@ -95,7 +100,7 @@ def _decode_versions(versions: pd.Series, compression: pd.Series, data_type: pd.
             data = np.full(n_cell, 0.0 if fv is None else float(fv), dtype=np.float64)
         ks.append(k)
         datas.append(data)
-    return pd.DataFrame({"k": ks, "data": datas})
+    return pd.DataFrame({"k": ks, "gaps": [bool(np.isnan(d).any()) for d in datas], "data": datas})
 
 
 def _grid(shape: Column, chunks: Column) -> Column:
@@ -196,7 +201,8 @@ def grid_cells(arrays: DataFrame) -> DataFrame:
     return cells.select(*arrays.columns, idx.alias("idx"))
 
 
-def _origin_size(df: DataFrame) -> DataFrame:
+def origin_size(df: DataFrame) -> DataFrame:
+    """Add the voxel origin and the cropped extent of each cell ``idx``."""
     origin = F.zip_with(F.col("idx"), F.col("chunks"), lambda i, c: i * c)
     size = F.zip_with(F.zip_with(F.col("shape"), origin, lambda s, o: s - o),
                       F.col("chunks"), lambda r, c: F.least(r, c).cast("int"))
@@ -220,7 +226,7 @@ def chunk_versions(chunks: DataFrame, arrays: DataFrame, cell_filter: Column | N
 
 def tiles(chunks: DataFrame, arrays: DataFrame, include_unstored: bool = True,
           cell_filter: Column | None = None, group_keys: list[str] | None = None,
-          beside: tuple[Column, DataFrame] | None = None) -> DataFrame:
+          beside: tuple[Column, DataFrame] | None = None, without: DataFrame | None = None) -> DataFrame:
     """Decoded tiles of the given arrays.
 
     One row per grid cell (or per stored cell with ``include_unstored=False``):
@@ -232,20 +238,25 @@ def tiles(chunks: DataFrame, arrays: DataFrame, include_unstored: bool = True,
 
     ``beside`` is a cell's key and a table by (image_id, cell): its columns are
     added before the decoding, and cells that it lacks are not decoded.
+    ``without`` lists chunks (image_id, array_path, chunk_key, idx) to leave out, unread.
     """
     gk = list(group_keys or [])
+    if without is not None:
+        chunks = chunks.join(without, ["image_id", "array_path", "chunk_key"], "left_anti")
     vers = chunk_versions(chunks, arrays, cell_filter, gk)
     if include_unstored:
         cells = grid_cells(arrays)
         if cell_filter is not None:
             cells = cells.where(cell_filter)
+        if without is not None:
+            cells = cells.join(without, ["image_id", "array_path", "idx"], "left_anti")
         t = cells.join(vers.select("image_id", "array_path", *gk, "idx", "versions"),
                        ["image_id", "array_path", *gk, "idx"], "left")
     else:
         t = vers
     if beside is not None:
         t = t.withColumn("cell", beside[0]).join(beside[1], ["image_id", "cell"])
-    t = _origin_size(t)
+    t = origin_size(t)
     dec = _decode_versions(F.col("versions"), F.col("compression"), F.col("data_type"), F.col("endian"),
                            F.col("chunks"), F.col("size"), F.col("fill_value"))
     keep = [c for c in t.columns if c != "versions"]
@@ -253,7 +264,7 @@ def tiles(chunks: DataFrame, arrays: DataFrame, include_unstored: bool = True,
     pick = F.col("_d.k")
     chosen = F.when(pick >= 0, F.element_at("versions", pick + 1))
     out = t.select(*keep, (pick >= 0).alias("stored"), chosen.getField("chunk_key").alias("chunk_key"),
-                   chosen.getField("written_at").alias("written_at"), F.col("_d.data").alias("data"))
+                   chosen.getField("written_at").alias("written_at"), _with_nan(F.col("_d.data"), F.col("_d.gaps")).alias("data"))
     if not include_unstored:
         out = out.where(F.col("stored"))
     return out
@@ -262,11 +273,12 @@ def tiles(chunks: DataFrame, arrays: DataFrame, include_unstored: bool = True,
 def decode_rows(rows: DataFrame) -> DataFrame:
     """Decode rows holding ``idx``, ``payload`` (null for an unstored cell) and
     the array layout into tiles with ``origin``, ``size``, ``stored`` and ``data``."""
-    t = _origin_size(rows)
+    t = origin_size(rows)
     data = _decode_tile(F.col("payload"), F.col("compression"), F.col("data_type"), F.col("endian"),
                         F.col("chunks"), F.col("size"), F.col("fill_value"))
     keep = [c for c in t.columns if c != "payload"]
-    return t.select(*keep, F.col("payload").isNotNull().alias("stored"), data.alias("data"))
+    decoded = t.select(*keep, F.col("payload").isNotNull().alias("stored"), data.alias("data"))
+    return decoded.withColumn("data", _with_nan(F.col("data"), F.col("data_type").startswith("float")))
 
 
 AXES = ("t", "c", "z", "y", "x")
