@@ -10,11 +10,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.common import in_blocks
 from tessera.llm.tagger import PAD, Tagger, symbols
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE = 128, 64
 EXAMPLE = 64
+BLOCK_LETTERS = 1 << 20
 
 # Every kind holds a digit or an @; text without either needs no closer look.
 EVIDENCE = re.compile(r"[0-9@]")
@@ -157,6 +159,10 @@ def find_spans(texts: list[str], tagger: Tagger | None) -> list[list[Span]]:
     Each character takes its tag from the window that has it nearest to the middle.  A tagged
     stretch is added if its numbers suit its kind and no span is there yet.
     """
+    return [spans for part in in_blocks(map(len, texts), BLOCK_LETTERS) for spans in _block_spans(texts[part], tagger)]
+
+
+def _block_spans(texts: list[str], tagger: Tagger | None) -> list[list[Span]]:
     found = [pattern_spans(t) for t in texts]
     places = [(i, s) for i, t in enumerate(texts) for s in _windows(t)] if tagger else []
     tags: dict[int, dict[int, np.ndarray]] = {}
