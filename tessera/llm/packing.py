@@ -17,7 +17,7 @@ from tessera.llm.common import release_memory
 END_ID = 2
 CAPACITY = 4096
 POOL_TOKENS = 1 << 20
-CACHED_BYTES = 16 << 20
+CACHED_BYTES = 64 << 20
 MARKS = ".,;:!?|()"
 
 # A piece: document row, start in it, its ids.
@@ -93,7 +93,7 @@ class WordEncoder:
 
 @lru_cache(maxsize=1)
 def word_encoder(tokenizer_json: str) -> WordEncoder:
-    """A worker keeps its encoder from task to task, but not the words that it has met."""
+    """A worker keeps its encoder, and up to ``CACHED_BYTES`` of words, from task to task."""
     return WordEncoder(tokenizer_json)
 
 
@@ -189,7 +189,6 @@ def pack_documents(documents: DataFrame, tokenizer_json: str, capacity: int = CA
                     yield rows(sequences, docs, number)
                     number += len(sequences)
                     docs, held = {p[0]: docs[p[0]] for p in pool}, sum(len(p[2]) for p in pool)
-        encoder.forget()
         sequences, _ = pack(pool, capacity)
         yield rows(sequences, docs, number)
         release_memory()
