@@ -199,19 +199,3 @@ def otsu_with_range(vr: DataFrame, hist_arrays: DataFrame, keys: list[str], nbin
     """(keys, threshold, n_finite, n_total) from a range table and histogram arrays."""
     cut = otsu_from_histogram(hist_arrays, keys, nbins).select(*keys, "threshold")
     return vr.join(cut, keys, "left").select(*keys, "threshold", "n_finite", "n_total")
-
-
-def foreground_from_counts(vc: DataFrame, cutoffs: DataFrame, keys: list[str],
-                           extra: list[str] | None = None) -> DataFrame:
-    """(keys, extra, foreground, total): voxels strictly above each group's cutoff.
-
-    ``cutoffs`` has (keys, threshold); a null cutoff masks everything to 0 and
-    NaN is never foreground.  ``extra`` are further grouping columns of ``vc``
-    (a z plane, a pyramid class, ...).
-    """
-    extra = extra or []
-    j = vc.join(cutoffs, keys, "left")
-    fg = F.when(F.col("threshold").isNotNull() & ~F.isnan(F.col("value"))
-                & (F.col("value") > F.col("threshold")), F.col("n")).otherwise(F.lit(0))
-    return j.groupBy(*keys, *extra).agg(F.sum(fg).cast("bigint").alias("foreground"),
-                                        F.sum("n").cast("bigint").alias("total"))

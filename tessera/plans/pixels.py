@@ -2,8 +2,7 @@
 
 Voxel-level outputs are generated from decoded tiles inside one stage.  Counts
 (foreground per store, per plane, per pyramid level) never shuffle voxels:
-they go through per-value counts combined map-side, and cutoffs are joined
-to those small tables.
+cutoffs travel with the tiles, which are counted where they are decoded.
 """
 
 from __future__ import annotations
@@ -13,14 +12,16 @@ from pyspark.sql import functions as F
 
 from tessera.operators import stats, tile_stats
 from tessera.operators.components import connected_components as label_components
+from tessera.operators.cutoffs import foreground_counts, same_cutoffs
+from tessera.operators.votes import majority
 from tessera.operators.zones import masked_tiles
 from tessera.plans.chunk_audit import chunk_quarantine
 from tessera.session import write_aside
 from tessera.sources import chunks as ch
 from tessera.sources import metadata as md
 from tessera.sources import tables
-from tessera.sources.image import (open_store, Store, channel_arrays, channel_counts, channel_tiles, channel_voxels,
-                                   image_arrays, image_tiles, image_voxels, label_voxels, rejected_channel_stores)
+from tessera.sources.image import (open_store, Store, channel_arrays, channel_tiles, channel_voxels,
+                                   image_arrays, image_tiles, image_voxels, label_tiles, label_voxels, rejected_channel_stores)
 
 DEFAULT_CUTOFF = 300.0
 
@@ -152,24 +153,19 @@ def build_pyramid(spark: SparkSession, root: str, cutoff: float = DEFAULT_CUTOFF
 
 def foreground_stats(spark: SparkSession, root: str, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
     """Foreground and total voxels of the cutoff-300 mask per store and time point."""
-    store = open_store(spark, root)
-    vc = stats.value_counts(channel_counts(store, 1, 0), ["image_id", "t"])
-    fg = F.when(~F.isnan("value") & (F.col("value") > float(cutoff)), F.col("n")).otherwise(0)
-    out = vc.groupBy("image_id", "t").agg(F.sum(fg).cast("bigint").alias("foreground"),
-                                          F.sum("n").cast("bigint").alias("total"))
-    return out.withColumn("fraction", F.col("foreground") / F.col("total"))
+    tiles = channel_tiles(open_store(spark, root), 1, 0).withColumn("cutoffs", same_cutoffs([cutoff]))
+    return foreground_counts(tiles, 1).select("image_id", "t", "foreground", "total",
+                                              (F.col("foreground") / F.col("total")).alias("fraction"))
 
 
 def plane_foreground(spark: SparkSession, root: str) -> DataFrame:
     """Foreground voxels of the channel-1 Otsu mask per z plane."""
+    from tessera.plans.statistics import channel_otsu
     store = open_store(spark, root)
-    keys = ["image_id", "t"]
-    vc = stats.value_counts(channel_counts(store, 1, 0, by_z=True), keys + ["z"])
-    base = vc.groupBy(*keys, "value").agg(F.sum("n").alias("n"))
-    cut = stats.otsu_threshold(base, keys).select(*keys, "threshold")
-    out = stats.foreground_from_counts(vc, cut, keys, ["z"])
-    return out.select("image_id", "t", "z", "foreground", "total",
-                      (F.col("foreground") / F.col("total")).alias("fraction"))
+    cutoffs = (channel_otsu(store, 1, 0).groupBy("image_id")
+               .agg(F.collect_list(F.struct("t", "threshold")).alias("cutoffs")))
+    return (foreground_counts(channel_tiles(store, 1, 0, cutoffs), 1, by_plane=True)
+            .select("image_id", "t", "z", "foreground", "total", (F.col("foreground") / F.col("total")).alias("fraction")))
 
 
 def otsu_pyramid_counts(store: Store, channel: int = 1, depth: int | None = None,
@@ -217,26 +213,15 @@ def latest_fixed_cutoffs(requests: DataFrame) -> DataFrame:
 def apply_thresholds(spark: SparkSession, root: str) -> DataFrame:
     """Mask each (store, time point) of channel 1 with the store's fixed cutoff
     when its request log gives one, else with its Otsu cutoff; counts."""
-    store = open_store(spark, root)
-    keys = ["image_id", "t"]
-    vc = stats.value_counts(channel_counts(store, 1, 0), keys)
-    otsu = stats.otsu_threshold(vc, keys).select(*keys, F.col("threshold").alias("otsu"))
-    fixed = latest_fixed_cutoffs(tables.run_requests(spark, root)).withColumnRenamed("threshold", "fixed")
-    cut = otsu.join(fixed, "image_id", "left").select(
-        *keys, F.coalesce("fixed", "otsu").alias("threshold"),
-        F.when(F.col("fixed").isNotNull(), "fixed").otherwise("otsu").alias("method"))
-    counts = stats.foreground_from_counts(vc, cut.select(*keys, "threshold"), keys)
-    return cut.join(counts, keys).select("image_id", "t", "threshold", "method", "foreground", "total")
+    fixed = latest_fixed_cutoffs(tables.run_requests(spark, root))
+    return (otsu_pyramid_counts(open_store(spark, root), depth=1, fixed=fixed)
+            .select("image_id", "t", "threshold", "method", "foreground", "total"))
 
 
 def downsample_label_aware(spark: SparkSession, root: str, factor: int = 2) -> DataFrame:
     """Majority vote over factor x factor blocks of every label's level 0 (ties
     to the smallest value; partial edge blocks kept)."""
-    v = label_voxels(open_store(spark, root), None, 0)
-    f = int(factor)
-    g = v.groupBy("image_id", "label_name", "t", "z",
-                  F.expr(f"y div {f}").alias("y"), F.expr(f"x div {f}").alias("x"))
-    return g.agg(F.mode("value", True).cast("int").alias("value"))
+    return majority(label_tiles(open_store(spark, root), None, 0), int(factor))
 
 
 def _tile_shape_array(dims: Column, tile: dict[str, int]) -> Column:

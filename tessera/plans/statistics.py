@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import stats, tile_stats
-from tessera.sources.image import (Store, channel_counts, channel_tiles, image_tiles,
-                                   image_voxels, open_store)
+from tessera.operators.cutoffs import foreground_counts, same_cutoffs
+from tessera.sources.image import Store, channel_tiles, image_tiles, image_voxels, open_store
 
 GROUP = ["image_id", "t", "c"]
 CUTOFFS = (100.0, 200.0, 300.0, 500.0, 1000.0, 2000.0, 5000.0)
@@ -106,14 +106,8 @@ def time_point_cutoff_spread(spark: SparkSession, root: str) -> DataFrame:
 
 def cutoff_sweep(spark: SparkSession, root: str, cutoffs=CUTOFFS) -> DataFrame:
     """Foreground voxels of channel 1 at each of several fixed cutoffs."""
-    store = open_store(spark, root)
-    keys = ["image_id", "t"]
-    vc = stats.value_counts(channel_counts(store, 1, 0), keys)
-    cuts = F.array(*[F.lit(float(c)) for c in cutoffs])
-    j = vc.select("*", F.explode(cuts).alias("cutoff"))
-    fg = F.when(~F.isnan("value") & (F.col("value") > F.col("cutoff")), F.col("n")).otherwise(0)
-    return j.groupBy(*keys, "cutoff").agg(F.sum(fg).cast("bigint").alias("foreground"),
-                                          F.sum("n").cast("bigint").alias("total"))
+    tiles = channel_tiles(open_store(spark, root), 1, 0).withColumn("cutoffs", same_cutoffs(cutoffs))
+    return foreground_counts(tiles, 1)
 
 
 def approx_value_quantiles(spark: SparkSession, root: str, probs=QUANTILES,

@@ -221,13 +221,6 @@ def image_counts(store: Store, level: int | None = 0) -> DataFrame:
     return ch.tile_value_counts(image_tiles(store, level), ["image_id", "level"])
 
 
-def channel_counts(store: Store, channel: int = 1, level: int | None = 0, keep: list[str] | None = None,
-                   by_z: bool = False) -> DataFrame:
-    """(keep, t, c, [z], value, n) of one channel, counted per tile."""
-    c = ch.tile_value_counts(channel_tiles(store, channel, level), keep or ["image_id", "level"], by_z)
-    return c.where(F.col("c") == channel)
-
-
 def label_counts(store: Store, label_name: str | None = None, level: int | None = None) -> DataFrame:
     """(image_id, label_name, level, t, c, value, n) of label levels, counted per tile."""
     return ch.tile_value_counts(label_tiles(store, label_name, level), ["image_id", "label_name", "level"])
