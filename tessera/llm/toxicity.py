@@ -1,8 +1,9 @@
 """Toxicity scores from a weighted finite-state grammar of clauses.
 
-Small transducers follow a clause word by word: one finds insults, one threats, and
-others know whether the clause aims at somebody, negates or reports speech.  Their
-composition gives every match a weight and its circumstances.  Insulting words and the
+Small transducers follow a clause word by word.  One finds insults, one threats: an intent, a
+violent verb after it and a target, which may stand before, between or behind them.  Others know
+whether a match is negated or reported, and whether a target stands on either side of an insult.
+Their composition gives every match a weight and its circumstances.  Insulting words and the
 effect of each circumstance are learned from labelled documents.
 """
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tessera.llm.common import fold, hash_share, stored
 
 TOKENS = re.compile(r"\w+|[.!?;:\n]")
-OTHER, END, TARGET, NEGATION, REPORT, THREAT, INSULT = range(7)
+OTHER, END, TARGET, NEGATION, REPORT, INTENT, VIOLENCE, INSULT = KINDS = range(8)
 
 # Closed word classes in English, German, French and Spanish.
 WORDS = {
@@ -29,7 +30,8 @@ WORDS = {
     TARGET: "you your he she they him her them du dich dein ihr euch sie tu te ton vous votre il elle ils usted tú ustedes ellos él ella",
     NEGATION: "not never no isn aren wasn nicht nie kein keine ne pas jamais nunca jamás sin",
     REPORT: "said says called wrote quoted claimed sagte sagt schrieb nannte dit disait écrit dijo dice escribió",
-    THREAT: "kill hurt destroy shoot töten umbringen verletzen tuer frapper matar golpear",
+    INTENT: "will ll gonna going want shall should must werde werden wird will wollen soll muss vais va allons vont veux voy va vamos van quiero",
+    VIOLENCE: "kill hurt destroy shoot töten umbringen verletzen tuer frapper matar golpear",
 }
 CLASSES = {word: kind for kind, words in WORDS.items() for word in re.split(" (?!$)", words)}
 
@@ -38,36 +40,63 @@ STEM_LETTERS = range(3, 9)
 
 
 class Transducer:
-    """Deterministic transducer: (state, word class) -> (state, output)."""
+    """Deterministic transducer from state 0: (state, word class) -> (state, output)."""
 
-    def __init__(self, arcs: dict[tuple[int, int], tuple[int, int]], states: int):
-        self.arcs, self.states = arcs, states
+    def __init__(self, arcs: dict[tuple[int, int], tuple[int, int]]):
+        self.arcs = arcs
 
     def __mul__(self, other: Transducer) -> Transducer:
         """Both read the same words side by side; outputs are the bits of either."""
-        arcs = {}
-        for (s, symbol), (to, out) in self.arcs.items():
-            for t in range(other.states):
-                to2, out2 = other.arcs[t, symbol]
-                arcs[s * other.states + t, symbol] = (to * other.states + to2, out | out2)
-        return Transducer(arcs, self.states * other.states)
-
-
-def _match(symbol: int, bit: int) -> Transducer:
-    return Transducer({(0, s): (0, bit if s == symbol else 0) for s in range(7)}, 1)
+        number, pairs, arcs = {(0, 0): 0}, [(0, 0)], {}
+        for mine, theirs in pairs:  # grows by the pairs that can be reached
+            for kind in KINDS:
+                (to, out), (to2, out2) = self.arcs[mine, kind], other.arcs[theirs, kind]
+                if (to, to2) not in number:
+                    number[to, to2] = len(pairs)
+                    pairs.append((to, to2))
+                arcs[number[mine, theirs], kind] = (number[to, to2], out | out2)
+        return Transducer(arcs)
+
+    def read(self, kinds: list[int]) -> Iterator[int]:
+        state = 0
+        for kind in kinds:
+            state, out = self.arcs[state, kind]
+            yield out
+
+
+def _insult(bit: int) -> Transducer:
+    return Transducer({(0, kind): (0, bit if kind == INSULT else 0) for kind in KINDS})
+
+
+def _threat(words: int, bit: int) -> Transducer:
+    """Marks the word that completes a threat, each part at most ``words`` words after the one before."""
+    parts, arcs = {TARGET: 1, INTENT: 2, VIOLENCE: 4}, {}
+    for seen in range(7):
+        for left in range(1, words + 1) if seen else [0]:
+            for kind in KINDS:
+                now = seen | (0 if kind == VIOLENCE and not seen & 2 else parts.get(kind, 0))
+                if kind == END or now == 7:
+                    step = (0, bit if now == 7 else 0)
+                elif now != seen:
+                    step = (now * (words + 1) + words, 0)
+                else:
+                    step = (seen * (words + 1) + left - 1 if left > 1 else 0, 0)
+                arcs[seen * (words + 1) + left, kind] = step
+    return Transducer(arcs)
 
 
 def _scope(opener: int, words: int, bit: int) -> Transducer:
-    """Marks insults and threats up to ``words`` words after an opener in the same clause."""
+    """Marks up to ``words`` words after an opener in the same clause."""
     arcs = {}
     for left in range(words + 1):
-        for s in range(7):
-            to = 0 if s == END else words if s == opener else max(0, left - 1)
-            arcs[left, s] = (to, bit if left and s in (INSULT, THREAT) else 0)
-    return Transducer(arcs, words + 1)
+        for kind in KINDS:
+            to = 0 if kind == END else words if kind == opener else max(0, left - 1)
+            arcs[left, kind] = (to, bit if left and kind != END else 0)
+    return Transducer(arcs)
 
 
-GRAMMAR = _match(THREAT, 1) * _match(INSULT, 16) * _scope(TARGET, 4, 2) * _scope(NEGATION, 3, 4) * _scope(REPORT, 8, 8)
+GRAMMAR = _threat(5, 1 | 2) * _insult(16) * _scope(TARGET, 4, 2) * _scope(NEGATION, 4, 4) * _scope(REPORT, 8, 8)
+TARGET_BEHIND = _scope(TARGET, 4, 2)  # reads a text from its end
 
 
 def stems(word: str) -> list[str]:
@@ -97,19 +126,18 @@ class ToxicityModel:
         words = TOKENS.findall((text or "").lower())
         known = self.known
         kinds = [known[w] if w in known else self._class(w) for w in words]
-        if not kinds or max(kinds) < THREAT:
+        if not kinds or max(kinds) < VIOLENCE:
             return sums
-        state, clause = 0, {}
-        for word, kind in zip(words, kinds, strict=True):
-            state, out = GRAMMAR.arcs[state, kind]
+        behind = list(TARGET_BEHIND.read(kinds[::-1]))[::-1]
+        clause: dict[int, float] = {}
+        for word, kind, out, aimed in zip([*words, "."], [*kinds, END], [*GRAMMAR.read(kinds), 0], [*behind, 0], strict=True):
             if out & 17:
-                clause[out & 15] = max(clause.get(out & 15, 0), self.weight.get(word, 1.0))
+                match = (out | aimed) & 15
+                clause[match] = max(clause.get(match, 0), self.weight.get(word, 1.0))
             if kind == END:
-                for k, v in clause.items():
-                    sums[k] += v
+                for match, weight in clause.items():
+                    sums[match] += weight
                 clause = {}
-        for k, v in clause.items():
-            sums[k] += v
         return sums
 
     def score(self, sums: np.ndarray) -> np.ndarray:

@@ -246,3 +246,14 @@ def test_few_labelled_rows_make_nothing_toxic(spark, n):
     labels = spark.createDataFrame([(i, 1, i % 2) for i in range(n)], "doc_id long, quality int, toxic int")
     got = toxicity.score_toxicity(spark.createDataFrame(made, DOCUMENTS), labels).collect()
     assert len(got) == n and {r["predicted"] for r in got} == {0}
+
+
+@pytest.mark.parametrize("text, found", [
+    ("I will kill you", {3}), ("ich werde dich töten", {3}), ("te voy a matar", {3}), ("je vais te tuer.", {3}),
+    ("they kill time", set()), ("we will. kill you", set()), ("I will never hurt you", {7}), ("he said I will hurt you", {11}),
+    ("a blorgface, you are", {2}), ("you are a blorgface", {2}), ("what a blorgface", {0}), ("you. what a blorgface", {0}),
+    ("you are not a blorgface", {6}), ("", set()), (None, set())])
+def test_clauses_are_matched_with_their_circumstances(text, found):
+    # The insult is invented.  Bits: threat 1, aimed 2, negated 4, reported 8.
+    model = toxicity.ToxicityModel({"blorgface$": 2.0}, np.zeros(6))
+    assert set(np.flatnonzero(model.matches(text))) == found
