@@ -25,6 +25,7 @@ from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, In
 
 from tessera.filesystem import read_range
 from tessera.functions.codecs import crop, decode_chunk
+from tessera.operators.tile_axes import five_axes
 
 LAYOUT_COLS = ["shape", "chunks", "data_type", "endian", "compression", "fill_value", "key_separator", "dims"]
 
@@ -332,57 +333,33 @@ def to_voxels(tiles_df: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 _COUNTS = StructType([StructField("t", ArrayType(IntegerType())), StructField("c", ArrayType(IntegerType())),
-                      StructField("z", ArrayType(LongType())), StructField("value", ArrayType(DoubleType())),
-                      StructField("n", ArrayType(LongType()))])
+                      StructField("value", ArrayType(DoubleType())), StructField("n", ArrayType(LongType()))])
 
 
 @pandas_udf(_COUNTS)
-def _tile_counts(data: pd.Series, dims: pd.Series, origin: pd.Series, size: pd.Series,
-                 by_z: pd.Series) -> pd.DataFrame:
-    out = {k: [] for k in ("t", "c", "z", "value", "n")}
-    for d, dm, o, sz, bz in zip(data, dims, origin, size, by_z):
-        names = list(dm)
-        arr = np.asarray(d, dtype=np.float64).reshape([int(s) for s in sz]) + 0.0   # folds -0.0 into 0.0
-        order = list(names)
-        for i, a in enumerate("tcz"):
-            if a not in order:
-                arr = np.expand_dims(arr, i)
-                order.insert(i, a)
-        rest = [i for i, a in enumerate(order) if a not in "tcz"]
-        arr = np.transpose(arr, [order.index("t"), order.index("c"), order.index("z"), *rest])
-        T, C, Z = arr.shape[:3]
-        if not bz:
-            arr = arr.reshape(T, C, 1, -1)
-        else:
-            arr = arr.reshape(T, C, Z, -1)
-
-        def at(a):
-            return int(o[names.index(a)]) if a in names else 0
-        parts = {k: [] for k in out}
-        for ti, ci, zi in np.ndindex(*arr.shape[:3]):
-            vals, cnt = np.unique(arr[ti, ci, zi], return_counts=True, equal_nan=True)
-            k = vals.size
-            parts["t"].append(np.full(k, at("t") + ti, dtype=np.int32))
-            parts["c"].append(np.full(k, at("c") + ci, dtype=np.int32))
-            parts["z"].append(np.full(k, at("z") + zi if bz else 0, dtype=np.int64))
-            parts["value"].append(vals)
-            parts["n"].append(cnt.astype(np.int64))
-        for k, dt in (("t", np.int32), ("c", np.int32), ("z", np.int64), ("value", np.float64), ("n", np.int64)):
-            out[k].append(np.concatenate(parts[k]).astype(dt) if parts[k] else np.array([], dtype=dt))
-    return pd.DataFrame(out)
-
-
-def tile_value_counts(tiles_df: DataFrame, keep: list[str], by_z: bool = False) -> DataFrame:
-    """(keep, t, c, [z], value, n): distinct values of each tile with their
-    voxel counts, per time point and channel (and z plane with ``by_z``).
+def _tile_counts(tiles: pd.DataFrame) -> pd.DataFrame:
+    out = []
+    for tile in tiles.itertuples():
+        volumes, start = five_axes(tile)
+        volumes = volumes + 0.0                                     # folds -0.0 into 0.0
+        parts = []
+        for t, c in np.ndindex(volumes.shape[:2]):
+            values, n = np.unique(volumes[t, c], return_counts=True, equal_nan=True)
+            parts.append((np.full(n.size, start["t"] + t), np.full(n.size, start["c"] + c), values, n))
+        out.append([np.concatenate(column) for column in zip(*parts, strict=True)])
+    return pd.DataFrame(out, columns=["t", "c", "value", "n"])
+
+
+def tile_value_counts(tiles_df: DataFrame, keep: list[str]) -> DataFrame:
+    """(keep, t, c, value, n): distinct values of each tile with their
+    voxel counts, per time point and channel.
 
     Counting happens in the stage that decodes the tile, so for 8/16-bit images
     only a few distinct values per tile leave it instead of every voxel; a
     following ``stats.value_counts`` sums ``n`` with a map-side partial
     aggregate.  NaNs count as one value, -0.0 as 0.0.
     """
-    r = tiles_df.select(*keep, _tile_counts(F.col("data"), F.col("dims"), F.col("origin"), F.col("size"),
-                                            F.lit(bool(by_z))).alias("r"))
-    cols = ["t", "c", "z", "value", "n"] if by_z else ["t", "c", "value", "n"]
+    r = tiles_df.select(*keep, _tile_counts(F.struct("data", "dims", "origin", "size")).alias("r"))
+    cols = ["t", "c", "value", "n"]
     e = r.select(*keep, F.explode(F.arrays_zip(*[F.col(f"r.{k}") for k in cols])).alias("e"))
     return e.select(*keep, *[F.col(f"e.{k}").alias(k) for k in cols])
