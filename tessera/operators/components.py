@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
+from tessera.operators.tile_axes import tile_values
 from tessera.session import materialize
 
 _LOCAL = StructType([StructField("t", ArrayType(IntegerType())), StructField("z", ArrayType(LongType())),
@@ -86,7 +87,7 @@ def _tile_components(data: pd.Series, dims: pd.Series, origin: pd.Series, size:
         org = {a: along(a, o, 0) for a in "zyx"}
         chunk = {a: along(a, chk, 1) for a in "zyx"}
         # Bring the tile to (t, c, z, y, x), absent axes of size 1.
-        arr = np.asarray(d, dtype=np.float64).reshape([int(s) for s in sz])
+        arr = tile_values(d, sz)
         for i, a in enumerate("tczyx"):
             if a not in dm:
                 arr = np.expand_dims(arr, i)
