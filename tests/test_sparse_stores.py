@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from tiny_store import array_doc, chunk_rows, image_group, write_tables
 
-from tessera.operators.neighbourhood import neighbourhood_features
+from tessera.operators.neighbourhood import neighbourhood_features, neighbourhood_runs
 from tessera.plans.pixels import scan_image
 from tessera.plans.statistics import value_range
 from tessera.sources.image import channel_tiles, image_tiles, open_store
@@ -40,3 +40,12 @@ def test_neighbourhood_decodes_tiles_three_times_at_most(spark, tmp_path):
     rows = features.collect()
     assert len(rows) == data[1].size
     assert {(r.y, r.x): r.n_max for r in rows}[3, 4] == 16  # from across the edge of the stored chunk
+
+
+def test_voxels_far_from_stored_chunks_share_their_features(spark, tmp_path):
+    data = sparse_store(tmp_path)
+    runs = neighbourhood_runs(channel_tiles(open_store(spark, str(tmp_path)), 1, 0, packed=True)).collect()
+    assert sum(r.nz * r.ny * r.nx for r in runs) == data[1].size
+    far = [r for r in runs if r.y + r.ny > 4 and r.x >= 8]
+    assert len(far) == 4  # one chunk in a corner: its inside, two edges and the corner itself
+    assert {r.n_count for r in far} == {2, 3, 4}
