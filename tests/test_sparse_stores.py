@@ -6,7 +6,7 @@ import numpy as np
 from tiny_store import array_doc, chunk_rows, image_group, write_tables
 
 from tessera.operators.neighbourhood import neighbourhood_features, neighbourhood_runs
-from tessera.plans.pixels import scan_image
+from tessera.plans.pixels import retile, scan_image
 from tessera.plans.statistics import value_range
 from tessera.sources.image import channel_tiles, image_tiles, open_store
 
@@ -49,3 +49,14 @@ def test_voxels_far_from_stored_chunks_share_their_features(spark, tmp_path):
     far = [r for r in runs if r.y + r.ny > 4 and r.x >= 8]
     assert len(far) == 4  # one chunk in a corner: its inside, two edges and the corner itself
     assert {r.n_count for r in far} == {2, 3, 4}
+
+
+def test_retiling_moves_blocks_not_voxels(spark, tmp_path):
+    data = sparse_store(tmp_path)
+    tiles = retile(spark, str(tmp_path), {"y": 3, "x": 5})
+    assert "_st_y" not in tiles._jdf.queryExecution().optimizedPlan().toString()  # a voxel's stride in its tile
+    got = np.full(SHAPE, -1.0)
+    for r in tiles.collect():
+        assert [o % n for o, n in zip(r.origin, (1, 1, 3, 5), strict=True)] == [0] * 4
+        got[tuple(slice(o, o + n) for o, n in zip(r.origin, r.size, strict=True))] = np.reshape(r.data, r.size)
+    assert np.array_equal(got, data)
