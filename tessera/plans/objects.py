@@ -20,7 +20,7 @@ def _found(store: Store, channel: int) -> tuple[DataFrame, DataFrame]:
     """Blocks of the channel's Otsu foreground, and the object of each piece in them."""
     cutoffs = (channel_otsu(store, channel, 0).groupBy("image_id")
                .agg(F.collect_list(F.struct("t", "threshold")).alias("cutoffs")))
-    blocks = materialize(ob.object_blocks(channel_tiles(store, channel, 0, cutoffs), channel))
+    blocks = materialize(ob.object_blocks(channel_tiles(store, channel, 0, cutoffs, packed=True), channel))
     return blocks, ob.object_of_piece(blocks)
 
 
@@ -34,7 +34,7 @@ def measure_objects(spark: SparkSession, root: str, channel: int = 1, min_voxels
     store = open_store(spark, root)
     blocks, objects = _found(store, channel)
     arrays = channel_arrays(store, channel, 0)
-    measures = ob.object_measures(blocks, ch.tiles(store.chunks, arrays, beside=(ob.grid_cell(), blocks)), objects)
+    measures = ob.object_measures(blocks, ch.tiles(store.chunks, arrays, beside=(ob.grid_cell(), blocks), packed=True), objects)
 
     def step(axis: str):
         place = F.array_position("dims", axis).cast("int")
@@ -61,7 +61,7 @@ def score_object_detection(spark: SparkSession, root: str, channel: int = 1, min
               .withColumn("extent", F.array(*[ob.along(a, "shape", 1) for a in ob.CELL_AXES]))
               .join(image, ["image_id", "extent"]))
     labels = materialize(labels)
-    tiles = ch.tiles(store.chunks, labels)
+    tiles = ch.tiles(store.chunks, labels, packed=True)
     keys = ["image_id", "label_name", "t"]
     instances = (ch.tile_value_counts(tiles, ["image_id", "label_name"]).where("value <> 0")
                  .groupBy(*keys, F.col("value").cast("bigint").alias("instance")).agg(F.sum("n").alias("marked")))

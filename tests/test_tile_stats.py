@@ -51,3 +51,10 @@ def test_ranges_and_histograms_match_numpy(spark, chunk):
         h = hist[(t, c)]
         assert (h.lo, h.hi) == (edges[0], edges[-1])
         assert list(h.counts) == counts.tolist()
+
+
+def test_tiles_are_decoded_where_they_are_counted(spark):
+    from conftest import data_dir
+    from tessera.plans.statistics import histogram
+    plan = histogram(spark, data_dir("odd"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "_tile_bins" in plan and "_decode_versions" not in plan
