@@ -93,7 +93,10 @@ def write_tables(folder, groups, arrays, chunks, requests=None, request_parts=No
         import os
         os.makedirs(f"{folder}/run_requests.parquet")
         for i, part in enumerate(request_parts):
-            pq.write_table(request_table(part), f"{folder}/run_requests.parquet/part-{i:03d}.parquet")
+            file = f"{folder}/run_requests.parquet/part-{i:03d}.parquet"
+            pq.write_table(request_table(part), file)
+            # A file stream takes files by their time, which may be equal for files written at once.
+            os.utime(file, (1e9 + i, 1e9 + i))
     else:
         pq.write_table(request_table(requests or []), f"{folder}/run_requests.parquet")
 
