@@ -34,3 +34,14 @@ def test_a_failed_write_leaves_nothing(spark):
     with pytest.raises(Exception, match="no more rows"):
         write_files(rows, f"{work}/out")
     assert contents(work) == {}
+
+
+def test_many_small_files_are_listed_in_few_tasks(spark, tmp_path):
+    from tessera.sources.zarr_files import _files, _listed
+    for i in range(400):
+        (tmp_path / str(i)).write_bytes(b"x")
+    usual = spark.conf.get("spark.sql.files.openCostInBytes")
+    rows = _listed(_files(spark, str(tmp_path), "*", "length"))
+    assert rows.count() == 400
+    assert rows.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == usual

@@ -6,6 +6,8 @@ import numpy as np
 from tiny_store import array_doc, chunk_rows, image_group, write_tables
 
 from tessera.operators.neighbourhood import neighbourhood_features, neighbourhood_runs
+from tessera.operators.regrid import differing_voxels
+from tessera.plans.label_jobs import label_variant_agreement
 from tessera.plans.pixels import retile, scan_image
 from tessera.plans.statistics import value_range
 from tessera.sources.image import channel_tiles, image_tiles, open_store
@@ -60,3 +62,23 @@ def test_retiling_moves_blocks_not_voxels(spark, tmp_path):
         assert [o % n for o, n in zip(r.origin, (1, 1, 3, 5), strict=True)] == [0] * 4
         got[tuple(slice(o, o + n) for o, n in zip(r.origin, r.size, strict=True))] = np.reshape(r.data, r.size)
     assert np.array_equal(got, data)
+
+
+def test_variants_are_compared_by_block(spark, tmp_path):
+    sparse_store(tmp_path)
+    report = label_variant_agreement(spark, str(tmp_path), cutoff=6.0)
+    assert "_st_y" not in report._jdf.queryExecution().optimizedPlan().toString()  # a voxel's stride in its tile
+    rows = report.collect()
+    assert len(rows) == 4
+    assert all((r.level, r.same_shape, r.differing, r.same_scale) == (0, True, 0, True) for r in rows)
+
+
+def test_differing_voxels_are_counted_across_grids(spark):
+    # Two made-up labels of 4 x 4 and 4 x 5 voxels, in chunks of 2 x 4 and 4 x 5.
+    rows = [("plain", [0, 0], [2, 4], [1.0] * 8), ("other", [0, 0], [4, 5], [1.0] * 5 + [0.0] * 5 + [1.0] + [0.0] * 9)]
+    tiles = spark.createDataFrame([("a", 0, v, [2, 4], 0.0, o, s, d) for v, o, s, d in rows],
+                                  "image_id string, level int, variant string, grid array<long>, fill_value double, "
+                                  "origin array<long>, size array<int>, data array<double>")
+    frames = spark.createDataFrame([("a", 0, [2, 4], [("plain", [4, 4]), ("other", [4, 5])])],
+                                   "image_id string, level int, grid array<long>, shapes array<struct<variant string, shape array<long>>>")
+    assert [(r.variant, r.n) for r in differing_voxels(tiles, frames, "plain").collect()] == [("other", 5)]
