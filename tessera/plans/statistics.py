@@ -22,8 +22,8 @@ QUANTILES = (0.01, 0.5, 0.99)
 def first_level_histograms(store: Store, nbins: int = stats.NBINS) -> tuple[DataFrame, DataFrame]:
     """(ranges, histogram arrays) per channel of each store's first level, in
     two passes over the tiles (see ``operators.tile_stats``)."""
-    rng = tile_stats.group_ranges(image_tiles(store, 0, packed=True), ["image_id"])
-    return rng, tile_stats.histogram_arrays(lambda extra: image_tiles(store, 0, extra=extra, packed=True), ["image_id"],
+    rng = tile_stats.group_ranges(image_tiles(store, 0, packed=True, planes=True), ["image_id"])
+    return rng, tile_stats.histogram_arrays(lambda extra: image_tiles(store, 0, extra=extra, packed=True, planes=True), ["image_id"],
                                             rng, nbins)
 
 
@@ -31,8 +31,8 @@ def channel_histograms(store: Store, channel: int = 1, level: int | None = 0,
                        nbins: int = stats.NBINS) -> tuple[DataFrame, DataFrame]:
     """(ranges, histogram arrays) of one channel per (image_id, level, t)."""
     keep = ["image_id", "level"]
-    rng = tile_stats.group_ranges(channel_tiles(store, channel, level, packed=True), keep).where(F.col("c") == channel)
-    h = tile_stats.histogram_arrays(lambda extra: channel_tiles(store, channel, level, extra, packed=True), keep, rng, nbins)
+    rng = tile_stats.group_ranges(channel_tiles(store, channel, level, packed=True, planes=True), keep).where(F.col("c") == channel)
+    h = tile_stats.histogram_arrays(lambda extra: channel_tiles(store, channel, level, extra, packed=True, planes=True), keep, rng, nbins)
     return rng.drop("c"), h.drop("c")
 
 
@@ -47,7 +47,7 @@ def value_range(spark: SparkSession, root: str) -> DataFrame:
     """Min and max of finite values, finite and total voxel counts, for every
     channel of every level of every store."""
     store = open_store(spark, root)
-    rng = tile_stats.group_ranges(image_tiles(store, None, packed=True), ["image_id", "level"])
+    rng = tile_stats.group_ranges(image_tiles(store, None, packed=True, planes=True), ["image_id", "level"])
     return rng.select("image_id", F.col("level").cast("int").alias("level"), "t", "c", "min", "max",
                       "n_finite", "n_total")
 

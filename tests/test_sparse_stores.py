@@ -9,7 +9,7 @@ from tessera.operators.neighbourhood import neighbourhood_features, neighbourhoo
 from tessera.operators.regrid import differing_voxels
 from tessera.plans.label_jobs import label_variant_agreement
 from tessera.plans.pixels import retile, scan_image
-from tessera.plans.statistics import value_range
+from tessera.plans.statistics import first_level_histograms, value_range
 from tessera.sources.image import channel_tiles, image_tiles, open_store
 
 SHAPE, CHUNK = (2, 1, 8, 12), (1, 1, 4, 4)
@@ -34,6 +34,15 @@ def test_tiles_without_a_chunk_hold_one_value(spark, tmp_path):
     assert {r.c: (r.min, r.max) for r in value_range(spark, str(tmp_path)).collect()} == {0: (0, 0), 1: (0, 16)}
 
 
+def test_empty_planes_are_one_tile(spark, tmp_path):
+    data = sparse_store(tmp_path)
+    tiles = image_tiles(open_store(spark, str(tmp_path)), packed=True, planes=True).collect()
+    assert sorted((r.origin[0], *r.size[2:]) for r in tiles) == [(0, 8, 12)] + [(1, 4, 4)] * 6
+    assert sum(np.prod(r.size) for r in tiles) == data.size
+    _, histograms = first_level_histograms(open_store(spark, str(tmp_path)), 16)
+    assert {r.c: sum(r.counts) for r in histograms.collect()} == {0: 96, 1: 96}
+
+
 def test_neighbourhood_decodes_tiles_three_times_at_most(spark, tmp_path):
     data = sparse_store(tmp_path)
     features = neighbourhood_features(channel_tiles(open_store(spark, str(tmp_path)), 1, 0))
