@@ -89,3 +89,9 @@ def test_image_quality_without_stored_chunks(spark, tmp_path):
     lost = chunk_rows("a", "0", np.zeros((1, 1, 4, 4)), doc)[0] | {"payload": b"torn"}  # a damaged upload, made up here
     write_tables(tmp_path, [("a", "", image_group("a", ["0"]), 0)], [("a", "0", doc, 0)], [lost])
     assert [tuple(r) for r in image_quality_report(spark, str(tmp_path)).collect()] == [("a", 0, 0, 1.0, None, None, None, None)]
+
+
+def test_unstored_planes_are_counted_by_one_value():
+    from tessera.operators.tile_stats import _tc_slices
+    parts = list(_tc_slices([7.0], ["c", "z", "y", "x"], [1, 5, 0, 0], [2, 1, 256, 256]))
+    assert [(t, c, list(values), each) for t, c, values, each in parts] == [(0, 1, [7.0], 65536), (0, 2, [7.0], 65536)]
